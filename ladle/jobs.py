@@ -183,3 +183,128 @@ def report_restaurant_complaints(spark: SparkSession, landing_dir: str) -> DataF
 def driver_rating_before_after_complaint(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Driver rating before the first complaint against the current rating."""
     return _wh(spark, landing_dir)["driver_rating_before_after_complaint"]
+
+
+# data quality over raw tables
+def _raw(spark: SparkSession, landing_dir: str):
+    from ladle.sources.raw import RawTables
+    return RawTables(spark, landing_dir)
+
+
+def raw_schema_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Declared type, rows and NULL count of every raw column (fails on schema drift)."""
+    from ladle.plans import quality
+    return quality.raw_schema_validation(_raw(spark, landing_dir))
+
+
+def null_required_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """NULL counts of required raw columns."""
+    from ladle.plans import quality
+    return quality.null_required_fields(_raw(spark, landing_dir))
+
+
+def orphan_foreign_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw foreign-key values with no parent row."""
+    from ladle.plans import quality
+    return quality.orphan_foreign_keys(_raw(spark, landing_dir))
+
+
+def duplicate_key_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Business keys held by more than one raw row."""
+    from ladle.plans import quality
+    return quality.duplicate_key_log(_raw(spark, landing_dir))
+
+
+def business_rule_errors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw records breaking business rules."""
+    from ladle.plans import quality
+    return quality.business_rule_errors(_raw(spark, landing_dir))
+
+
+def quarantine_invalid_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed order rows that fail validation, one row per broken rule."""
+    from ladle.plans import quality
+    return quality.quarantine_invalid_orders(_raw(spark, landing_dir))
+
+
+def quality_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Size, repeats, repeated keys and missing ids per raw table."""
+    from ladle.plans import quality
+    return quality.quality_rates(_raw(spark, landing_dir))
+
+
+def freshness_lag(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Newest event and arrival, and late rows, per event table."""
+    from ladle.plans import quality
+    return quality.freshness_lag(_raw(spark, landing_dir))
+
+
+def missing_load_days(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Days with no events inside each event table's covered range."""
+    from ladle.plans import quality
+    return quality.missing_load_days(_raw(spark, landing_dir))
+
+
+def warehouse_quality_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Not-null, unique and relationship tests over the warehouse tables."""
+    from ladle.plans import quality
+    w = _wh(spark, landing_dir)
+    return quality.warehouse_quality_suite({t: w[t] for t in quality.WAREHOUSE_TESTS})
+
+
+def incentive_qualification_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Recorded incentive qualification against the delivery-target rule."""
+    from ladle.plans import quality
+    return quality.incentive_qualification_audit(_raw(spark, landing_dir))
+
+
+# activity
+def order_milestones(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Status events pivoted into one milestone row per order."""
+    from ladle.plans import activity
+    return activity.order_milestones(_raw(spark, landing_dir)["order_status_logs"])
+
+
+def customer_order_sequence(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer order numbering and day gaps."""
+    from ladle.plans import activity
+    return activity.customer_order_sequence(_wh(spark, landing_dir)["orders_latest_version"])
+
+
+def customer_first_last_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """First and last order and session per customer."""
+    from ladle.plans import activity
+    w = _wh(spark, landing_dir)
+    return activity.customer_first_last_activity(w["orders_latest_version"],
+                                                 w.raw["customer_app_sessions"])
+
+
+def ticket_status_durations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ticket open, resolution and reopen times from status history."""
+    from ladle.plans import activity
+    return activity.ticket_status_durations(_raw(spark, landing_dir)["support_ticket_status_logs"])
+
+
+def session_engagement_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily sessions, time spent and devices per customer."""
+    from ladle.plans import activity
+    return activity.session_engagement_daily(_raw(spark, landing_dir)["customer_app_sessions"])
+
+
+# approximate aggregates
+def approx_distinct_drivers_zone_hour(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sketch-based distinct drivers and orders per zone, day and hour."""
+    from ladle.plans import approx
+    return approx.approx_distinct_drivers_zone_hour(_wh(spark, landing_dir)["mart_order_driver"])
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile delivery minutes per zone."""
+    from ladle.plans import approx
+    return approx.approx_delivery_time_quantiles(_wh(spark, landing_dir)["orders_latest_version"])
+
+
+def approx_campaign_reach(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sketch-based monthly reach and clickers per campaign."""
+    from ladle.plans import approx
+    return approx.approx_campaign_reach(_raw(spark, landing_dir)["campaign_interactions"])
