@@ -308,3 +308,30 @@ def approx_campaign_reach(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sketch-based monthly reach and clickers per campaign."""
     from ladle.plans import approx
     return approx.approx_campaign_reach(_raw(spark, landing_dir)["campaign_interactions"])
+
+
+# incremental replays
+def incremental_fact_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders stored by daily high-water loads with a 3-day lookback."""
+    from ladle.plans import replay
+    return replay.replay(_raw(spark, landing_dir)["order_transactions"], lookback_days=3)
+
+
+def lookback_loss_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders daily loads store wrongly with no lookback or with 3 days."""
+    from ladle.plans import replay
+    w = _wh(spark, landing_dir)
+    return replay.lookback_loss_audit(w.raw["order_transactions"], w["orders_latest_version"])
+
+
+def restart_idempotent_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily order loads committed atomically to a store that survives restarts.
+
+    Runs every pending load into a fresh store under the checkpoint folder and
+    returns the stored table.
+    """
+    from ladle.plans import replay
+    from ladle.session import fresh_dir
+    from ladle.sources.store import TableStore
+    store = TableStore(spark, fresh_dir(spark, "daily-orders"))
+    return replay.run_daily_loads(spark, store, _raw(spark, landing_dir)["order_transactions"])

@@ -65,14 +65,23 @@ class TableStore:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
               mark: str | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and commit it; return the stored table."""
+        path = self.stage(name, df, partition_by)
+        self.commit(name, path, mark)
+        return self.spark.read.parquet(path)
+
+    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` to a new folder for ``name`` without publishing it; return the folder."""
         version = self.version(name) + 1
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(name, version, path, mark)
-        return self.spark.read.parquet(path)
+        return path
+
+    def commit(self, name: str, path: str, mark: str | None = None) -> None:
+        """Publish a staged folder as the next version of ``name``, with an optional load mark."""
+        self._commit(name, self.version(name) + 1, path, mark)
 
     def _commit(self, name: str, version: int, path: str, mark: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).isoformat()
