@@ -335,3 +335,40 @@ def restart_idempotent_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     from ladle.sources.store import TableStore
     store = TableStore(spark, fresh_dir(spark, "daily-orders"))
     return replay.run_daily_loads(spark, store, _raw(spark, landing_dir)["order_transactions"])
+
+
+# streaming
+def order_stream_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current orders maintained from the stream of order landings."""
+    from ladle.streaming import jobs as s
+    return s.order_stream_upsert(spark, landing_dir)
+
+
+def order_status_stream_current(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each order's current status from the status event stream."""
+    from ladle.streaming import jobs as s
+    return s.order_status_stream_current(spark, landing_dir)
+
+
+def zone_hour_stream_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders per zone and hourly window from the order stream."""
+    from ladle.streaming import jobs as s
+    return s.zone_hour_stream_counts(spark, landing_dir)
+
+
+def campaign_funnel_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily funnel and spend per campaign from the interaction stream."""
+    from ladle.streaming import jobs as s
+    return s.campaign_funnel_stream(spark, landing_dir)
+
+
+def ticket_backlog_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Live support backlog per status from the ticket status stream."""
+    from ladle.streaming import jobs as s
+    return s.ticket_backlog_stream(spark, landing_dir)
+
+
+def late_arrival_stream_monitor(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Late landings per arrival day from the order stream."""
+    from ladle.streaming import jobs as s
+    return s.late_arrival_stream_monitor(spark, landing_dir)
