@@ -372,3 +372,11 @@ def late_arrival_stream_monitor(spark: SparkSession, landing_dir: str) -> DataFr
     """Late landings per arrival day from the order stream."""
     from ladle.streaming import jobs as s
     return s.late_arrival_stream_monitor(spark, landing_dir)
+
+
+# scheduled run
+def daily_warehouse_run(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One full warehouse run into a fresh store under the checkpoint folder; per-table counts."""
+    from ladle.plans import pipeline
+    from ladle.session import fresh_dir
+    return pipeline.daily_warehouse_run(spark, landing_dir, fresh_dir(spark, "warehouse"))
