@@ -380,3 +380,16 @@ def daily_warehouse_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     from ladle.plans import pipeline
     from ladle.session import fresh_dir
     return pipeline.daily_warehouse_run(spark, landing_dir, fresh_dir(spark, "warehouse"))
+
+
+# predictive models
+def late_delivery_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Late-delivery risk of held-out (later) orders from a model trained on earlier ones."""
+    from ladle.plans import models
+    return models.late_delivery_risk_model(_wh(spark, landing_dir))
+
+
+def conversion_propensity_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Conversion propensity of held-out interactions from a model trained on earlier ones."""
+    from ladle.plans import models
+    return models.conversion_propensity_model(_wh(spark, landing_dir))
