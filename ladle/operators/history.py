@@ -31,11 +31,10 @@ def scd2_history(extracts: DataFrame, key: str, tracked: Sequence[str], attrs: S
     extract change nothing, so the previous appearance always carries the open
     version's tracked values. ``valid_to`` is the next version's start.
 
-    One shuffle on ``key``: duplicates of (key, extract) and both windows run on
-    the same hash partitioning.
+    One shuffle on ``key`` feeds both windows. Rows repeated within an extract
+    are copies, so a repeat compares equal to its twin and opens nothing.
     """
-    rows = (extracts.repartition(F.col(key))
-                    .dropDuplicates([key, extracted_col]))
+    rows = extracts
     by_time = Window.partitionBy(key).orderBy(extracted_col)
     prev = [F.lag(F.col(c)).over(by_time) for c in tracked]
     first = F.lag(F.col(extracted_col)).over(by_time).isNull()
