@@ -57,8 +57,8 @@ def mean_d2(x) -> Column:
 
 
 def cents(x) -> Column:
-    """A money amount stored as double, rounded to the nearest cent (halves away from zero)."""
-    return F.round(_c(x).cast("double"), 2).cast(DEC2)
+    """A money amount stored as double, rounded to the nearest cent as :func:`d2` rounds."""
+    return d2(x)
 
 
 def norm(x) -> Column:

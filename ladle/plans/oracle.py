@@ -43,6 +43,9 @@ def statement(name: str) -> str:
     _order(name, order)
     ctes = [f"{dep} AS (\n{_strip(_body(dep))}\n)" for dep in order[:-1]]
     main = _strip(_body(name))
+    if ctes and main.lstrip().upper().startswith("WITH "):
+        main = main.lstrip()[len("WITH "):]
+        return f"WITH {', '.join(ctes)},\n{main}\n"
     return (f"WITH {', '.join(ctes)}\n{main}" if ctes else main) + "\n"
 
 
