@@ -23,3 +23,43 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where rows sharing the key are copies (exact repeats collapse)."""
     return df.dropDuplicates(list(keys))
+
+
+def number_within_key(df: DataFrame, key: str, order_by: Sequence[str], seq_col: str,
+                      prev: dict[str, str] | None = None) -> DataFrame:
+    """``row_number()`` per ``key`` in ``order_by`` order, without one task per key.
+
+    A plain window sends all rows of a key to one task, so a key holding a large
+    share of the data (a corporate account) becomes a straggler. Here the rows
+    are range-partitioned on (key, order), which splits a hot key across tasks;
+    each task numbers its slice of the key, and a small per-(slice, key) count
+    table gives each slice its offset. ``prev`` maps columns to output names
+    holding the previous row's value (``lag``), carried across slice borders.
+    ``order_by`` names columns sorted ascending, NULLs first; rows that tie on
+    all of them must be interchangeable (equal in every output column).
+    """
+    prev = prev or {}
+    order_cols = [F.col(c) for c in order_by]
+    sliced = df.repartitionByRange(F.col(key), *order_cols) \
+               .withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy("_slice", key).orderBy(*order_cols)
+    numbered = sliced.withColumn("_rn", F.row_number().over(local))
+    for src, dst in prev.items():
+        numbered = numbered.withColumn(dst, F.lag(src).over(local))
+    last = F.struct(*order_cols)
+    counts = numbered.groupBy("_slice", key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max_by(F.col(src), last).alias(f"_last_{i}") for i, src in enumerate(prev)])
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    offsets = counts.select(
+        F.col("_slice").alias("_o_slice"), F.col(key).alias("_o_key"),
+        F.coalesce(F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        *[F.lag(f"_last_{i}").over(by_slice).alias(f"_carry_{i}") for i in range(len(prev))])
+    j = numbered.join(offsets, (F.col("_slice") == F.col("_o_slice"))
+                      & F.col(key).eqNullSafe(F.col("_o_key")))
+    j = j.withColumn(seq_col, (F.col("_rn") + F.col("_offset")).cast("bigint"))
+    for i, dst in enumerate(prev.values()):
+        j = j.withColumn(dst, F.when(F.col("_rn") == 1, F.col(f"_carry_{i}")).otherwise(F.col(dst)))
+    return j.drop("_slice", "_rn", "_o_slice", "_o_key", "_offset",
+                  *[f"_carry_{i}" for i in range(len(prev))])

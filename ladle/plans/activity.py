@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import norm, whole_seconds
+from ladle.operators.keys import number_within_key
 from ladle.plans.marts import ORDER_STATUSES
 
 
@@ -31,12 +32,12 @@ def customer_order_sequence(orders: DataFrame) -> DataFrame:
     """Each customer's orders numbered in time with the day gap since the previous one."""
     o = orders.where(F.col("customer_id").isNotNull() & F.col("order_datetime").isNotNull()) \
               .select("order_id", "customer_id", "order_datetime")
-    w = Window.partitionBy("customer_id").orderBy("order_datetime", "order_id")
-    seq = F.row_number().over(w)
-    prev = F.lag(F.to_date("order_datetime")).over(w)
-    return o.select("order_id", "customer_id", "order_datetime", seq.cast("bigint").alias("order_seq"),
-                    (seq == 1).alias("is_first_order"),
-                    F.datediff(F.to_date("order_datetime"), prev).alias("days_since_previous"))
+    seq = number_within_key(o, "customer_id", ["order_datetime", "order_id"], "order_seq",
+                            prev={"order_datetime": "_prev"})
+    return seq.select("order_id", "customer_id", "order_datetime", "order_seq",
+                      (F.col("order_seq") == 1).alias("is_first_order"),
+                      F.datediff(F.to_date("order_datetime"), F.to_date("_prev"))
+                      .alias("days_since_previous"))
 
 
 def customer_first_last_activity(orders: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import (
     MONEY_TOTAL, calendar_days, count_when, hour_slot, hours_crossed, mean_d2,
     minutes_crossed, month_start, pct,
 )
+from ladle.operators.keys import number_within_key
 
 ORDER_STATUSES = ["created", "accepted", "picked_up", "completed", "failed", "canceled"]
 
@@ -29,14 +30,19 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
     validated sequence is numbered over fact rows that are not pre-signup before
     the joins; the plain sequence after them.
     """
-    valid_seq = Window.partitionBy("customer_id", "customer_pre_signup_order").orderBy(
-        "order_datetime", "order_id", "customer_effective_start", "driver_effective_start")
     flag = F.col("customer_pre_signup_order")
     orders = fact_orders.select(
         "order_id", "order_datetime", "order_status", "delivery_zone", "total_amount",
         "payment_method", "is_late_delivery", "customer_id", "customer_sk", "restaurant_id",
-        F.when(~flag, F.row_number().over(valid_seq))
-         .alias("customer_order_sequence_after_validate"))
+        "customer_effective_start", "driver_effective_start", "customer_pre_signup_order")
+    seq_name = "customer_order_sequence_after_validate"
+    validated = number_within_key(
+        orders.where(~flag), "customer_id",
+        ["order_datetime", "order_id", "customer_effective_start", "driver_effective_start"],
+        seq_name)
+    orders = validated.unionByName(orders.where(flag).withColumn(seq_name, F.lit(None).cast("bigint"))) \
+                      .drop("customer_effective_start", "driver_effective_start",
+                            "customer_pre_signup_order")
     cust = dim_c.select("customer_sk", "signup_date", "referral_source", "birth_year", "gender")
     inter = fact_interactions.select(
         "order_id", "interaction_id", "campaign_id", "interaction_datetime", "event_type",
@@ -51,11 +57,8 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
     tie_cols = [c for c in MART_ORDER_CAMPAIGN_COLUMNS
                 if c not in ("order_datetime", "customer_order_sequence",
                              "customer_order_sequence_after_validate")]
-    seq = Window.partitionBy("customer_id").orderBy(
-        F.col("order_datetime").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_cols])
-    j = j.withColumn("customer_order_sequence", F.row_number().over(seq).cast("bigint")) \
-         .withColumn("customer_order_sequence_after_validate",
-                     F.col("customer_order_sequence_after_validate").cast("bigint"))
+    # ascending order puts NULLs first, as the numbering rule asks
+    j = number_within_key(j, "customer_id", ["order_datetime", *tie_cols], "customer_order_sequence")
     return j.select(*MART_ORDER_CAMPAIGN_COLUMNS)
 
 
