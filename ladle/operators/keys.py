@@ -21,8 +21,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key where rows sharing the key are copies (exact repeats collapse)."""
-    return df.dropDuplicates(list(keys))
+    """One row per key for tables whose rows sharing ``keys`` are exact copies.
+
+    Planned as a whole-row ``distinct``: a hash aggregate with map-side
+    combining (copies collapse before the shuffle), where a key-only
+    deduplication would need a sort-based ``first()`` of every other column.
+    """
+    return df.distinct()
 
 
 def number_within_key(df: DataFrame, key: str, order_by: Sequence[str], seq_col: str,

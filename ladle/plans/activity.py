@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import norm, whole_seconds
-from ladle.operators.keys import number_within_key
+from ladle.operators.keys import number_within_key, one_per_key
 from ladle.plans.marts import ORDER_STATUSES
 
 
@@ -18,7 +18,7 @@ def _latest_by_time(value: str, ts: str, tie: str):
 
 def order_milestones(status_logs: DataFrame) -> DataFrame:
     """Each order's status events pivoted into milestone times, counts and latest status."""
-    ev = status_logs.dropDuplicates(["log_id"])
+    ev = one_per_key(status_logs, ["log_id"])
     s = norm("status")
     return ev.groupBy("order_id").agg(
         *[F.max(F.when(s == name, F.col("status_datetime"))).alias(f"{name}_ts")
@@ -45,7 +45,7 @@ def customer_first_last_activity(orders: DataFrame, sessions: DataFrame) -> Data
     o = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min("order_datetime").alias("first_order_at"), F.max("order_datetime").alias("last_order_at"),
         F.count("*").alias("order_count"))
-    s = (sessions.dropDuplicates(["session_id"]).where(F.col("customer_id").isNotNull())
+    s = (one_per_key(sessions, ["session_id"]).where(F.col("customer_id").isNotNull())
                  .groupBy("customer_id")
                  .agg(F.min("session_start").alias("first_session_at"),
                       F.max("session_start").alias("last_session_at"),
@@ -59,7 +59,7 @@ def customer_first_last_activity(orders: DataFrame, sessions: DataFrame) -> Data
 
 def ticket_status_durations(ticket_logs: DataFrame) -> DataFrame:
     """Per ticket: opened, first and last resolved, reopen count and minutes to resolution."""
-    ev = ticket_logs.dropDuplicates(["log_id"])
+    ev = one_per_key(ticket_logs, ["log_id"])
     s = norm("status")
     ts = F.col("status_datetime")
     timed = ts.isNotNull()
@@ -76,7 +76,7 @@ def ticket_status_durations(ticket_logs: DataFrame) -> DataFrame:
 
 def session_engagement_daily(sessions: DataFrame) -> DataFrame:
     """Daily app engagement per customer: sessions, seconds spent, bad sessions, devices."""
-    s = sessions.dropDuplicates(["session_id"]).where(F.col("customer_id").isNotNull())
+    s = one_per_key(sessions, ["session_id"]).where(F.col("customer_id").isNotNull())
     good = F.col("session_end") >= F.col("session_start")
     return (s.groupBy("customer_id", F.to_date("session_start").alias("session_date"))
              .agg(F.count("*").alias("sessions"),

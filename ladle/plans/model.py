@@ -58,6 +58,17 @@ class Warehouse:
 
     __getitem__ = table
 
+    def publish_views(self, names=None) -> list[str]:
+        """Register tables as temporary views so they can be queried with ``spark.sql``.
+
+        A view stores no rows: each query against it runs the table's plan (or
+        reads the stored table after :meth:`use`).
+        """
+        names = list(names or (SNAPSHOTS + DIMENSIONS + FACTS + MARTS + REPORTS))
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+        return names
+
     # history and dimensions
     def _build_snapshot_customers(self):
         return wh.snapshot_customers(self.raw["customers_master"])

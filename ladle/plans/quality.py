@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import cents, norm
+from ladle.operators.keys import one_per_key
 from ladle.operators.quality import null_counts, orphans, repeated_values
 from ladle.sources.raw import EVENT_TIME_COLUMNS, RAW_SCHEMAS, RAW_TABLES, RawTables
 
@@ -290,7 +291,7 @@ def warehouse_quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
 
 def incentive_qualification_audit(raw: RawTables) -> DataFrame:
     """Recorded qualification against targets, and bonus paid to drivers who missed them."""
-    logs = raw["driver_incentive_logs"].dropDuplicates(["log_id"])
+    logs = one_per_key(raw["driver_incentive_logs"], ["log_id"])
     rule = F.col("actual_deliveries") >= F.col("delivery_target")
     amount = cents("bonus_amount")
     money = "decimal(20,2)"

@@ -33,3 +33,11 @@ def test_two_runs_equal_full_builds(spark, tiny):
         stored = second.wh[name]
         full = getattr(jobs, name)(spark, tiny)
         assert rows(stored.select(*full.columns)) == rows(full), name
+
+
+def test_published_views_answer_sql(spark, tiny):
+    from ladle.plans.model import Warehouse
+    w = Warehouse.from_landing(spark, tiny)
+    w.publish_views(["mart_zone_hour", "report_zone_heatmap"])
+    total = spark.sql("SELECT sum(total_order_count) AS n FROM report_zone_heatmap").first().n
+    assert total == spark.sql("SELECT sum(order_count) AS n FROM mart_zone_hour").first().n
