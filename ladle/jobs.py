@@ -393,3 +393,15 @@ def conversion_propensity_model(spark: SparkSession, landing_dir: str) -> DataFr
     """Conversion propensity of held-out interactions from a model trained on earlier ones."""
     from ladle.plans import models
     return models.conversion_propensity_model(_wh(spark, landing_dir))
+
+
+def mart_order_driver_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order-driver mart as maintained through daily incremental warehouse runs."""
+    from ladle.plans import replay
+    return replay.mart_order_driver_after_daily_runs(_wh(spark, landing_dir))
+
+
+def campaign_monthly_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly campaign mart as maintained through daily incremental warehouse runs."""
+    from ladle.plans import replay
+    return replay.campaign_monthly_after_daily_runs(_wh(spark, landing_dir))

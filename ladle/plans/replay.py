@@ -30,20 +30,31 @@ def landed_by_day(order_transactions: DataFrame) -> DataFrame:
     return order_transactions.distinct().withColumn(LOAD_DAY, F.to_date("ingested_at"))
 
 
-def _relanding_lowers_time(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rows whose order time is missing or earlier than an earlier landing of the same order."""
-    r = rows.select("order_id", "order_datetime", "ingested_at")
+def _relanding_lowers_time(rows: DataFrame, stored: DataFrame | None, key: str = "order_id",
+                           ts: str = "order_datetime") -> DataFrame:
+    """Landings that could lower the stored maximum time when they replace a key's row.
+
+    A landing with an earlier time than a previous landing of the same key can;
+    one with no time can only inside the first load, since later loads drop rows
+    without a time.
+    """
+    r = rows.select(key, ts, "ingested_at", LOAD_DAY)
     if stored is not None:
-        r = r.unionByName(stored.select("order_id", "order_datetime", "ingested_at"))
-    w = Window.partitionBy("order_id").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+        r = r.unionByName(stored.select(key, ts, "ingested_at")
+                                .withColumn(LOAD_DAY, F.lit(None).cast("date")))
+    w = Window.partitionBy(key).orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
     prev = F.col("_prev")
-    return r.withColumn("_prev", F.max("order_datetime").over(w)).where(
-        prev.isNotNull() & (F.col("order_datetime").isNull() | (F.col("order_datetime") < prev)))
+    first_day = F.lit(None).cast("date") if stored is not None else \
+        rows.select(F.min(LOAD_DAY)).scalar()
+    lowers = (F.col(ts) < prev) | (F.col(ts).isNull() & (F.col(LOAD_DAY) == first_day))
+    return r.withColumn("_prev", F.max(ts).over(w)).where(prev.isNotNull() & lowers)
 
 
-def _bulk_loads(rows: DataFrame, stored: DataFrame | None, mark, lookback_days: int) -> DataFrame:
-    """Apply every load in ``rows`` at once (exact when re-landings never lower an order time)."""
-    per_day = rows.groupBy(LOAD_DAY).agg(F.max("order_datetime").alias("_day_max"))
+def _bulk_loads(rows: DataFrame, stored: DataFrame | None, mark, lookback_days: int,
+                key: str = "order_id", ts: str = "order_datetime",
+                columns=REPLAY_COLUMNS) -> DataFrame:
+    """Apply every load in ``rows`` at once (exact when re-landings never lower a key's time)."""
+    per_day = rows.groupBy(LOAD_DAY).agg(F.max(ts).alias("_day_max"))
     earlier = Window.orderBy(LOAD_DAY).rowsBetween(Window.unboundedPreceding, -1)
     m = F.max("_day_max").over(earlier)
     if mark is not None:
@@ -53,51 +64,67 @@ def _bulk_loads(rows: DataFrame, stored: DataFrame | None, mark, lookback_days:
     days = per_day.select(LOAD_DAY, m.alias("_m"), first_load.alias("_first"))
     lo = F.col("_m") - F.make_interval(days=F.lit(lookback_days))
     kept = (rows.join(F.broadcast(days), LOAD_DAY)
-                .where(F.col("_first") | (F.col("order_datetime") >= lo)
-                       | (F.col("_m").isNull() & F.col("order_datetime").isNotNull())))
-    batch = kept.select(*REPLAY_COLUMNS)
+                .where(F.col("_first") | (F.col(ts) >= lo)
+                       | (F.col("_m").isNull() & F.col(ts).isNotNull())))
+    batch = kept.select(*columns)
     if stored is not None:
-        batch = stored.select(*REPLAY_COLUMNS).unionByName(batch)
-    return latest_per_key(batch, ["order_id"], ["ingested_at"]).select(*REPLAY_COLUMNS)
+        batch = stored.select(*columns).unionByName(batch)
+    return latest_per_key(batch, [key], ["ingested_at"]).select(*columns)
 
 
-def _one_load(day_rows: DataFrame, stored: DataFrame | None, mark, lookback_days: int) -> DataFrame:
+def _one_load(day_rows: DataFrame, stored: DataFrame | None, mark, lookback_days: int,
+              key: str = "order_id", ts: str = "order_datetime",
+              columns=REPLAY_COLUMNS) -> DataFrame:
     if stored is None:
         batch = day_rows
+    elif mark is None:
+        batch = day_rows.where(F.col(ts).isNotNull())
     else:
-        if mark is None:
-            batch = day_rows.where(F.col("order_datetime").isNotNull())
-        else:
-            lo = F.lit(mark).cast("timestamp_ntz") - F.make_interval(days=F.lit(lookback_days))
-            batch = day_rows.where(F.col("order_datetime") >= lo)
-    batch = latest_per_key(batch.select(*REPLAY_COLUMNS), ["order_id"], ["ingested_at"])
+        lo = F.lit(mark).cast("timestamp_ntz") - F.make_interval(days=F.lit(lookback_days))
+        batch = day_rows.where(F.col(ts) >= lo)
+    batch = latest_per_key(batch.select(*columns), [key], ["ingested_at"])
     if stored is None:
         return batch
-    return stored.join(batch.select("order_id"), "order_id", "left_anti").unionByName(batch)
+    return stored.join(batch.select(key), key, "left_anti").unionByName(batch)
 
 
-def _max_time(df: DataFrame):
-    v = df.agg(F.max("order_datetime").cast("string").alias("m")).first().m
-    return v
+def _max_time(df: DataFrame, ts: str = "order_datetime"):
+    return df.agg(F.max(ts).cast("string").alias("m")).first().m
 
 
 def replay(order_transactions: DataFrame, lookback_days: int = 3) -> DataFrame:
     """The order table that daily incremental loads leave, computed in one plan when exact."""
-    rows = landed_by_day(order_transactions)
-    if _relanding_lowers_time(rows, None).isEmpty():
-        return _bulk_loads(rows, None, None, lookback_days)
-    return _sequential(rows, lookback_days)
+    return after_daily_loads(order_transactions, "order_id", "order_datetime", lookback_days,
+                             REPLAY_COLUMNS)
 
 
-def _sequential(rows: DataFrame, lookback_days: int) -> DataFrame:
+def after_daily_loads(landed: DataFrame, key: str, ts: str, lookback_days: int,
+                      columns=None) -> DataFrame:
+    """The table that daily high-water loads of ``landed`` leave, upserted by ``key``.
+
+    Loads are the calendar days of ``ingested_at``; each later load keeps rows
+    with ``ts`` at or after the stored maximum minus ``lookback_days``; the
+    latest landing of a key wins. ``columns`` (default: all) must include
+    ``key``, ``ts`` and ``ingested_at``.
+    """
+    columns = list(columns or landed.columns)
+    rows = landed_by_day(landed)
+    if _relanding_lowers_time(rows, None, key, ts).isEmpty():
+        return _bulk_loads(rows, None, None, lookback_days, key, ts, columns)
+    return _sequential(rows, lookback_days, key, ts, columns)
+
+
+def _sequential(rows: DataFrame, lookback_days: int, key: str = "order_id",
+                ts: str = "order_datetime", columns=REPLAY_COLUMNS) -> DataFrame:
     """Load-by-load replay; lineage is cut with ``checkpoint()`` every few loads."""
     days = [r[0] for r in rows.select(LOAD_DAY).distinct().orderBy(LOAD_DAY).collect()]
     stored, mark = None, None
     for i, d in enumerate(days):
-        stored = _one_load(rows.where(F.col(LOAD_DAY) == F.lit(d)), stored, mark, lookback_days)
+        stored = _one_load(rows.where(F.col(LOAD_DAY) == F.lit(d)), stored, mark, lookback_days,
+                           key, ts, columns)
         if i % 10 == 9:
             stored = stored.checkpoint()
-        mark = _max_time(stored)
+        mark = _max_time(stored, ts)
     return stored
 
 
@@ -160,3 +187,47 @@ def _parse_mark(text: str | None):
         return None, None
     day, _, m = text.partition("|")
     return day, (m or None)
+
+
+def daily_loaded_facts(w) -> dict[str, DataFrame]:
+    """Order, status, ticket and interaction facts as a year of daily runs leaves them.
+
+    Each fact follows its own load rule (high-water column, lookback, upsert
+    key) over rows landed day by day; dimensions come from all master extracts.
+    Every fact is one bulk plan when exact, else replayed load by load.
+    """
+    from ladle.plans import warehouse as wh
+    raw, dc, dd = w.raw, w["dim_customers"], w["dim_drivers"]
+    orders = after_daily_loads(raw["order_transactions"], "order_id", "order_datetime", 3)
+    status = after_daily_loads(raw["order_status_logs"], "log_id", "status_datetime", 0)
+    tickets = after_daily_loads(raw["support_tickets"], "ticket_id", "opened_datetime", 3)
+    inter = after_daily_loads(raw["campaign_interactions"], "interaction_id",
+                              "interaction_datetime", 0)
+    return {
+        "fact_order_transactions": wh.fact_order_transactions(orders, dc, dd, w.run_ts),
+        "fact_order_status": wh.fact_order_status(status, w.run_ts),
+        "fact_support_ticket": wh.fact_support_ticket(tickets, dc, dd, w.run_ts),
+        "fact_campaign_interactions": wh.fact_campaign_interactions(inter, dc, w.run_ts),
+    }
+
+
+def mart_order_driver_after_daily_runs(w) -> DataFrame:
+    """The order-driver mart kept current through daily runs: the full mart over the loaded facts.
+
+    Refreshing the rows of every order whose inputs changed after each run
+    leaves exactly the full mart over the final facts, which is computed here
+    in one plan.
+    """
+    from ladle.plans import marts
+    f = daily_loaded_facts(w)
+    return marts.mart_order_driver(f["fact_order_transactions"], f["fact_order_status"],
+                                   f["fact_support_ticket"], w["dim_drivers"])
+
+
+def campaign_monthly_after_daily_runs(w) -> DataFrame:
+    """The monthly campaign mart kept current through daily runs, over the loaded facts."""
+    from ladle.plans import marts
+    f = daily_loaded_facts(w)
+    moc = marts.mart_order_campaign(f["fact_order_transactions"], w["dim_customers"],
+                                    f["fact_campaign_interactions"], w["dim_restaurants"])
+    return marts.mart_campaign_monthly(moc)

@@ -94,3 +94,42 @@ def test_lookback_audit_lists_only_wrong_orders(spark, tiny):
     audit = jobs.lookback_loss_audit(spark, tiny).collect()
     for r in audit:
         assert r.kept_lb0 != r.latest_ingested_at or r.kept_lb3 != r.latest_ingested_at
+
+
+def brute_keyed(rows, key_i, ts_i, ing_i, lookback_days):
+    """Plain-Python daily loads for any key and time column."""
+    rows = sorted(set(rows), key=lambda r: r[ing_i])
+    days = sorted({r[ing_i].date() for r in rows})
+    table = {}
+    for i, d in enumerate(days):
+        load = [r for r in rows if r[ing_i].date() == d]
+        if i > 0:
+            times = [v[ts_i] for v in table.values() if v[ts_i] is not None]
+            m = max(times) if times else dt.datetime(1900, 1, 1)
+            load = [r for r in load if r[ts_i] is not None and r[ts_i] >= m - dt.timedelta(days=lookback_days)]
+        for r in sorted(load, key=lambda r: r[ing_i]):
+            table[r[key_i]] = r
+    return sorted(table.values(), key=lambda r: r[key_i])
+
+
+@pytest.mark.parametrize("table,key,ts,lookback", [
+    ("support_tickets", "ticket_id", "opened_datetime", 3),
+    ("order_status_logs", "log_id", "status_datetime", 0),
+])
+def test_daily_loads_of_other_facts(spark, odd, table, key, ts, lookback):
+    df = RawTables(spark, odd)[table]
+    cols = df.columns
+    got = replay.after_daily_loads(df, key, ts, lookback)
+    want = brute_keyed([tuple(r) for r in df.collect()], cols.index(key), cols.index(ts),
+                       cols.index("ingested_at"), lookback)
+    assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[cols.index(key)]) == want
+
+
+def test_incremental_marts_run(spark, tiny):
+    from ladle import jobs
+    mod = jobs.mart_order_driver_incremental(spark, tiny)
+    full = jobs.mart_order_driver(spark, tiny)
+    assert mod.columns == full.columns
+    assert 0 < mod.count() <= full.count()
+    monthly = jobs.campaign_monthly_incremental(spark, tiny)
+    assert monthly.columns == jobs.mart_campaign_monthly(spark, tiny).columns
