@@ -98,10 +98,15 @@ def mart_retargeting_gap(moc: DataFrame, dim_camp: DataFrame) -> DataFrame:
         F.col("order_datetime").isNotNull()).distinct()
     fc = F.col("first_conversion")
     t = F.col("order_datetime")
-    g = (anchors.join(times, "customer_id", "left")
-                .groupBy("campaign_objective", "customer_id", "first_conversion")
-                .agg(F.max(F.when(t < fc, t)).alias("last_order_datetime_before_conversion"),
-                     F.min(F.when(t > fc, t)).alias("first_order_datetime_after_conversion")))
+    # Inner join first (either side may be split when one customer is hot), then
+    # attach the nearest times back to every anchor.
+    nearest = (times.join(anchors, "customer_id", "inner")
+                    .groupBy("campaign_objective", "customer_id")
+                    .agg(F.max(F.when(t < fc, t)).alias("last_order_datetime_before_conversion"),
+                         F.min(F.when(t > fc, t)).alias("first_order_datetime_after_conversion")))
+    n = nearest.withColumnRenamed("campaign_objective", "_obj").withColumnRenamed("customer_id", "_cust")
+    g = anchors.join(n, F.col("campaign_objective").eqNullSafe(F.col("_obj"))
+                     & (F.col("customer_id") == F.col("_cust")), "left").drop("_obj", "_cust")
     before, after = F.col("last_order_datetime_before_conversion"), \
         F.col("first_order_datetime_after_conversion")
     return g.select("campaign_objective", "customer_id", "first_conversion",

@@ -166,8 +166,8 @@ class DailyRun:
         months = months.where(F.col("report_month").isNotNull()).distinct()
         old_monthly = self._stored("mart_campaign_monthly")
         recomputed = marts.mart_campaign_monthly(
-            moc.where(month_start("interaction_datetime").isin(
-                [r.report_month for r in months.collect()])))
+            moc.join(months, month_start("interaction_datetime") == months["report_month"],
+                     "left_semi"))
         self._save("mart_campaign_monthly",
                    refresh_periods(old_monthly, recomputed, months, ["report_month"]))
         self._save("mart_retargeting_gap", marts.mart_retargeting_gap(moc, w["dim_campaign"]))
