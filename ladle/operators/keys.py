@@ -68,3 +68,33 @@ def number_within_key(df: DataFrame, key: str, order_by: Sequence[str], seq_col:
         j = j.withColumn(dst, F.when(F.col("_rn") == 1, F.col(f"_carry_{i}")).otherwise(F.col(dst)))
     return j.drop("_slice", "_rn", "_o_slice", "_o_key", "_offset",
                   *[f"_carry_{i}" for i in range(len(prev))])
+
+
+def running_totals_within_key(df: DataFrame, key: str, order_by: Sequence[str],
+                              totals: dict[str, str]) -> DataFrame:
+    """Running sums per ``key`` in ``order_by`` order (inclusive), without one task per key.
+
+    ``totals`` maps output names to numeric columns. Rows are range-partitioned
+    on (key, order) so a hot key spreads over tasks; each task sums its slice,
+    and per-(slice, key) subtotals give each slice its starting offset. Rows
+    that tie on ``order_by`` may be summed in either order.
+    """
+    order_cols = [F.col(c) for c in order_by]
+    sliced = df.repartitionByRange(F.col(key), *order_cols) \
+               .withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy("_slice", key).orderBy(*order_cols) \
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for out, src in totals.items():
+        sliced = sliced.withColumn(out, F.sum(F.col(src)).over(local))
+    subtotals = sliced.groupBy("_slice", key).agg(
+        *[F.sum(F.col(src)).alias(f"_t_{i}") for i, src in enumerate(totals.values())])
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = subtotals.select(
+        F.col("_slice").alias("_o_slice"), F.col(key).alias("_o_key"),
+        *[F.coalesce(F.sum(f"_t_{i}").over(earlier), F.lit(0)).alias(f"_off_{i}")
+          for i in range(len(totals))])
+    j = sliced.join(offsets, (F.col("_slice") == F.col("_o_slice"))
+                    & F.col(key).eqNullSafe(F.col("_o_key")))
+    for i, out in enumerate(totals):
+        j = j.withColumn(out, F.col(out) + F.col(f"_off_{i}"))
+    return j.drop("_slice", "_o_slice", "_o_key", *[f"_off_{i}" for i in range(len(totals))])

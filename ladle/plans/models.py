@@ -12,10 +12,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import norm
+from ladle.operators.keys import running_totals_within_key
 from ladle.plans.model import Warehouse
 
 TRAIN_SHARE = 0.8
@@ -97,41 +98,60 @@ HISTORY_DAYS = 30
 def conversion_features(w: Warehouse) -> DataFrame:
     """Impressions and clicks, labelled by whether the customer converts within seven days.
 
-    Per customer, interactions, app sessions and orders form one time-ordered
-    event series; range windows over it give the next conversion time and the
-    sessions and orders of the previous 30 days (one shuffle by customer).
+    Per customer, conversions, app sessions and orders form one time-ordered
+    series with running counts. Each interaction adds probe rows 30 days before
+    and 7 days after it, so "sessions in the previous 30 days" and "a conversion
+    in the next 7 days" are differences of running counts. The running counts
+    are computed per range slice of the series, so a customer with a large
+    share of all events is spread over many tasks.
     """
     inter = w["fact_campaign_interactions"].dropDuplicates(["interaction_id"]) \
-        .where(F.col("customer_id").isNotNull())
+        .where(F.col("customer_id").isNotNull() & F.col("interaction_datetime").isNotNull())
     seg = w["dim_customers"].select("customer_sk", "customer_segment", "signup_date")
     base = (inter.join(seg, "customer_sk", "left")
                  .select("customer_id", "interaction_id", "campaign_id", "interaction_datetime",
                          norm("event_type").alias("event"), "platform", "device_type", "ad_cost",
                          "customer_segment",
                          F.datediff(F.to_date("interaction_datetime"), "signup_date")
-                         .alias("tenure_days"),
-                         F.lit("interaction").alias("kind"),
-                         F.col("interaction_datetime").alias("t")))
-    sessions = w["fact_customer_session"].dropDuplicates(["session_id"]).select(
-        "customer_id", F.col("session_start").alias("t"), F.lit("session").alias("kind"))
-    orders = w["fact_order_transactions"].dropDuplicates(["order_id"]).select(
-        "customer_id", F.col("order_datetime").alias("t"), F.lit("order").alias("kind"))
-    events = base.unionByName(sessions, allowMissingColumns=True) \
-                 .unionByName(orders, allowMissingColumns=True) \
-                 .where(F.col("customer_id").isNotNull() & F.col("t").isNotNull()) \
-                 .withColumn("s", F.unix_micros(F.col("t").cast("timestamp")) / 1_000_000)
-    by_time = Window.partitionBy("customer_id").orderBy("s")
-    ahead = by_time.rangeBetween(1, CONVERSION_WINDOW_DAYS * DAY)
-    behind = by_time.rangeBetween(-HISTORY_DAYS * DAY, -1)
-    conv = (F.col("kind") == "interaction") & (F.col("event") == "conversion")
-    feats = events.select(
-        "*",
-        F.max(conv.cast("int")).over(ahead).alias("converts"),
-        F.count(F.when(F.col("kind") == "session", F.lit(1))).over(behind).alias("sessions_30d"),
-        F.count(F.when(F.col("kind") == "order", F.lit(1))).over(behind).alias("orders_30d"))
-    return (feats.where((F.col("kind") == "interaction") & (F.col("event") != "conversion"))
-                 .withColumn("label", F.coalesce(F.col("converts"), F.lit(0)).cast("double"))
-                 .drop("converts", "kind", "t", "s"))
+                         .alias("tenure_days")))
+    secs = F.unix_micros(F.col("t").cast("timestamp")) / 1_000_000
+
+    def series(df, t, prio, probe=None, conv=0, sess=0, order=0, shift=0):
+        return df.select("customer_id", F.col(t).alias("t"),
+                         (F.col("interaction_id") if probe else F.lit(None).cast("bigint"))
+                         .alias("interaction_id"),
+                         F.lit(probe).alias("probe"), F.lit(prio).alias("prio"),
+                         F.lit(conv).alias("conv"), F.lit(sess).alias("sess"),
+                         F.lit(order).alias("ord")) \
+                 .withColumn("s", secs + shift)
+
+    scored = base.where(F.col("event") != "conversion")
+    sessions = w["fact_customer_session"].dropDuplicates(["session_id"]) \
+        .where(F.col("customer_id").isNotNull() & F.col("session_start").isNotNull())
+    orders = w["fact_order_transactions"].dropDuplicates(["order_id"]) \
+        .where(F.col("customer_id").isNotNull() & F.col("order_datetime").isNotNull())
+    # At equal times conversions sort first (counted at a probe), sessions and orders last.
+    events = (series(base.where(F.col("event") == "conversion"), "interaction_datetime", 0, conv=1)
+              .unionByName(series(scored, "interaction_datetime", 1, probe="now"))
+              .unionByName(series(scored, "interaction_datetime", 1, probe="back",
+                                  shift=-HISTORY_DAYS * DAY))
+              .unionByName(series(scored, "interaction_datetime", 1, probe="ahead",
+                                  shift=CONVERSION_WINDOW_DAYS * DAY))
+              .unionByName(series(sessions, "session_start", 2, sess=1))
+              .unionByName(series(orders, "order_datetime", 2, order=1)))
+    run = running_totals_within_key(events, "customer_id", ["s", "prio"],
+                                    {"c_conv": "conv", "c_sess": "sess", "c_ord": "ord"})
+
+    def at(probe, col):
+        return F.max(F.when(F.col("probe") == probe, F.col(col)))
+    probes = run.where(F.col("probe").isNotNull()).groupBy("interaction_id").agg(
+        (at("ahead", "c_conv") - at("now", "c_conv")).alias("_conv_ahead"),
+        (at("now", "c_sess") - at("back", "c_sess")).alias("sessions_30d"),
+        (at("now", "c_ord") - at("back", "c_ord")).alias("orders_30d"))
+    return (scored.join(probes, "interaction_id", "left")
+                  .withColumn("label", (F.coalesce(F.col("_conv_ahead"), F.lit(0)) > 0)
+                              .cast("double"))
+                  .drop("_conv_ahead"))
 
 
 CONVERSION_CATEGORICAL = ["event", "platform", "device_type", "customer_segment"]

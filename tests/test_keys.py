@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ladle.operators.keys import latest_per_key, number_within_key
+from ladle.operators.keys import latest_per_key, number_within_key, running_totals_within_key
 
 
 def test_number_within_key_matches_window(spark):
@@ -37,3 +37,17 @@ def test_latest_per_key_takes_whole_row(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (2, 5, "c")], "k int, v int, s string")
     assert sorted(tuple(r) for r in latest_per_key(df, ["k"], ["v"]).collect()) == \
         [(1, 2, None), (2, 5, "c")]
+
+
+def test_running_totals_match_window(spark):
+    # Made-up events: key 7 holds most rows; values and ties on the order column.
+    data = [(7, i // 3, i % 4, i) for i in range(2000)] + [(k, 1, 1, 5000 + k) for k in range(20)]
+    df = spark.createDataFrame(data, "k int, t int, v int, id int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r.id: r.c for r in running_totals_within_key(df, "k", ["t", "id"], {"c": "v"}).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = {r.id: r.c for r in df.select("id", F.sum("v").over(w).alias("c")).collect()}
+    assert got == want
