@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import norm, whole_seconds
-from ladle.operators.incremental import merge_latest
+from ladle.operators.keys import latest_per_key
 from ladle.plans.warehouse import ORDER_COLUMNS
 from ladle.session import fresh_dir
 from ladle.sources.store import TableStore
@@ -39,14 +39,32 @@ def _additive(keys: list[str], sums: list[str], maxes: list[str] = (), mins: lis
 
 
 def order_stream_upsert(spark: SparkSession, landing_dir: str, run: StreamRun | None = None) -> DataFrame:
-    """Current orders kept from the stream of landings: newest ``ingested_at`` wins per order."""
+    """Current orders kept from the stream of landings: newest ``ingested_at`` wins per order.
+
+    Each micro-batch writes only its newest row per order to its own batch
+    folder (a replayed batch overwrites the same folder, so it applies once);
+    the current table is the newest row per order across batch folders. A
+    batch costs its own size, not the table's.
+    """
     run = run or StreamRun(spark, "orders")
     cols = ORDER_COLUMNS + ["ingested_at"]
+    deltas = f"{run.root}/order_deltas"
 
-    def merge(stored, batch):
-        return merge_latest(stored, batch.select(*cols), ["order_id"], ["ingested_at"])
-    stream = read_stream(spark, landing_dir, "order_transactions")
-    return run_available(stream, run.store, "current_orders", merge, run.checkpoint)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_per_key(batch.select(*cols), ["order_id"], ["ingested_at"])
+        newest.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
+
+    q = (read_stream(spark, landing_dir, "order_transactions").writeStream
+         .foreachBatch(write_batch).option("checkpointLocation", run.checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return current_orders(spark, deltas)
+
+
+def current_orders(spark: SparkSession, deltas: str) -> DataFrame:
+    """The newest row per order across all written batch folders."""
+    return latest_per_key(spark.read.parquet(deltas).drop("batch_id"), ["order_id"],
+                          ["ingested_at"]).select(*(ORDER_COLUMNS + ["ingested_at"]))
 
 
 def _latest_event_state(stream: DataFrame, key: str) -> DataFrame:
