@@ -24,13 +24,23 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def round_to(x, digits: int) -> Column:
+    """Round a double to ``digits`` decimals by rounding ``x * 10^digits`` to a whole number.
+
+    Halves of the scaled double go away from zero; this is how double-based SQL
+    engines round, so results agree with them to the last digit.
+    """
+    scale = float(10 ** digits)
+    return F.round(_c(x).cast("double") * scale, 0) / scale
+
+
 def d2(x) -> Column:
     """Round a double to cents, halves away from zero, as decimal(10,2).
 
     Rounds ``x * 100`` to a whole number in doubles, then scales back, so the
     result follows the double value exactly as a double-based engine rounds it.
     """
-    return (F.round(_c(x).cast("double") * 100, 0) / 100).cast(DEC2)
+    return round_to(x, 2).cast(DEC2)
 
 
 def ratio_d2(num, den) -> Column:

@@ -405,3 +405,17 @@ def campaign_monthly_incremental(spark: SparkSession, landing_dir: str) -> DataF
     """Monthly campaign mart as maintained through daily incremental warehouse runs."""
     from ladle.plans import replay
     return replay.campaign_monthly_after_daily_runs(_wh(spark, landing_dir))
+
+
+def driver_utilization_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per driver and day: orders, completions and share of the active span spent delivering."""
+    from ladle.plans import activity
+    return activity.driver_utilization_daily(_wh(spark, landing_dir)["orders_latest_version"])
+
+
+def restaurant_pickup_wait(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per restaurant and hour slot: acceptance-to-pickup minutes against stated prep time."""
+    from ladle.plans import activity
+    w = _wh(spark, landing_dir)
+    return activity.restaurant_pickup_wait(w["orders_latest_version"], w.raw["order_status_logs"],
+                                           w.raw["restaurants_master"])

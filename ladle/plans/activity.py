@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.functions.expressions import norm, whole_seconds
+from ladle.functions.expressions import norm, round_to, whole_seconds
 from ladle.operators.keys import number_within_key, one_per_key
 from ladle.plans.marts import ORDER_STATUSES
 
@@ -84,3 +84,55 @@ def session_engagement_daily(sessions: DataFrame) -> DataFrame:
                              F.lit(0)).cast("bigint").alias("total_seconds"),
                   F.count(F.when(~F.coalesce(good, F.lit(False)), F.lit(1))).alias("bad_sessions"),
                   F.count_distinct("device_type").alias("devices")))
+
+
+def driver_utilization_daily(orders: DataFrame) -> DataFrame:
+    """Per driver and order day: assigned and completed orders and time spent delivering.
+
+    ``busy_minutes`` sums pickup-to-delivery minutes of completed orders with
+    both times in order; ``span_minutes`` runs from the day's first pickup to its
+    last delivery; ``utilization`` is their ratio (NULL without a span).
+    """
+    o = orders.where(F.col("driver_id").isNotNull() & F.col("order_datetime").isNotNull())
+    done = norm("order_status") == "completed"
+    trip = F.when(done & (F.col("delivery_datetime") >= F.col("pickup_datetime")),
+                  F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"),
+                                   F.col("delivery_datetime")))
+    g = o.groupBy("driver_id", F.to_date("order_datetime").alias("order_date")).agg(
+        F.count_distinct("order_id").alias("assigned_orders"),
+        F.count_distinct(F.when(done, F.col("order_id"))).alias("completed_orders"),
+        (F.coalesce(F.sum(trip), F.lit(0)) / 60_000_000.0).alias("busy_minutes"),
+        F.min(F.when(done, F.col("pickup_datetime"))).alias("first_pickup"),
+        F.max(F.when(done, F.col("delivery_datetime"))).alias("last_delivery"))
+    span = F.timestamp_diff("MICROSECOND", F.col("first_pickup"), F.col("last_delivery")) / 60_000_000.0
+    return g.select("driver_id", "order_date", "assigned_orders", "completed_orders",
+                    round_to("busy_minutes", 2).alias("busy_minutes"),
+                    round_to(span, 2).alias("span_minutes"),
+                    round_to(F.col("busy_minutes") / F.nullif(span, F.lit(0.0)), 4)
+                    .alias("utilization"))
+
+
+def restaurant_pickup_wait(orders: DataFrame, status_logs: DataFrame,
+                           restaurants: DataFrame) -> DataFrame:
+    """Per restaurant and hour slot: minutes from acceptance to pickup against stated prep time.
+
+    Acceptance is the order's latest accepted status event; orders without one
+    or without a pickup time are left out. ``late_pickups`` counts waits longer
+    than the restaurant's stated ``prep_time_min``.
+    """
+    accepted = (one_per_key(status_logs, ["log_id"])
+                .where(norm("status") == "accepted")
+                .groupBy("order_id").agg(F.max("status_datetime").alias("accepted_at")))
+    prep = restaurants.groupBy("restaurant_id").agg(F.max("prep_time_min").alias("prep_time_min"))
+    wait = F.timestamp_diff("MICROSECOND", F.col("accepted_at"), F.col("pickup_datetime")) / 60_000_000.0
+    o = (orders.where(F.col("pickup_datetime").isNotNull())
+               .join(accepted, "order_id", "inner")
+               .join(prep, "restaurant_id", "left")
+               .withColumn("_wait", wait))
+    slot = F.concat(F.lpad(F.hour("order_datetime").cast("string"), 2, "0"), F.lit(":00"))
+    return (o.groupBy("restaurant_id", slot.alias("hour_slot"))
+             .agg(F.count("*").alias("orders"),
+                  round_to(F.avg("_wait"), 2).alias("avg_wait_minutes"),
+                  F.max("prep_time_min").alias("prep_time_min"),
+                  F.count(F.when(F.col("_wait") > F.col("prep_time_min"), F.lit(1)))
+                  .alias("late_pickups")))
