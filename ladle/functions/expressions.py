@@ -101,6 +101,11 @@ def whole_seconds(start, end) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
+def hour_bucket(ts) -> Column:
+    """Whole hours since 1970 of a time: a bucket that never decreases as time does."""
+    return _units_since_epoch("HOUR", ts)
+
+
 def hour_slot(ts) -> Column:
     """The hour of ``ts`` as ``HH:00`` text; NULL for a NULL time."""
     return F.concat(F.lpad(F.hour(_c(ts)).cast("string"), 2, "0"), F.lit(":00"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.expressions import (
     MONEY_TOTAL, calendar_days, count_when, hour_slot, hours_crossed, mean_d2,
-    minutes_crossed, month_start, pct,
+    hour_bucket, minutes_crossed, month_start, pct,
 )
 from ladle.operators.keys import number_within_key
 
@@ -39,7 +39,7 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
     validated = number_within_key(
         orders.where(~flag), "customer_id",
         ["order_datetime", "order_id", "customer_effective_start", "driver_effective_start"],
-        seq_name)
+        seq_name, bucket=hour_bucket("order_datetime"))
     orders = validated.unionByName(orders.where(flag).withColumn(seq_name, F.lit(None).cast("bigint"))) \
                       .drop("customer_effective_start", "driver_effective_start",
                             "customer_pre_signup_order")
@@ -58,7 +58,8 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
                 if c not in ("order_datetime", "customer_order_sequence",
                              "customer_order_sequence_after_validate")]
     # ascending order puts NULLs first, as the numbering rule asks
-    j = number_within_key(j, "customer_id", ["order_datetime", *tie_cols], "customer_order_sequence")
+    j = number_within_key(j, "customer_id", ["order_datetime", *tie_cols], "customer_order_sequence",
+                          bucket=hour_bucket("order_datetime"))
     return j.select(*MART_ORDER_CAMPAIGN_COLUMNS)
 
 

@@ -140,7 +140,8 @@ def conversion_features(w: Warehouse) -> DataFrame:
               .unionByName(series(sessions, "session_start", 2, sess=1))
               .unionByName(series(orders, "order_datetime", 2, order=1)))
     run = running_totals_within_key(events, "customer_id", ["s", "prio"],
-                                    {"c_conv": "conv", "c_sess": "sess", "c_ord": "ord"})
+                                    {"c_conv": "conv", "c_sess": "sess", "c_ord": "ord"},
+                                    bucket=F.floor(F.col("s") / 3600))
 
     def at(probe, col):
         return F.max(F.when(F.col("probe") == probe, F.col(col)))

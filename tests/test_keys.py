@@ -21,15 +21,20 @@ def test_number_within_key_matches_window(spark):
     try:
         hot = df.repartitionByRange("k", "t", "id").where("k = 1")
         assert hot.select(F.spark_partition_id()).distinct().count() > 1
-        got = number_within_key(df, "k", ["t", "id"], "seq", prev={"t": "prev_t"})
-        slices = got.select(F.spark_partition_id()).distinct().count()
-        got = {r.id: (r.seq, r.prev_t) for r in got.collect()}
+        ranged = number_within_key(df, "k", ["t", "id"], "seq", prev={"t": "prev_t"})
+        slices = ranged.select(F.spark_partition_id()).distinct().count()
+        got = {r.id: (r.seq, r.prev_t) for r in ranged.collect()}
+        nonnull = df.where("k IS NOT NULL")
+        bucketed = number_within_key(nonnull, "k", ["t", "id"], "seq", prev={"t": "prev_t"},
+                                     bucket=F.floor(F.unix_micros(F.col("t").cast("timestamp")) / 60e6 / 7))
+        by_bucket = {r.id: (r.seq, r.prev_t) for r in bucketed.collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     w = Window.partitionBy("k").orderBy("t", "id")
     want = {r.id: (r.seq, r.prev_t) for r in df.select(
         "id", F.row_number().over(w).alias("seq"), F.lag("t").over(w).alias("prev_t")).collect()}
     assert got == want
+    assert by_bucket == {i: v for i, v in want.items() if i < 20_000}
     assert slices > 1
 
 
@@ -46,8 +51,10 @@ def test_running_totals_match_window(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         got = {r.id: r.c for r in running_totals_within_key(df, "k", ["t", "id"], {"c": "v"}).collect()}
+        by_bucket = {r.id: r.c for r in running_totals_within_key(
+            df, "k", ["t", "id"], {"c": "v"}, bucket=F.floor(F.col("t") / 50)).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = {r.id: r.c for r in df.select("id", F.sum("v").over(w).alias("c")).collect()}
-    assert got == want
+    assert got == want and by_bucket == want
