@@ -23,7 +23,7 @@ MART_ORDER_CAMPAIGN_COLUMNS = [
 
 
 def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interactions: DataFrame,
-                        dim_r: DataFrame) -> DataFrame:
+                        dim_r: DataFrame, sequences: bool = True) -> DataFrame:
     """Orders attributed to campaign interactions, with each customer's order sequence.
 
     One row per order, customer version, interaction and restaurant row. The
@@ -36,6 +36,10 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
         "payment_method", "is_late_delivery", "customer_id", "customer_sk", "restaurant_id",
         "customer_effective_start", "driver_effective_start", "customer_pre_signup_order")
     seq_name = "customer_order_sequence_after_validate"
+    if not sequences:
+        return _attribute(orders.drop("customer_effective_start", "driver_effective_start",
+                                      "customer_pre_signup_order"), dim_c, fact_interactions, dim_r) \
+            .select(*[c for c in MART_ORDER_CAMPAIGN_COLUMNS if "sequence" not in c])
     validated = number_within_key(
         orders.where(~flag), "customer_id",
         ["order_datetime", "order_id", "customer_effective_start", "driver_effective_start"],
@@ -43,6 +47,19 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
     orders = validated.unionByName(orders.where(flag).withColumn(seq_name, F.lit(None).cast("bigint"))) \
                       .drop("customer_effective_start", "driver_effective_start",
                             "customer_pre_signup_order")
+    j = _attribute(orders, dim_c, fact_interactions, dim_r)
+    tie_cols = [c for c in MART_ORDER_CAMPAIGN_COLUMNS
+                if c not in ("order_datetime", "customer_order_sequence",
+                             "customer_order_sequence_after_validate")]
+    # ascending order puts NULLs first, as the numbering rule asks
+    j = number_within_key(j, "customer_id", ["order_datetime", *tie_cols], "customer_order_sequence",
+                          bucket=hour_bucket("order_datetime"))
+    return j.select(*MART_ORDER_CAMPAIGN_COLUMNS)
+
+
+def _attribute(orders: DataFrame, dim_c: DataFrame, fact_interactions: DataFrame,
+               dim_r: DataFrame) -> DataFrame:
+    """Orders with a customer version, joined to their interactions and restaurant rows."""
     cust = dim_c.select("customer_sk", "signup_date", "referral_source", "birth_year", "gender")
     inter = fact_interactions.select(
         "order_id", "interaction_id", "campaign_id", "interaction_datetime", "event_type",
@@ -50,17 +67,10 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
         F.col("customer_pre_signup_order").alias("_i_flag")).where(F.col("order_id").isNotNull())
     rest = dim_r.select("restaurant_id", F.col("category").alias("restaurant_category"),
                         "average_rating")
-    j = (orders.join(cust, "customer_sk", "inner")
+    return (orders.join(cust, "customer_sk", "inner")
                .join(inter, "order_id", "left")
                .join(rest, "restaurant_id", "left")
                .withColumnRenamed("_i_flag", "customer_pre_signup_order"))
-    tie_cols = [c for c in MART_ORDER_CAMPAIGN_COLUMNS
-                if c not in ("order_datetime", "customer_order_sequence",
-                             "customer_order_sequence_after_validate")]
-    # ascending order puts NULLs first, as the numbering rule asks
-    j = number_within_key(j, "customer_id", ["order_datetime", *tie_cols], "customer_order_sequence",
-                          bucket=hour_bucket("order_datetime"))
-    return j.select(*MART_ORDER_CAMPAIGN_COLUMNS)
 
 
 def mart_campaign_monthly(moc: DataFrame) -> DataFrame:

@@ -130,11 +130,22 @@ class Warehouse:
                                          self["fact_campaign_interactions"],
                                          self["dim_restaurants"])
 
+    def _build_order_campaign_rows(self):
+        return marts.mart_order_campaign(self["fact_order_transactions"], self["dim_customers"],
+                                         self["fact_campaign_interactions"],
+                                         self["dim_restaurants"], sequences=False)
+
+    def _moc_rows(self) -> DataFrame:
+        """Attributed orders for consumers that do not read the order sequences."""
+        if "mart_order_campaign" in self._tables:
+            return self._tables["mart_order_campaign"]
+        return self["order_campaign_rows"]
+
     def _build_mart_campaign_monthly(self):
-        return marts.mart_campaign_monthly(self["mart_order_campaign"])
+        return marts.mart_campaign_monthly(self._moc_rows())
 
     def _build_mart_retargeting_gap(self):
-        return marts.mart_retargeting_gap(self["mart_order_campaign"], self["dim_campaign"])
+        return marts.mart_retargeting_gap(self._moc_rows(), self["dim_campaign"])
 
     def _build_mart_order_driver(self):
         return marts.mart_order_driver(self["fact_order_transactions"], self["fact_order_status"],
@@ -164,7 +175,7 @@ class Warehouse:
                                                    self["dim_campaign"])
 
     def _build_report_retargeting_performance(self):
-        return reports.report_retargeting_performance(self["mart_order_campaign"],
+        return reports.report_retargeting_performance(self._moc_rows(),
                                                       self["mart_retargeting_gap"],
                                                       self["dim_campaign"], self["dim_customers"])
 

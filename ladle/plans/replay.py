@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladle.operators.keys import latest_per_key
+from ladle.session import checkpoint_root
 from ladle.sources.store import TableStore
 
 REPLAY_COLUMNS = ["order_id", "order_datetime", "order_status", "total_amount", "ingested_at"]
@@ -117,6 +118,7 @@ def after_daily_loads(landed: DataFrame, key: str, ts: str, lookback_days: int,
 def _sequential(rows: DataFrame, lookback_days: int, key: str = "order_id",
                 ts: str = "order_datetime", columns=REPLAY_COLUMNS) -> DataFrame:
     """Load-by-load replay; lineage is cut with ``checkpoint()`` every few loads."""
+    checkpoint_root(rows.sparkSession)
     days = [r[0] for r in rows.select(LOAD_DAY).distinct().orderBy(LOAD_DAY).collect()]
     stored, mark = None, None
     for i, d in enumerate(days):
