@@ -133,3 +133,15 @@ def test_incremental_marts_run(spark, tiny):
     assert 0 < mod.count() <= full.count()
     monthly = jobs.campaign_monthly_incremental(spark, tiny)
     assert monthly.columns == jobs.mart_campaign_monthly(spark, tiny).columns
+
+
+def test_lookback_audit_matches_brute_force(spark, odd):
+    from ladle import jobs
+    df, rows = order_rows(spark, odd)
+    truth = {r[0]: r[4] for r in sorted(set(rows), key=lambda r: r[4])}
+    lb0 = {r[0]: r[4] for r in brute_replay(rows, 0)}
+    lb3 = {r[0]: r[4] for r in brute_replay(rows, 3)}
+    want = sorted((k, t, lb0.get(k), lb3.get(k)) for k, t in truth.items()
+                  if lb0.get(k) != t or lb3.get(k) != t)
+    got = sorted(tuple(r) for r in jobs.lookback_loss_audit(spark, odd).collect())
+    assert got == want
