@@ -136,10 +136,38 @@ class DailyRun:
         for name, key, ts, lookback, source, build, parts in specs:
             stored = self._stored(name, parts)
             batch = build(since_high_water(source(), stored, ts, lookback_days=lookback))
-            new = upsert(stored, changed_rows(stored, batch, [key]), [key])
+            changed = changed_rows(stored, batch, [key])
             if parts:
-                new = new.withColumn("order_month", month_start("order_datetime"))
-            self._save(name, new, parts)
+                self._upsert_months(name, stored, changed, key)
+                continue
+            self._save(name, upsert(stored, changed, [key]))
+
+    def _upsert_months(self, name: str, stored: DataFrame | None, changed: DataFrame,
+                       key: str) -> None:
+        """Upsert into a month-partitioned fact, rewriting only the months the batch touches.
+
+        Touched months are those of the changed rows and of the stored rows they
+        replace; each is rewritten whole from its kept and changed rows.
+        """
+        month = month_start("order_datetime").alias("order_month")
+        fresh = changed.withColumn("order_month", month_start("order_datetime"))
+        if stored is None:
+            stored_now = self.store.write_partitions(name, fresh, ["order_month"])
+            self.written.append(name)
+            self.wh.use(name, stored_now.drop("order_month"))
+            return
+        keys = changed.select(key).distinct()
+        months = (stored.join(keys, key, "left_semi").select(month)
+                        .unionByName(changed.select(month)).distinct()
+                        .withColumnRenamed("order_month", "_m"))
+        in_months = F.col("order_month").eqNullSafe(F.col("_m"))
+        kept = (stored.withColumn("order_month", month_start("order_datetime"))
+                      .join(months, in_months, "left_semi")
+                      .join(keys, key, "left_anti"))
+        rows = kept.unionByName(fresh)
+        stored_now = self.store.write_partitions(name, rows, ["order_month"]).drop("order_month")
+        self.written.append(name)
+        self.wh.use(name, stored_now)
 
     def marts(self) -> None:
         w = self.wh

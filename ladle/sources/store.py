@@ -79,6 +79,23 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def write_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
+                         mark: str | None = None) -> DataFrame:
+        """Replace only the partitions present in ``df`` of a partitioned table.
+
+        The rows are first staged to their own folder (so the table is never
+        read and overwritten by one job), then copied over the table's
+        partitions with dynamic partition overwrite, and the load is committed.
+        A run stopped midway is repaired by applying the same load again.
+        """
+        path = f"{self.root}/{name}/current"
+        staged = self.stage(f"{name}__batch", df, partition_by)
+        (self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+             .parquet(path))
+        self.commit(name, path, mark)
+        return self.spark.read.parquet(path)
+
     def commit(self, name: str, path: str, mark: str | None = None) -> None:
         """Publish a staged folder as the next version of ``name``, with an optional load mark."""
         self._commit(name, self.version(name) + 1, path, mark)
