@@ -41,3 +41,41 @@ def test_published_views_answer_sql(spark, tiny):
     w.publish_views(["mart_zone_hour", "report_zone_heatmap"])
     total = spark.sql("SELECT sum(total_order_count) AS n FROM report_zone_heatmap").first().n
     assert total == spark.sql("SELECT sum(order_count) AS n FROM mart_zone_hour").first().n
+
+
+def test_rerun_rewrites_only_touched_months(spark, tiny, tmp_path):
+    import datetime as dt
+    import os
+
+    from ladle.sources.raw import RAW_TABLES, RawTables
+
+    raw = RawTables(spark, tiny)
+    landing = tmp_path / "landing"
+    for t in RAW_TABLES:
+        raw[t].write.parquet(str(landing / f"{t}.parquet"))
+    root = fresh_dir(spark, "months-test")
+    DailyRun(spark, str(landing), root, run_ts="2025-02-01 00:00:00").run()
+    fact_dir = os.path.join(root, "fact_order_transactions", "current")
+
+    def snapshot():
+        return {d: sorted(os.listdir(os.path.join(fact_dir, d)))
+                for d in os.listdir(fact_dir) if d.startswith("order_month=")}
+    before = snapshot()
+    # A made-up re-landing of the newest order with a corrected price, one day later.
+    latest = jobs.orders_latest_version(spark, str(landing)).orderBy(
+        F.col("order_datetime").desc_nulls_last()).limit(1)
+    row = latest.first()
+    relanded = latest.withColumn("total_amount", (F.col("total_amount") + 1).cast("decimal(10,2)")).withColumn(
+        "ingested_at", F.lit((row.ingested_at + dt.timedelta(days=1)).isoformat(sep=" "))
+        .cast("timestamp_ntz"))
+    relanded.select(*raw["order_transactions"].columns).write.mode("append").parquet(
+        str(landing / "order_transactions.parquet"))
+    second = DailyRun(spark, str(landing), root, run_ts="2025-02-02 00:00:00")
+    second.run()
+    after = snapshot()
+    month = f"order_month={row.order_datetime.date().replace(day=1)}"
+    assert {d for d in before if before[d] != after.get(d)} == {month}
+    stored = second.wh["fact_order_transactions"].where(F.col("order_id") == row.order_id)
+    assert {r.total_amount for r in stored.collect()} == {row.total_amount + 1}
+    assert second.wh["fact_order_transactions"].count() == \
+        jobs.fact_order_transactions(spark, str(landing)).count()
