@@ -11,7 +11,9 @@ back, so later steps start from stored data (lineage is cut at each table).
   interaction or profile; ``mart_campaign_monthly`` every month those rows touch;
   ``mart_order_driver`` every order whose order, status, ticket or driver rows
   changed. Other marts and reports are rebuilt from the stored tables.
-- The quality suite runs last; failures are recorded, not fatal.
+- The quality suite runs last; failures are recorded, not fatal. Duplicate-key and
+  business-rule logs, and the staging / quarantine split of landed orders, are written
+  per run under ``_logs``.
 """
 
 from __future__ import annotations
@@ -234,6 +236,9 @@ class DailyRun:
         self.marts()
         self.reports()
         self.tests()
+        quality.write_quality_logs(self.raw, f"{self.store.root}/_logs",
+                                   self.run_ts_text.replace(" ", "T").replace(":", ""),
+                                   self.run_ts_text)
         # One row per written table: run metadata gathered on the driver.
         counts = [(n, self.wh[n].count()) for n in dict.fromkeys(self.written)]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")

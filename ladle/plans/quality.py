@@ -302,3 +302,26 @@ def incentive_qualification_audit(raw: RawTables) -> DataFrame:
         F.count(F.when(F.col("bonus_qualified") != rule, F.lit(1))).alias("flag_mismatches"),
         F.coalesce(F.sum(amount), F.lit(0)).cast(money).alias("bonus_total"),
         F.coalesce(F.sum(F.when(~rule, amount)), F.lit(0)).cast(money).alias("bonus_to_unqualified"))
+
+
+def write_quality_logs(raw: RawTables, root: str, run_id: str, detected_at: str) -> None:
+    """Append this run's duplicate-key and business-rule logs and split the landed orders.
+
+    Each log is a table partitioned by ``run_id``; a run writes only its own
+    partition folder, so repeating a run replaces its rows instead of adding
+    them twice. Clean order rows go to ``staging_orders`` and failing rows,
+    one per broken rule, to ``quarantine_orders``.
+    """
+    from ladle.functions.expressions import ntz
+
+    def log(df: DataFrame, name: str) -> None:
+        (df.withColumn("detected_at", ntz(detected_at))
+           .write.mode("overwrite").parquet(f"{root}/{name}/run_id={run_id}"))
+
+    log(duplicate_key_log(raw), "duplicate_key_log")
+    log(business_rule_errors(raw), "business_error_log")
+    flagged = quarantine_rules(raw["order_transactions"], raw["restaurants_master"])
+    log(flagged.where(F.size("broken_rules") == 0).drop("broken_rules"), "staging_orders")
+    log(flagged.where(F.size("broken_rules") > 0)
+               .select("order_id", "ingested_at", F.explode("broken_rules").alias("rule")),
+        "quarantine_orders")

@@ -75,3 +75,19 @@ def test_missing_days_and_freshness(spark, odd):
     assert len(missing) + len(days) == (hi - lo).days + 1
     f = {r.source_table: r for r in jobs.freshness_lag(spark, odd).collect()}
     assert set(f) == set(quality.EVENT_TIME_COLUMNS) and all(0 <= r.late_rate <= 1 for r in f.values())
+
+
+def test_quality_logs_are_per_run_and_idempotent(spark, tiny):
+    from ladle.session import fresh_dir
+    raw = RawTables(spark, tiny)
+    root = fresh_dir(spark, "logs-test")
+    quality.write_quality_logs(raw, root, "r1", "2025-01-01 00:00:00")
+    quality.write_quality_logs(raw, root, "r2", "2025-01-02 00:00:00")
+    quality.write_quality_logs(raw, root, "r2", "2025-01-02 00:00:00")
+    dup = spark.read.parquet(f"{root}/duplicate_key_log")
+    per_run = {r.run_id: r["count"] for r in dup.groupBy("run_id").count().collect()}
+    assert per_run["r1"] == per_run["r2"] == quality.duplicate_key_log(raw).count()
+    staged = spark.read.parquet(f"{root}/staging_orders").where("run_id = 'r1'").count()
+    bad = spark.read.parquet(f"{root}/quarantine_orders").where("run_id = 'r1'") \
+        .select("order_id", "ingested_at").distinct().count()
+    assert staged + bad == raw["order_transactions"].distinct().count()
