@@ -7,6 +7,7 @@ import datetime as dt
 from ladle.operators.temporal import attach_version
 
 t = dt.datetime
+# Made-up versions and events for the test.
 VERSIONS = [  # key, sk, start, end
     (1, "a1", t(2024, 1, 1), t(2024, 5, 1)), (1, "a2", t(2024, 5, 1), t(9999, 12, 31)),
     (2, "b1", t(2024, 3, 1), t(9999, 12, 31)),
