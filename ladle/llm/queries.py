@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.llm.decontamination import find_benchmark_passages, is_contaminated
+from ladle.llm.neardup import near_duplicate_groups
 from ladle.llm.pieces import decode_pieces, encode_pieces, read_model
 from ladle.llm.shards import shard_by_size
 from ladle.llm.tokencounts import count_tokens, read_vocabulary
@@ -52,3 +53,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     counted = count_tokens(docs, read_vocabulary(_tokenizer("byte_bpe_50k.json")), keep=["doc_id", "n_bytes"])
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of each document, and whether it is the one to keep."""
+    return near_duplicate_groups(_table(spark, folder, "documents")).withColumn(
+        "keep", F.col("doc_id") == F.col("group_id"))
