@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ladle.llm.decontamination import find_benchmark_passages, is_contaminated
 from ladle.llm.neardup import near_duplicate_groups
+from ladle.llm.passages import remove_repeated_passages
 from ladle.llm.pieces import decode_pieces, encode_pieces, read_model
 from ladle.llm.shards import shard_by_size
 from ladle.llm.tokencounts import count_tokens, read_vocabulary
@@ -59,3 +60,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of each document, and whether it is the one to keep."""
     return near_duplicate_groups(_table(spark, folder, "documents")).withColumn(
         "keep", F.col("doc_id") == F.col("group_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without passages that an earlier document or place already has."""
+    return remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
