@@ -21,7 +21,8 @@ from ladle.llm.storage import stored
 from ladle.llm.words import Words, mixed
 
 BANDS, ROWS = 22, 5  # documents of similarity 0.8 meet in a band with a chance of 0.9998
-BLOCK = 400
+BLOCK = 400  # members of a bucket that one task compares with as many others
+SENT_IDS = 1_000_000
 
 
 def weighted_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,34 +85,45 @@ def with_runs(docs: DataFrame, size: int, keep: list[str]) -> DataFrame:
         hashes, owner, times = weighted_shingles(texts, size)
         first = np.cumsum(times) - times
         nth = np.arange(times.sum()) - np.repeat(first, times)
-        runs = mixed(np.repeat(hashes, times) + nth.astype(np.uint64)).view(np.int64)
+        runs = mixed(np.repeat(hashes, times) + nth.astype(np.uint64)).astype(np.uint32).view(np.int32)
         counts = np.bincount(np.repeat(owner, times), minlength=len(texts))
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(runs))
 
-    return with_text_result(docs, "runs", T.ArrayType(T.LongType()), compute, keep=keep)
+    return with_text_result(docs, "runs", T.ArrayType(T.IntegerType()), compute, keep=keep)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+def _runs_of(asked: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The word runs of the asked documents.
+
+    Up to ``SENT_IDS`` ids (a few MB) go to the scan itself, so only the texts asked for leave it; more ids meet
+    the texts in a shuffled join.
+    """
+    asked = stored(asked.select("id").distinct(), "asked")
+    few = asked.count() <= SENT_IDS
+    return stored(with_runs(texts.join(F.broadcast(asked) if few else asked, "id", "left_semi"), size, ["id"]), "runs")
+
+
+def _star_links(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs whose multisets of word runs really overlap so much."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    runs = stored(with_runs(texts.join(asked, "id", "left_semi"), size, ["id"]), "runs")
+    runs = _runs_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, size)
     both = pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a").join(
         runs.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def _rest_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs among members of one bucket that belong to different groups so far.
+def _rest_links(members: DataFrame, similarity: float) -> DataFrame:
+    """Links between members of one bucket that belong to different groups so far.
 
     A bucket is cut into blocks, and each two blocks are compared in a task of their own, so no group has to
-    fit into one place. Only pairs whose signatures agree almost as much as asked come out.
+    fit into one place. Signatures that agree clearly less than asked rule a pair out, the word runs decide on the
+    others, and only links that join two groups come out.
     """
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     cut = members.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     spread = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component", "signature",
-        "own", (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"))
+        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component",
+        "signature", "runs", (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"))
     id_type = members.schema["id"].dataType
     schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
 
@@ -119,17 +131,25 @@ def _rest_pairs(members: DataFrame, similarity: float) -> DataFrame:
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(table.num_rows, -1)
         group = np.unique(np.array(table["component"].to_pylist()), return_inverse=True)[1]
         left, right = (np.flatnonzero(table[c].to_numpy()) for c in ("left", "right"))
+        runs = [np.sort(np.array(r.values)) for r in table["runs"]]
+        lengths = np.array([len(r) for r in runs])
         a, b = [], []
         for i in left:
-            near = right[(marks[right] == marks[i]).mean(axis=1) >= similarity - 0.2]
-            near = near[group[near] != group[i]]
-            a.append(np.full(len(near), i))
-            b.append(near)
-        a, b = np.concatenate(a or [[]]).astype(int), np.concatenate(b or [[]]).astype(int)
-        return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
-
-    found = spread.groupBy("cell").applyInArrow(compare, schema)
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            near = right[group[right] != group[i]]
+            near = near[(marks[near] == marks[i]).mean(axis=1) >= similarity - 0.2]
+            if not len(near):
+                continue
+            flat = np.concatenate([runs[j] for j in near])
+            there = runs[i][np.minimum(np.searchsorted(runs[i], flat), lengths[i] - 1)] == flat
+            shared = np.add.reduceat(there.astype(np.int64), np.cumsum(lengths[near]) - lengths[near])
+            for j in near[shared >= similarity * (lengths[near] + lengths[i] - shared)]:
+                if group[j] != group[i]:
+                    group[group == group[j]] = group[i]
+                    a.append(i)
+                    b.append(j)
+        return pa.table({c: table["id"].take(pa.array(x, pa.int64())) for c, x in (("a", a), ("b", b))})
+
+    return spread.groupBy("cell").applyInArrow(compare, schema).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", size: int = 5,
@@ -153,14 +173,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     met = stored(banded.join(leaders, "bucket"), "buckets")
 
     stars = met.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_similar(stars, source, size, similarity), "near-links")
+    links = stored(_star_links(stored(stars, "near-pairs"), source, size, similarity), "near-links")
     groups = connected_components(links)
 
     grouped = met.where("members > 2").join(groups, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed_up = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = grouped.join(mixed_up.select("bucket"), "bucket", "left_semi").join(unique.select("id", "signature"), "id")
-    more = stored(_similar(stored(_rest_pairs(rest, similarity), "near-pairs"), source, size, similarity), "near-links")
+    several = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    rest = stored(grouped.join(several.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
+    members = _runs_of(rest, source, size).join(unique.select("id", "signature"), "id")
+    more = stored(_rest_links(rest.join(members, "id"), similarity), "near-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

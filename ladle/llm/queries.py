@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.llm.decontamination import find_benchmark_passages, is_contaminated
+from ladle.llm.language import identify_language, train_language_trees
 from ladle.llm.neardup import near_duplicate_groups
+from ladle.llm.neighbours import nearest_neighbours
 from ladle.llm.passages import remove_repeated_passages
 from ladle.llm.pieces import decode_pieces, encode_pieces, read_model
+from ladle.llm.quality import score_quality, train_quality_model
 from ladle.llm.shards import shard_by_size
 from ladle.llm.tokencounts import count_tokens, read_vocabulary
 
@@ -65,3 +68,29 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without passages that an earlier document or place already has."""
     return remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _fold(folds: int):
+    """Remainder that decides which documents are held out from learning."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from labels outside the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, _table(spark, folder, "labels").where(_fold(5) != 0))
+    return score_quality(docs, model, keep=["doc_id"]).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the documents outside the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    trees = train_language_trees(docs.where(_fold(4) != 2))
+    return identify_language(docs.select("doc_id", "text"), trees, keep=["doc_id"]).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
