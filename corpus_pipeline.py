@@ -1,2 +1,70 @@
-"""Cleaning pipeline for a text corpus: ordered stages from raw documents to encoded ones."""
-STAGES = []
+"""Cleaning pipeline for a text corpus, from raw documents to encoded ones.
+
+Each stage takes what the one before it kept. All but the last return the columns of ``documents``, so a stage
+can be run, checked or repeated alone.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ladle.llm.decontamination import find_benchmark_passages, is_contaminated
+from ladle.llm.neardup import near_duplicate_groups
+from ladle.llm.passages import remove_repeated_passages
+from ladle.llm.pieces import decode_pieces, encode_pieces, read_model
+from ladle.llm.quality import score_quality, train_quality_model
+from ladle.llm.storage import stored
+
+LEAST_QUALITY = 0.3
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents whose lines are mostly junk, as the labelled documents teach."""
+    model = train_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return score_quality(docs, model, name="quality score").where(F.col("quality score") >= LEAST_QUALITY).drop("quality score")
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    others = stored(near_duplicate_groups(docs).where("doc_id <> group_id").select("doc_id"), "near-duplicates")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages that an earlier document has from the texts, and count their characters anew."""
+    return remove_repeated_passages(docs, count="removed sentences").withColumn(
+        "n_chars", F.when(F.col("removed sentences") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
+            docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents of which benchmark passages make up a twentieth or more."""
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), name="benchmark passages")
+    return found.where(~is_contaminated(F.col("benchmark passages"))).select(docs.columns)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Add each text's SentencePiece ids, and whether they decode to the same text."""
+    model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.withColumn("decodes_exactly", F.col("decoded_text") == F.coalesce("text", F.lit(""))).drop("decoded_text")
+
+
+STAGES = [
+    ("quality", keep_good_documents),
+    ("near duplicates", keep_one_of_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark passages", drop_contaminated_documents),
+    ("encoding", encode_documents),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over ``documents``; what each keeps is written to the shared folder before the next begins."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    return docs

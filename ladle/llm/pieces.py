@@ -34,7 +34,7 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = library.vocab_size()
+        self.size = size = library.vocab_size()
         self.end_id = library.eos_id()
         names = [library.id_to_piece(i) for i in range(size)]
         plain = {n: i for i, n in enumerate(names)

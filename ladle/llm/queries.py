@@ -14,6 +14,7 @@ from ladle.llm.neighbours import nearest_neighbours
 from ladle.llm.passages import remove_repeated_passages
 from ladle.llm.pieces import decode_pieces, encode_pieces, read_model
 from ladle.llm.quality import score_quality, train_quality_model
+from ladle.llm.scoring import language_model_scores
 from ladle.llm.shards import shard_by_size
 from ladle.llm.tokencounts import count_tokens, read_vocabulary
 
@@ -94,3 +95,10 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of each document, learned from the documents outside the held-out seventh."""
+    docs = _table(spark, folder, "documents")
+    scores = language_model_scores(docs, docs.where(_fold(7) != 2), read_model(_tokenizer("piece_bpe_32k.model")))
+    return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
