@@ -76,7 +76,7 @@ class AttentionModel:
         seen = pull @ w["value"][inputs]
         seen /= pull.sum(axis=2, keepdims=True)
         topic = np.tanh(seen + w["last"][last]) @ w["out"] + w["bias"]
-        np.exp(topic - topic.max(axis=2, keepdims=True), out=topic)
+        np.exp(np.minimum(topic, 60, out=topic), out=topic)
         return np.maximum((topic * self.topics[targets]).sum(axis=2) / topic.sum(axis=2), 1e-30)
 
 
