@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import hour_bucket, norm, round_to, whole_seconds
@@ -89,21 +89,25 @@ def session_engagement_daily(sessions: DataFrame) -> DataFrame:
 def driver_utilization_daily(orders: DataFrame) -> DataFrame:
     """Per driver and order day: assigned and completed orders and time spent delivering.
 
-    ``busy_minutes`` sums pickup-to-delivery minutes of completed orders with
-    both times in order; ``span_minutes`` runs from the day's first pickup to its
-    last delivery; ``utilization`` is their ratio (NULL without a span).
+    Trips are completed orders with pickup and delivery in order. ``busy_minutes`` is the time on at
+    least one trip, so overlapping trips count once; ``span_minutes`` runs from the day's first
+    pickup to its last delivery; ``utilization`` is their ratio (NULL without a span).
     """
-    o = orders.where(F.col("driver_id").isNotNull() & F.col("order_datetime").isNotNull())
+    o = orders.where(F.col("driver_id").isNotNull() & F.col("order_datetime").isNotNull()).withColumn(
+        "order_date", F.to_date("order_datetime"))
     done = norm("order_status") == "completed"
-    trip = F.when(done & (F.col("delivery_datetime") >= F.col("pickup_datetime")),
-                  F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"),
-                                   F.col("delivery_datetime")))
-    g = o.groupBy("driver_id", F.to_date("order_datetime").alias("order_date")).agg(
+    trip = done & (F.col("delivery_datetime") >= F.col("pickup_datetime"))
+    o = o.withColumn("_from", F.when(trip, F.col("pickup_datetime"))).withColumn(
+        "_to", F.when(trip, F.col("delivery_datetime")))
+    earlier = Window.partitionBy("driver_id", "order_date").orderBy("_from", "_to", "order_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    begin = F.greatest("_from", F.max("_to").over(earlier))
+    o = o.withColumn("_busy", F.greatest(F.timestamp_diff("MICROSECOND", begin, F.col("_to")), F.lit(0)))
+    g = o.groupBy("driver_id", "order_date").agg(
         F.count_distinct("order_id").alias("assigned_orders"),
         F.count_distinct(F.when(done, F.col("order_id"))).alias("completed_orders"),
-        (F.coalesce(F.sum(trip), F.lit(0)) / 60_000_000.0).alias("busy_minutes"),
-        F.min(F.when(done, F.col("pickup_datetime"))).alias("first_pickup"),
-        F.max(F.when(done, F.col("delivery_datetime"))).alias("last_delivery"))
+        (F.coalesce(F.sum("_busy"), F.lit(0)) / 60_000_000.0).alias("busy_minutes"),
+        F.min("_from").alias("first_pickup"), F.max("_to").alias("last_delivery"))
     span = F.timestamp_diff("MICROSECOND", F.col("first_pickup"), F.col("last_delivery")) / 60_000_000.0
     return g.select("driver_id", "order_date", "assigned_orders", "completed_orders",
                     round_to("busy_minutes", 2).alias("busy_minutes"),
@@ -118,21 +122,24 @@ def restaurant_pickup_wait(orders: DataFrame, status_logs: DataFrame,
 
     Acceptance is the order's latest accepted status event; orders without one
     or without a pickup time are left out. ``late_pickups`` counts waits longer
-    than the restaurant's stated ``prep_time_min``.
+    than the restaurant's stated ``prep_time_min``. Pickups before the acceptance are no waits; they are
+    counted in ``reversed_times`` only.
     """
     accepted = (one_per_key(status_logs, ["log_id"])
                 .where(norm("status") == "accepted")
                 .groupBy("order_id").agg(F.max("status_datetime").alias("accepted_at")))
     prep = restaurants.groupBy("restaurant_id").agg(F.max("prep_time_min").alias("prep_time_min"))
-    wait = F.timestamp_diff("MICROSECOND", F.col("accepted_at"), F.col("pickup_datetime")) / 60_000_000.0
+    wait = F.timestamp_diff("MICROSECOND", F.col("accepted_at"), F.col("pickup_datetime"))
     o = (orders.where(F.col("pickup_datetime").isNotNull())
                .join(accepted, "order_id", "inner")
                .join(prep, "restaurant_id", "left")
                .withColumn("_wait", wait))
     slot = F.concat(F.lpad(F.hour("order_datetime").cast("string"), 2, "0"), F.lit(":00"))
     return (o.groupBy("restaurant_id", slot.alias("hour_slot"))
-             .agg(F.count("*").alias("orders"),
-                  round_to(F.avg("_wait"), 2).alias("avg_wait_minutes"),
+             .agg(F.count(F.when(F.col("_wait") >= 0, F.lit(1))).alias("orders"),
+                  round_to(F.sum(F.when(F.col("_wait") >= 0, F.col("_wait"))) / 60_000_000.0
+                           / F.nullif(F.count(F.when(F.col("_wait") >= 0, F.lit(1))), F.lit(0)), 2).alias("avg_wait_minutes"),
                   F.max("prep_time_min").alias("prep_time_min"),
-                  F.count(F.when(F.col("_wait") > F.col("prep_time_min"), F.lit(1)))
-                  .alias("late_pickups")))
+                  F.count(F.when(F.col("_wait") > F.col("prep_time_min").cast("bigint") * 60_000_000, F.lit(1)))
+                  .alias("late_pickups"),
+                  F.count(F.when(F.col("_wait") < 0, F.lit(1))).alias("reversed_times")))

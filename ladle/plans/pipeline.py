@@ -77,8 +77,10 @@ class DailyRun:
             df = df.drop(*partition_by)
         return df
 
-    def _changed_now(self, name: str) -> DataFrame:
-        return self.wh[name].where(F.col(LOAD) == self.run_ts)
+    def _changed_since(self, name: str, mart: str) -> DataFrame:
+        """Rows of ``name`` loaded since ``mart`` was last written, also by runs that stopped before it."""
+        mark = self.store.mark(mart)
+        return self.wh[name].where(F.col(LOAD) > ntz(mark)) if mark else self.wh[name]
 
     # steps
     def snapshots(self) -> None:
@@ -139,6 +141,14 @@ class DailyRun:
             stored = self._stored(name, parts)
             batch = build(since_high_water(source(), stored, ts, lookback_days=lookback))
             changed = changed_rows(stored, batch, [key])
+            if name == "fact_support_ticket" and stored is not None:
+                # Orders that changed tickets belonged to; noted before the fact forgets them.
+                left = stored.join(changed.select(key), key, "left_semi").select("order_id", self.run_ts.alias(LOAD))
+                noted = self.store.read("ticket_order_changes")
+                mark = self.store.mark("mart_order_driver")
+                if noted is not None:
+                    left = left.unionByName(noted.where(F.col(LOAD) > ntz(mark)) if mark else noted)
+                self.store.write("ticket_order_changes", left)
             if parts:
                 self._upsert_months(name, stored, changed, key)
                 continue
@@ -167,6 +177,10 @@ class DailyRun:
                       .join(months, in_months, "left_semi")
                       .join(keys, key, "left_anti"))
         rows = kept.unionByName(fresh)
+        left = months.join(rows.select("order_month").distinct(), in_months, "left_anti")
+        if not left.isEmpty():  # an overwrite can't empty a month, so the fact is written anew
+            self._save(name, upsert(stored, changed, [key]).withColumn("order_month", month_start("order_datetime")), ["order_month"])
+            return
         stored_now = self.store.write_partitions(name, rows, ["order_month"]).drop("order_month")
         self.written.append(name)
         self.wh.use(name, stored_now)
@@ -175,18 +189,21 @@ class DailyRun:
         w = self.wh
         # customers with a changed order, interaction or profile
         fot = w["fact_order_transactions"]
-        changed_orders = self._changed_now("fact_order_transactions").select("order_id")
-        inter_orders = self._changed_now("fact_campaign_interactions").select("order_id")
-        profile = self._changed_now("dim_customers").select("customer_id")
-        customers = (fot.join(changed_orders.unionByName(inter_orders).distinct(), "order_id",
-                              "left_semi").select("customer_id")
-                        .unionByName(profile).distinct())
         old_moc = self._stored("mart_order_campaign")
+        changed_orders = self._changed_since("fact_order_transactions", "mart_order_campaign").select("order_id")
+        inter_orders = self._changed_since("fact_campaign_interactions", "mart_order_campaign").select("order_id")
+        profile = self._changed_since("dim_customers", "mart_order_campaign").select("customer_id")
+        touched = changed_orders.unionByName(inter_orders).distinct()
+        customers = fot.join(touched, "order_id", "left_semi").select("customer_id").unionByName(profile)
+        if old_moc is not None:  # customers that a changed order belonged to before
+            customers = customers.unionByName(old_moc.join(touched, "order_id", "left_semi").select("customer_id"))
+        customers = customers.distinct()
         fresh = marts.mart_order_campaign(fot.join(customers, "customer_id", "left_semi"),
                                           w["dim_customers"], w["fact_campaign_interactions"],
                                           w["dim_restaurants"])
         moc = self._save("mart_order_campaign", fresh if old_moc is None else
-                         old_moc.join(customers, "customer_id", "left_anti").unionByName(fresh))
+                         old_moc.join(customers, "customer_id", "left_anti").unionByName(fresh),
+                         mark=self.run_ts_text)
         # months touched by the recomputed customers, before and after
         months = fresh.select(month_start("interaction_datetime").alias("report_month"))
         if old_moc is not None:
@@ -202,19 +219,24 @@ class DailyRun:
                    refresh_periods(old_monthly, recomputed, months, ["report_month"]))
         self._save("mart_retargeting_gap", marts.mart_retargeting_gap(moc, w["dim_campaign"]))
         # orders with a changed order, status, ticket or driver version
-        driver_sk = self._changed_now("dim_drivers").select("driver_sk")
-        affected = (changed_orders
-                    .unionByName(self._changed_now("fact_order_status").select("order_id"))
-                    .unionByName(self._changed_now("fact_support_ticket").select("order_id"))
+        since = "mart_order_driver"
+        driver_sk = self._changed_since("dim_drivers", since).select("driver_sk")
+        affected = (self._changed_since("fact_order_transactions", since).select("order_id")
+                    .unionByName(self._changed_since("fact_order_status", since).select("order_id"))
+                    .unionByName(self._changed_since("fact_support_ticket", since).select("order_id"))
                     .unionByName(fot.join(driver_sk, "driver_sk", "left_semi").select("order_id"))
                     .where(F.col("order_id").isNotNull()).distinct())
+        moved = self.store.read("ticket_order_changes")
+        if moved is not None:
+            affected = affected.unionByName(moved.select("order_id").where("order_id is not null")).distinct()
         old_mod = self._stored("mart_order_driver")
         fresh_mod = marts.mart_order_driver(
             fot.join(affected, "order_id", "left_semi"),
             w["fact_order_status"].join(affected, "order_id", "left_semi"),
             w["fact_support_ticket"].join(affected, "order_id", "left_semi"), w["dim_drivers"])
         self._save("mart_order_driver", fresh_mod if old_mod is None else
-                   old_mod.join(affected, "order_id", "left_anti").unionByName(fresh_mod))
+                   old_mod.join(affected, "order_id", "left_anti").unionByName(fresh_mod),
+                   mark=self.run_ts_text)
         for name in ("mart_zone_hour", "mart_incentive_detail", "mart_ticket_detail",
                      "mart_restaurant_repeat"):
             self._save(name, getattr(w, f"_build_{name}")())

@@ -88,7 +88,7 @@ class TableStore:
         partitions with dynamic partition overwrite, and the load is committed.
         A run stopped midway is repaired by applying the same load again.
         """
-        path = f"{self.root}/{name}/current"
+        path = self._heads.get(name, {}).get("path") or f"{self.root}/{name}/current"
         staged = self.stage(f"{name}__batch", df, partition_by)
         (self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
