@@ -20,7 +20,7 @@ from ladle.llm.merges import MergeTable
 
 _BLANK = "▁"  # how the vocabulary writes a blank
 _WORD = re.compile(r" +[^ ]*")
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
 
 
 def read_model(path: str) -> bytes:
@@ -161,8 +161,8 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids", name
 
     def run(batches):
         for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch = whole.slice(begin, 1000)
+            for begin in range(0, whole.num_rows, 200):
+                batch = whole.slice(begin, 200)
                 lists = batch.column(at)
                 counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 texts = codec(model).decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
