@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ladle.llm.decontamination import find_benchmark_passages, is_contaminated
 from ladle.llm.neardup import near_duplicate_groups
 from ladle.llm.passages import remove_repeated_passages
-from ladle.llm.pieces import decode_pieces, encode_pieces, read_model
+from ladle.llm.pieces import encode_and_decode_pieces, read_model
 from ladle.llm.quality import score_quality, train_quality_model
 from ladle.llm.storage import stored
 
@@ -49,7 +49,7 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: st
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's SentencePiece ids, and whether they decode to the same text."""
     model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = encode_and_decode_pieces(docs, model)
     return decoded.withColumn("decodes_exactly", F.col("decoded_text") == F.coalesce("text", F.lit(""))).drop("decoded_text")
 
 

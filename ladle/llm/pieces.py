@@ -132,6 +132,16 @@ def codec(model: bytes) -> PieceCodec:
     return _codecs[model]
 
 
+def _encoded(texts: pa.Array, model: bytes, end_id: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a slice of texts end to end, and the offsets of each text's ids."""
+    c = codec(model)
+    ids, counts = c.encode(texts.fill_null("").to_pylist())
+    ends = np.cumsum(counts)
+    if end_id:
+        ids, ends = np.insert(ids, ends, c.end_id), ends + np.arange(1, len(ends) + 1)
+    return ids.astype(np.int32), np.concatenate([[0], ends]).astype(np.int32)
+
+
 def encode_pieces(docs: DataFrame, model: bytes, name: str = "piece_ids", end_id: bool = True,
                   text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Append the SentencePiece ids of each whole text, with the end id last.
@@ -141,17 +151,32 @@ def encode_pieces(docs: DataFrame, model: bytes, name: str = "piece_ids", end_id
     """
 
     def compute(texts: pa.Array) -> pa.Array:
-        c = codec(model)
-        ids, counts = c.encode(texts.fill_null("").to_pylist())
-        ends = np.cumsum(counts)
-        if end_id:
-            ids, ends = np.insert(ids, ends, c.end_id), ends + np.arange(1, len(ends) + 1)
-        offsets = np.concatenate([[0], ends]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+        ids, offsets = _encoded(texts, model, end_id)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 
     return with_text_result(docs, name, T.ArrayType(T.IntegerType()), compute, text, keep)
 
 
+def encode_and_decode_pieces(docs: DataFrame, model: bytes, name: str = "piece_ids", decoded: str = "decoded_text",
+                             text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Append the ids of each whole text as ``encode_pieces`` does, and the text that they decode to.
+
+    Both happen in one pass, so a task needs one Python worker and the ids travel once. Null and empty texts
+    decode to an empty one. Input columns called ``name`` or ``decoded`` are replaced.
+    """
+    both = "ids and decoded text"
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in (name.lower(), decoded.lower())]
+    kind = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("text", T.StringType())])
+
+    def compute(texts: pa.Array) -> pa.Array:
+        ids, offsets = _encoded(texts, model, end_id=True)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                                           codec(model).decode(ids, np.diff(offsets))], ["ids", "text"])
+
+    return with_text_result(docs, both, kind, compute, text, kept).select(
+        *[quoted(c) for c in kept], quoted(both)["ids"].alias(name), quoted(both)["text"].alias(decoded))
+
+
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids", name: str = "decoded_text") -> DataFrame:
     """Append the text that each row's ids stand for; null ids give a null text."""
     kept = [c for c in encoded.columns if c.lower() != name.lower()]

@@ -12,7 +12,7 @@ from ladle.llm.language import identify_language, train_language_trees
 from ladle.llm.neardup import near_duplicate_groups
 from ladle.llm.neighbours import nearest_neighbours
 from ladle.llm.passages import remove_repeated_passages
-from ladle.llm.pieces import decode_pieces, encode_pieces, read_model
+from ladle.llm.pieces import encode_and_decode_pieces, read_model
 from ladle.llm.quality import score_quality, train_quality_model
 from ladle.llm.scoring import language_model_scores
 from ladle.llm.shards import shard_by_size
@@ -46,8 +46,7 @@ def size_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's SentencePiece ids, and the digest of the text they decode to."""
     model = read_model(_tokenizer("piece_bpe_32k.model"))
-    encoded = encode_pieces(_table(spark, folder, "documents"), model, keep=["doc_id"])
-    return decode_pieces(encoded, model).select(
+    return encode_and_decode_pieces(_table(spark, folder, "documents"), model, keep=["doc_id"]).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("piece_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))

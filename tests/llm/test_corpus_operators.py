@@ -21,7 +21,7 @@ from ladle.llm.language import identify_language, train_language_trees
 from ladle.llm.neardup import bag_signatures, near_duplicate_groups, weighted_shingles
 from ladle.llm.neighbours import nearest_neighbours
 from ladle.llm.passages import remove_repeated_passages
-from ladle.llm.pieces import PieceCodec, decode_pieces, encode_pieces, read_model
+from ladle.llm.pieces import PieceCodec, decode_pieces, encode_and_decode_pieces, encode_pieces, read_model
 from ladle.llm.quality import score_quality, train_quality_model
 from ladle.llm.scoring import language_model_scores
 from ladle.llm.shards import shard_by_size
@@ -63,6 +63,14 @@ def test_pieces_equal_the_library_and_decode():
     assert PieceCodec(model).decode(ids, counts).to_pylist() == library.decode(want)
 
 
+def test_pieces_in_one_pass_equal_those_in_two(spark):
+    model = read_model(tokenizer("piece_bpe_32k.model"))
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(odd_texts())], "doc_id long, text string, Piece_Ids string")
+    got = encode_and_decode_pieces(docs, model).orderBy("doc_id").collect()
+    assert got[0].__fields__ == ["doc_id", "text", "piece_ids", "decoded_text"]
+    assert got == decode_pieces(encode_pieces(docs, model), model).orderBy("doc_id").collect()
+
+
 def test_token_counts_equal_the_library():
     path, texts = tokenizer("byte_bpe_50k.json"), [t or "" for t in odd_texts()]
     want = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
