@@ -1,8 +1,8 @@
 """Predictive jobs trained with Spark ML on warehouse data.
 
-Both models are trained on earlier events and scored on later ones (a time
-split, as they would be used), and return the held-out rows with their scores so
-quality can be measured on data the model did not see.
+Both models learn from earlier events whose outcome is known. They score the later
+ones, so quality can be measured on data the model did not see, and every event
+whose outcome is still open, which has a NULL outcome.
 """
 
 from __future__ import annotations
@@ -24,20 +24,25 @@ DAY = 86400
 
 
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                         outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric,
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
-def _time_split(df: DataFrame, ts: str):
-    """Rows before the time quantile ``TRAIN_SHARE`` train; the rest are held out."""
+def _time_split(df: DataFrame, ts: str, outcome_days: int = 0):
+    """Rows to learn from and rows to score, split at the time quantile ``TRAIN_SHARE``.
+
+    An outcome that takes ``outcome_days`` to show must be known before the split to be learned from. Rows
+    without a label are scored, whatever their time.
+    """
     secs = F.unix_micros(F.col(ts).cast("timestamp")) / 1_000_000
     cut = df.select(F.percentile_approx(secs, TRAIN_SHARE, 10000).alias("c")).first().c
-    return df.where(secs < cut), df.where(secs >= cut)
+    return (df.where((secs < cut - outcome_days * DAY) & F.col("label").isNotNull()),
+            df.where((secs >= cut) | F.col("label").isNull()))
 
 
 def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -53,13 +58,13 @@ def _score(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
 
 
 def late_delivery_features(w: Warehouse) -> DataFrame:
-    """Completed and late-flagged orders with what is known before dispatch."""
-    orders = w["fact_order_transactions"].where(F.col("is_late_delivery").isNotNull())
-    # Restaurants may appear twice with different names; any row of an id carries its attributes.
+    """Orders with what is known before dispatch; ``label`` is NULL until it is known whether one was late."""
+    orders = w["fact_order_transactions"]
+    # A restaurant may have several rows that differ; the largest value of each attribute counts.
     rest = w["dim_restaurants"].groupBy("restaurant_id").agg(
-        F.first("category", ignorenulls=True).alias("category"),
-        F.first("prep_time_min", ignorenulls=True).alias("prep_time_min"),
-        F.first("average_rating", ignorenulls=True).alias("restaurant_rating"))
+        F.max("category").alias("category"),
+        F.max("prep_time_min").alias("prep_time_min"),
+        F.max("average_rating").alias("restaurant_rating"))
     drivers = w["dim_drivers"].select("driver_sk", "vehicle_type", "driver_rating")
     df = (orders.dropDuplicates(["order_id"])
                 .join(rest, "restaurant_id", "left")
@@ -80,7 +85,7 @@ LATE_NUMERIC = ["delivery_distance_km", "total_amount", "prep_time_min", "restau
 
 
 def late_delivery_risk_model(w: Warehouse) -> DataFrame:
-    """Train a late-delivery classifier on earlier orders and score the later ones."""
+    """Train a late-delivery classifier on earlier orders; score the later ones and those under way."""
     df = _fill(late_delivery_features(w), LATE_NUMERIC)
     numeric = LATE_NUMERIC + [f"{c}_missing" for c in LATE_NUMERIC]
     train, held_out = _time_split(df, "order_datetime")
@@ -98,6 +103,8 @@ HISTORY_DAYS = 30
 def conversion_features(w: Warehouse) -> DataFrame:
     """Impressions and clicks, labelled by whether the customer converts within seven days.
 
+    The label is NULL where the data end before those seven days do.
+
     Per customer, conversions, app sessions and orders form one time-ordered
     series with running counts. Each interaction adds probe rows 30 days before
     and 7 days after it, so "sessions in the previous 30 days" and "a conversion
@@ -149,9 +156,11 @@ def conversion_features(w: Warehouse) -> DataFrame:
         (at("ahead", "c_conv") - at("now", "c_conv")).alias("_conv_ahead"),
         (at("now", "c_sess") - at("back", "c_sess")).alias("sessions_30d"),
         (at("now", "c_ord") - at("back", "c_ord")).alias("orders_30d"))
+    end = inter.agg(F.max("interaction_datetime")).first()[0]
+    finished = F.col("interaction_datetime") <= F.lit(end) - F.expr(f"INTERVAL {CONVERSION_WINDOW_DAYS} DAYS")
     return (scored.join(probes, "interaction_id", "left")
-                  .withColumn("label", (F.coalesce(F.col("_conv_ahead"), F.lit(0)) > 0)
-                              .cast("double"))
+                  .withColumn("label", F.when(finished, (F.coalesce(F.col("_conv_ahead"), F.lit(0)) > 0)
+                                              .cast("double")))
                   .drop("_conv_ahead"))
 
 
@@ -163,7 +172,7 @@ def conversion_propensity_model(w: Warehouse) -> DataFrame:
     """Train a conversion-propensity classifier on earlier interactions; score later ones."""
     df = _fill(conversion_features(w), CONVERSION_NUMERIC)
     numeric = CONVERSION_NUMERIC + [f"{c}_missing" for c in CONVERSION_NUMERIC]
-    train, held_out = _time_split(df, "interaction_datetime")
+    train, held_out = _time_split(df, "interaction_datetime", CONVERSION_WINDOW_DAYS)
     model = _classifier(CONVERSION_CATEGORICAL, numeric, "label").fit(train)
     scored = _score(model, held_out, "propensity")
     return scored.select("interaction_id", "customer_id", "campaign_id", "interaction_datetime",
@@ -171,7 +180,7 @@ def conversion_propensity_model(w: Warehouse) -> DataFrame:
 
 
 def held_out_auc(scored: DataFrame, score: str, label: str) -> float:
-    """Area under the ROC curve of ``score`` against ``label`` on held-out rows."""
+    """Area under the ROC curve of ``score`` against ``label`` on held-out rows with a known label."""
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="y",
                                        metricName="areaUnderROC")
-    return ev.evaluate(scored.select(F.col(score), F.col(label).cast("double").alias("y")))
+    return ev.evaluate(scored.where(F.col(label).isNotNull()).select(F.col(score), F.col(label).cast("double").alias("y")))

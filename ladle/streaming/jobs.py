@@ -164,8 +164,8 @@ def campaign_funnel_stream(spark: SparkSession, landing_dir: str,
                       F.col("spend").cast("double"))
 
 
-LATE = 3 * 24 * 3600
-VERY_LATE = 14 * 24 * 3600
+LATE = 3 * 24 * 3600 * 1_000_000  # microseconds
+VERY_LATE = 14 * 24 * 3600 * 1_000_000
 
 
 def late_arrival_stream_monitor(spark: SparkSession, landing_dir: str,
@@ -177,12 +177,12 @@ def late_arrival_stream_monitor(spark: SparkSession, landing_dir: str,
     add = _additive(["arrival_day"], ["rows", "late_rows", "very_late_rows"], ["max_lag_seconds"])
 
     def merge(stored, batch):
-        lag = whole_seconds("order_datetime", "ingested_at")
+        lag = F.timestamp_diff("MICROSECOND", F.col("order_datetime"), F.col("ingested_at"))
         agg = batch.groupBy(F.to_date("ingested_at").alias("arrival_day")).agg(
             F.count("*").alias("rows"),
             F.count(F.when(lag > LATE, F.lit(1))).alias("late_rows"),
             F.count(F.when(lag > VERY_LATE, F.lit(1))).alias("very_late_rows"),
-            F.max(lag).alias("max_lag_seconds"))
+            F.max(whole_seconds("order_datetime", "ingested_at")).alias("max_lag_seconds"))
         return add(stored, agg)
     out = run_available(s, run.store, "late_arrivals", merge, run.checkpoint)
     return out.select("arrival_day", *[F.col(c).cast("bigint") for c in

@@ -1,18 +1,36 @@
-"""Predictive jobs score held-out later rows better than chance."""
+"""Predictive jobs score held-out later rows better than chance, and rows without an outcome too."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from ladle import jobs
-from ladle.plans.models import held_out_auc
+from ladle.plans.models import _time_split, held_out_auc
 
 
 def test_late_delivery_model_beats_chance(spark, small):
     scored = jobs.late_delivery_risk_model(spark, small).cache()
     assert scored.count() > 100
     assert held_out_auc(scored, "late_risk", "is_late_delivery") > 0.6
+    open_orders = jobs.fact_order_transactions(spark, small).where("is_late_delivery IS NULL AND order_datetime IS NOT NULL")
+    assert scored.where("is_late_delivery IS NULL").count() == open_orders.select("order_id").distinct().count() > 0
 
 
 def test_conversion_model_beats_chance(spark, small):
     scored = jobs.conversion_propensity_model(spark, small).cache()
     assert scored.count() > 100
     assert held_out_auc(scored, "propensity", "converted") > 0.6
+    ends = scored.groupBy(F.col("converted").isNull()).agg(F.min("interaction_datetime"), F.max("interaction_datetime")).collect()
+    known, unknown = sorted(ends)
+    assert known[2] < unknown[1] and unknown[2] - unknown[1] <= dt.timedelta(days=7)
+
+
+def test_outcomes_after_the_split_are_not_learned(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(days=i), None if i == 3 else 1.0) for i in range(100)]
+    train, scored = _time_split(spark.createDataFrame(rows, "id int, at timestamp_ntz, label double"), "at", 7)
+    first = min(r.id for r in scored.where("label IS NOT NULL").collect())
+    assert {r.id for r in train.collect()} == set(range(first - 7)) - {3}
+    assert {r.id for r in scored.collect()} == {3, *range(first, 100)}

@@ -70,13 +70,20 @@ def test_ticket_backlog_stream_matches_batch(spark, odd, raw):
 
 def test_late_arrival_stream_matches_batch(spark, odd, raw):
     o = raw["order_transactions"].dropDuplicates(["order_id", "ingested_at"])
-    lag = whole_seconds("order_datetime", "ingested_at")
+    later = lambda days: F.count(F.when(F.col("ingested_at") > F.col("order_datetime") + F.expr(f"INTERVAL {days} DAYS"), 1))
     batch = o.groupBy(F.to_date("ingested_at")).agg(
-        F.count("*"), F.count(F.when(lag > 3 * 86400, 1)), F.count(F.when(lag > 14 * 86400, 1)),
-        F.max(lag))
+        F.count("*"), later(3), later(14), F.max(whole_seconds("order_datetime", "ingested_at")))
     assert rows(sj.late_arrival_stream_monitor(spark, odd)) == rows(batch)
 
 
+def test_half_a_second_over_three_days_is_late(spark, odd, tmp_path):
+    orders = RawTables(spark, odd)["order_transactions"].where("ingested_at IS NOT NULL")
+    orders.withColumn("order_datetime", F.col("ingested_at") - F.expr("INTERVAL '3 00:00:00.5' DAY TO SECOND")) \
+        .write.parquet(str(tmp_path / "order_transactions.parquet"))
+    found = sj.late_arrival_stream_monitor(spark, str(tmp_path)).collect()
+    assert found and all(r.late_rows == r["rows"] and r.very_late_rows == 0 for r in found)
+
+
 def test_order_stream_resumes_after_stop(spark, odd, tmp_path):
     """Files landing after a stop are picked up from the checkpoint; nothing is lost or doubled."""
     orders = RawTables(spark, odd)["order_transactions"]
