@@ -419,3 +419,62 @@ def restaurant_pickup_wait(spark: SparkSession, landing_dir: str) -> DataFrame:
     w = _wh(spark, landing_dir)
     return activity.restaurant_pickup_wait(w["orders_latest_version"], w.raw["order_status_logs"],
                                            w.raw["restaurants_master"])
+
+
+# growth and placement
+def campaign_last_touch_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly revenue of orders credited to the customer's last campaign touch, beside ad spend."""
+    from ladle.plans import growth
+    w = _wh(spark, landing_dir)
+    return growth.campaign_last_touch_monthly(w["orders_latest_version"], w.raw["campaign_interactions"])
+
+
+def retargeting_return_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per retargeting campaign: customers won back, kept, and their spend."""
+    from ladle.plans import growth
+    w = _wh(spark, landing_dir)
+    return growth.retargeting_return_rate(w.raw["campaign_master"], w.raw["campaign_interactions"], w["orders_latest_version"])
+
+
+def customer_retention_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers by month of first order, followed through the months after."""
+    from ladle.plans import growth
+    return growth.customer_retention_cohorts(_wh(spark, landing_dir)["orders_latest_version"])
+
+
+def zone_supply_gap_hourly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders waiting for acceptance against active drivers, per zone and hour of day."""
+    from ladle.plans import placement
+    w = _wh(spark, landing_dir)
+    return placement.zone_supply_gap_hourly(w["orders_latest_version"], w.raw["order_status_logs"])
+
+
+def zone_demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Expected orders per zone and hour for the last known week and the coming one."""
+    from ladle.plans import placement
+    return placement.zone_demand_forecast(_wh(spark, landing_dir)["orders_latest_version"])
+
+
+def open_order_eta(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated delivery minutes of orders still under way."""
+    from ladle.plans import placement
+    w = _wh(spark, landing_dir)
+    return placement.open_order_eta(w.raw["order_transactions"], w["orders_latest_version"])
+
+
+def incentive_driver_lift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Drivers' days on each incentive program against their days without any."""
+    from ladle.plans import placement
+    w = _wh(spark, landing_dir)
+    return placement.incentive_driver_lift(w.raw["driver_incentive_logs"], w["orders_latest_version"])
+
+
+def abnormal_daily_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily volume and repeats of landed event tables; abnormal days also go to a ``metric_alerts`` table."""
+    from ladle.plans import quality
+    from ladle.session import fresh_dir
+    from ladle.sources.store import TableStore
+    store = TableStore(spark, fresh_dir(spark, "daily-metrics"))
+    metrics = store.write("daily_metrics", quality.abnormal_daily_metrics(_raw(spark, landing_dir)))
+    store.write("metric_alerts", metrics.where("abnormal"))
+    return metrics

@@ -41,3 +41,32 @@ def attach_version(events: DataFrame, versions: DataFrame, *, key: str, ts, carr
         out = out.withColumn(flag, F.coalesce(~inside, F.lit(True)))
     drop = ["_pit_key", "_pit_s", "_pit_e"] + (["_pit_first"] if fallback_earliest else [])
     return out.drop(*drop)
+
+
+def latest_before(events: DataFrame, past: DataFrame, *, key: str, ts: str, past_ts: str, tie: str,
+                  carry: list[str]) -> DataFrame:
+    """Add to each event the ``carry`` columns of the newest ``past`` row of its ``key`` at or before ``ts``.
+
+    At equal times the greater ``tie`` wins. Events without a key, a time or an earlier row stay, with
+    NULLs. Both sides form one series per key, cut into weeks: each week takes its running newest
+    row, and starts from the newest of the weeks before it. So a key with a large share of all rows
+    is spread over as many tasks as it has weeks, and no event meets more than one row.
+    """
+    week = F.floor(F.datediff(F.to_date("_t"), F.lit("1970-01-01")) / 7)
+    own = F.struct(*[F.col(c) for c in events.columns])
+    newest = F.struct(F.col(past_ts).alias("t"), F.col(tie).alias("tie"), *[F.col(c).alias(c) for c in carry])
+    usable = F.col(key).isNotNull() & F.col(ts).isNotNull()
+    marks = past.where(F.col(key).isNotNull() & F.col(past_ts).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(past_ts).alias("_t"), newest.alias("_mark"))
+    asked = events.where(usable).select(F.col(key).alias("_k"), F.col(ts).alias("_t"), own.alias("_event"))
+    series = asked.unionByName(marks, allowMissingColumns=True).withColumn("_week", week)
+    # The default frame takes in all rows of the same time, so a row at the event's own time counts.
+    run = series.withColumn("_near", F.max("_mark").over(Window.partitionBy("_k", "_week").orderBy("_t")))
+    weeks = series.groupBy("_k", "_week").agg(F.max("_mark").alias("_mark"))
+    start = weeks.select("_k", "_week", F.max("_mark").over(
+        Window.partitionBy("_k").orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)).alias("_far"))
+    found = run.where(F.col("_event").isNotNull()).join(start, ["_k", "_week"]).withColumn(
+        "_found", F.coalesce("_near", "_far"))
+    types = {c: past.schema[c].dataType for c in carry}
+    rest = events.where(~usable).select("*", *[F.lit(None).cast(t).alias(c) for c, t in types.items()])
+    return found.select("_event.*", *[F.col("_found")[c].alias(c) for c in carry]).unionByName(rest)

@@ -4,5 +4,5 @@ SELECT scd_id AS driver_sk, driver_id, join_date, vehicle_type, region, active_s
        CASE WHEN valid_from = min(valid_from) OVER (PARTITION BY driver_id)
             THEN CAST(join_date AS TIMESTAMP) ELSE valid_from END AS effective_start,
        coalesce(valid_to, TIMESTAMP '9999-12-31 00:00:00') AS effective_end,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM snapshot_drivers

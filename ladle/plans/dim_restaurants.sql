@@ -1,3 +1,3 @@
 SELECT DISTINCT restaurant_id, name, category, city, average_rating, active_status, prep_time_min,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM restaurants_master

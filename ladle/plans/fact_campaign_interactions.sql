@@ -22,5 +22,5 @@ SELECT c.customer_sk, c.effective_start AS customer_effective_start, r.interacti
        r.device_type, round(r.ad_cost, 2)::DECIMAL(10,2) AS ad_cost, r.order_id, r.is_new_customer,
        round(r.revenue, 2)::DECIMAL(10,2) AS revenue, r.session_id,
        c.pre_signup AS customer_pre_signup_order,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM rows r JOIN cust c ON c.interaction_id = r.interaction_id

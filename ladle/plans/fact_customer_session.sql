@@ -20,5 +20,5 @@ WITH rows AS (
 SELECT c.customer_sk, c.effective_start AS customer_effective_start, r.session_id, r.customer_id,
        r.session_start, r.session_end, r.device_type, r.os_version, r.app_version, r.location,
        c.pre_signup AS customer_pre_signup_order,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM rows r JOIN cust c ON c.session_id = r.session_id

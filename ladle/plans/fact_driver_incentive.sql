@@ -21,5 +21,5 @@ SELECT d.driver_sk, d.effective_start AS driver_effective_start, r.log_id, r.dri
        r.incentive_program, round(r.bonus_amount, 2)::DECIMAL(10,2) AS bonus_amount,
        r.applied_date, r.delivery_target, r.actual_deliveries, r.bonus_qualified, r.region,
        d.pre_signup AS driver_pre_signup_order,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM rows r JOIN drv d ON d.log_id = r.log_id

@@ -1,3 +1,3 @@
 SELECT DISTINCT log_id, order_id, status, status_datetime, updated_by,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM order_status_logs

@@ -34,7 +34,7 @@ SELECT c.customer_sk, d.driver_sk, c.effective_start AS customer_effective_start
        o.delivery_zone, o.total_amount, o.payment_method, o.is_late_delivery,
        o.delivery_distance_km, c.pre_signup AS customer_pre_signup_order,
        d.pre_signup AS driver_pre_signup_order,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM orders_latest_version o
 JOIN cust c ON c.order_id = o.order_id
 JOIN drv d ON d.order_id = o.order_id

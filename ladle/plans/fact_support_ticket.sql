@@ -38,5 +38,5 @@ SELECT c.customer_sk, d.driver_sk, c.effective_start AS customer_effective_start
        round(r.compensation_amount, 2)::DECIMAL(10,2) AS compensation_amount,
        r.resolved_by_agent_id, c.pre_signup AS customer_pre_signup_order,
        d.pre_signup AS driver_pre_signup_order,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM rows r JOIN cust c ON c.ticket_id = r.ticket_id JOIN drv d ON d.ticket_id = r.ticket_id

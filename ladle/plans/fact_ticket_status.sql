@@ -1,3 +1,3 @@
 SELECT DISTINCT log_id, ticket_id, status, status_datetime, agent_id,
-       (SELECT max(ingested_at) FROM order_transactions) AS dwh_load_dt
+       current_localtimestamp() AS dwh_load_dt
 FROM support_ticket_status_logs

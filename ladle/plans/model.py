@@ -8,6 +8,8 @@ replace any table with its stored copy (:meth:`Warehouse.use`) to cut lineage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,9 @@ from ladle.sources.raw import RawTables
 RUN_TS_CONF = "spark.ladle.runTimestamp"
 
 
-def data_as_of(raw: RawTables) -> str:
-    """The load timestamp for a run over ``raw``: the newest order landing time.
-
-    A session setting ``spark.ladle.runTimestamp`` overrides it. Using the data's
-    own as-of time makes repeated runs over the same landing reproducible.
-    """
-    fixed = raw.spark.conf.get(RUN_TS_CONF, None)
-    if fixed:
-        return fixed
-    row = raw["order_transactions"].agg(F.max("ingested_at").cast("string").alias("m")).first()
-    return row.m or "1900-01-01 00:00:00"
+def run_time(spark: SparkSession) -> str:
+    """The load timestamp of a run: the session setting ``spark.ladle.runTimestamp``, else the time now in UTC."""
+    return spark.conf.get(RUN_TS_CONF, None) or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
 class Warehouse:
@@ -43,8 +37,7 @@ class Warehouse:
 
     @classmethod
     def from_landing(cls, spark: SparkSession, base_dir: str, run_ts: str | None = None):
-        raw = RawTables(spark, base_dir)
-        return cls(spark, raw, run_ts or data_as_of(raw))
+        return cls(spark, RawTables(spark, base_dir), run_ts or run_time(spark))
 
     def use(self, name: str, df: DataFrame) -> DataFrame:
         """Serve ``name`` from ``df`` (e.g. the stored table) from now on."""

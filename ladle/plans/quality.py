@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import cents, norm
@@ -243,6 +243,38 @@ def missing_load_days(raw: RawTables) -> DataFrame:
     return _union(frames)
 
 
+WATCH_DAYS = 28
+
+
+def abnormal_daily_metrics(raw: RawTables) -> DataFrame:
+    """Rows landed and rows repeated per event table and arrival day, marked where they break from the four weeks before.
+
+    A value is abnormal when it lies more than three standard deviations from the mean of the ``WATCH_DAYS`` days
+    before. Both sides are compared as whole numbers, squared and scaled by the number of days, so a
+    value exactly on the border never depends on rounding.
+    """
+    frames = []
+    for t in EVENT_TIME_COLUMNS:
+        copies = raw[t].groupBy(*raw[t].columns).agg(F.count("*").alias("_n"))
+        days = copies.groupBy(F.to_date("ingested_at").alias("day")).agg(
+            F.sum("_n").alias("rows"), (F.sum("_n") - F.count("*")).alias("repeats"))
+        frames.append(days.select(F.lit(t).alias("source_table"), "day", "rows", "repeats"))
+    found = _union(frames)  # from here on one row per table and day
+    calendar = found.groupBy("source_table").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi")).select(
+        "source_table", F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    values = calendar.join(found, ["source_table", "day"], "left").select("source_table", "day", F.explode(F.create_map(
+        F.lit("rows"), F.coalesce("rows", F.lit(0)), F.lit("repeats"), F.coalesce("repeats", F.lit(0)))).alias("metric", "value"))
+    before = Window.partitionBy("source_table", "metric").orderBy("day").rowsBetween(-WATCH_DAYS, -1)
+    exact = F.col("value").cast("decimal(15,0)")
+    watched = values.select("*", F.count("*").over(before).alias("_days"), F.sum("value").over(before).alias("_sum"),
+                            F.sum(exact * exact).over(before).alias("_squares"))
+    total = F.col("_sum").cast("decimal(18,0)")
+    off = (F.col("value") * WATCH_DAYS - F.col("_sum")).cast("decimal(18,0)")
+    full = F.col("_days") == WATCH_DAYS
+    return watched.select("source_table", "day", "metric", "value", F.when(full, F.col("_sum") / WATCH_DAYS).alias("expected"),
+                          F.when(full, off * off > (F.col("_squares") * WATCH_DAYS - total * total) * 9).alias("abnormal"))
+
+
 # Warehouse tables checked by the suite, with their business key and raw source.
 WAREHOUSE_TESTS = {
     "dim_customers": ("customer_sk", "customers_master"),

@@ -1,4 +1,4 @@
-"""Each job with a DuckDB statement returns the same rows as that statement."""
+"""Each job with a DuckDB statement returns the same rows as that statement, load times aside."""
 
 from __future__ import annotations
 
@@ -45,8 +45,9 @@ def test_job_matches_statement(spark, data_root, folder, name):
     df = getattr(jobs, name)(spark, path)
     expected, cols = duck_rows(path, STATEMENTS[name])
     assert cols == df.columns
-    got = _sorted(df.collect())
-    want = _sorted(expected)
+    kept = [i for i, c in enumerate(cols) if c != "dwh_load_dt"]
+    got = _sorted([r[i] for i in kept] for r in df.collect())
+    want = _sorted([r[i] for i in kept] for r in expected)
     assert len(got) == len(want)
     diffs = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diffs, diffs[:3]
