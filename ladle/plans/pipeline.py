@@ -4,13 +4,14 @@ Every table is written to a :class:`~ladle.sources.store.TableStore` and read
 back, so later steps start from stored data (lineage is cut at each table).
 
 - Snapshots apply each master extract not yet applied, in time order.
-- Dimensions and facts upsert only rows that are new or changed; facts select
-  their batch by high-water mark (with a 3-day lookback for orders and tickets).
-  A rerun over unchanged input therefore writes no changed rows.
+- Facts take every row landed since they were last written, however old its event, and look up
+  again the rows of customers and drivers whose versions changed.
 - ``mart_order_campaign`` recomputes every customer with a changed order,
-  interaction or profile; ``mart_campaign_monthly`` every month those rows touch;
-  ``mart_order_driver`` every order whose order, status, ticket or driver rows
-  changed. Other marts and reports are rebuilt from the stored tables.
+  interaction, profile or restaurant; ``mart_campaign_monthly`` every month those rows touch;
+  ``mart_order_driver`` every order whose order, status, ticket or driver rows changed. Each takes
+  all changes since it was last written, also those of runs that stopped before it. Other
+  marts and reports are rebuilt if something they are built from was written since.
+- A table without changes is not written, so a rerun over unchanged input costs little.
 - The quality suite runs last; failures are recorded, not fatal. Duplicate-key and
   business-rule logs, and the staging / quarantine split of landed orders, are written
   per run under ``_logs``.
@@ -18,8 +19,7 @@ back, so later steps start from stored data (lineage is cut at each table).
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,12 @@ from ladle.operators.incremental import refresh_periods, since_high_water, upser
 from ladle.plans import marts, model, quality
 from ladle.plans import warehouse as wh
 from ladle.plans.model import Warehouse
+from ladle.session import checkpoint_root
 from ladle.sources.raw import RawTables
 from ladle.sources.store import TableStore
 
 LOAD = "dwh_load_dt"
+LATE_DAYS = 3  # how far arrival times may lag behind the newest one already loaded
 
 
 def changed_rows(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,39 +50,79 @@ def changed_rows(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return batch.join(diff_keys, list(keys), "left_semi")
 
 
+# Tables each mart and report is built from; it is built anew only if one of them was written after it.
+INPUTS = {
+    "mart_order_campaign": ["fact_order_transactions", "fact_campaign_interactions", "dim_customers", "dim_restaurants"],
+    "mart_campaign_monthly": ["mart_order_campaign"],
+    "mart_retargeting_gap": ["mart_order_campaign", "dim_campaign"],
+    "mart_order_driver": ["fact_order_transactions", "fact_order_status", "fact_support_ticket", "dim_drivers"],
+    "mart_zone_hour": ["mart_order_driver"],
+    "mart_incentive_detail": ["mart_order_driver", "fact_driver_incentive"],
+    "mart_ticket_detail": ["fact_support_ticket"],
+    "mart_restaurant_repeat": ["fact_order_transactions"],
+    "report_campaign_effectiveness": ["mart_campaign_monthly", "dim_campaign"],
+    "report_customer_acquisition": ["mart_order_campaign", "fact_customer_session", "dim_campaign"],
+    "report_retargeting_performance": ["mart_order_campaign", "mart_retargeting_gap", "dim_campaign", "dim_customers"],
+    "report_driver_performance": ["mart_order_driver"],
+    "report_zone_heatmap": ["mart_zone_hour"],
+    "report_incentive_impact": ["mart_incentive_detail", "mart_order_driver"],
+    "report_complaint_summary": ["mart_ticket_detail"],
+    "report_driver_complaints": ["mart_ticket_detail", "fact_order_transactions", "dim_drivers"],
+    "report_restaurant_complaints": ["mart_ticket_detail", "fact_order_transactions", "mart_restaurant_repeat"],
+}
+
+
 class DailyRun:
-    """A warehouse run over one landing folder into one store."""
+    """A warehouse run over one landing into one store.
+
+    ``raw`` replaces the tables of ``landing_dir``, for example with those landed up to some day.
+    """
 
     def __init__(self, spark: SparkSession, landing_dir: str, store_root: str,
-                 run_ts: str | None = None):
+                 run_ts: str | None = None, raw: RawTables | None = None):
+        checkpoint_root(spark)
         self.spark = spark
         self.store = TableStore(spark, store_root)
-        self.raw = RawTables(spark, landing_dir)
-        self.run_ts_text = run_ts or _dt.datetime.now(_dt.timezone.utc).strftime(
-            "%Y-%m-%d %H:%M:%S.%f")
+        self.raw = raw or RawTables(spark, landing_dir)
+        self.run_ts_text = run_ts or model.run_time(spark)
         self.run_ts = ntz(self.run_ts_text)
         self.wh = Warehouse(spark, self.raw, self.run_ts_text)
         self.written: list[str] = []
+        self.news = False  # whether this run found rows that landed since the last one
 
     # storage helpers
     def _save(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
               mark: str | None = None) -> DataFrame:
-        stored = self.store.write(name, df, partition_by, mark)
-        if partition_by:
-            stored = stored.drop(*partition_by)
+        return self._keep(name, self.store.write(name, df, partition_by, mark), partition_by)
+
+    def _keep(self, name: str, stored: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Serve ``name`` from its stored rows and count it as a table of this run."""
         self.written.append(name)
-        return self.wh.use(name, stored)
+        return self.wh.use(name, stored.drop(*partition_by))
 
     def _stored(self, name: str, partition_by: Sequence[str] = ()) -> DataFrame | None:
         df = self.store.read(name)
-        if df is not None and partition_by:
-            df = df.drop(*partition_by)
-        return df
+        return df if df is None else df.drop(*partition_by)
+
+    def _is_current(self, name: str) -> bool:
+        return self.store.is_current(name, INPUTS[name])
 
     def _changed_since(self, name: str, mart: str) -> DataFrame:
         """Rows of ``name`` loaded since ``mart`` was last written, also by runs that stopped before it."""
-        mark = self.store.mark(mart)
-        return self.wh[name].where(F.col(LOAD) > ntz(mark)) if mark else self.wh[name]
+        return self.wh[name].where(F.col(LOAD) > ntz(self.store.mark(mart)))
+
+    def _note(self, name: str, rows: DataFrame, mart: str) -> None:
+        """Keep ``rows`` until ``mart`` is next written: what it must redo but can't tell from its inputs' new rows."""
+        rows = rows.withColumn(LOAD, self.run_ts)
+        noted, mark = self.store.read(name), self.store.mark(mart)
+        if noted is not None:
+            rows = rows.unionByName(noted.where(F.col(LOAD) > ntz(mark)) if mark else noted)
+        self.store.write(name, rows)
+
+    def _noted(self, name: str, mart: str, column: str) -> DataFrame | None:
+        noted = self.store.read(name)
+        return noted if noted is None else noted.where(
+            (F.col(LOAD) > ntz(self.store.mark(mart))) & F.col(column).isNotNull()).select(column)
 
     # steps
     def snapshots(self) -> None:
@@ -97,65 +139,101 @@ class DailyRun:
                 times = times.where(F.col("t") > F.lit(mark))
             # Extract times are run metadata: a handful of values per year.
             pending = [r.t for r in times.orderBy("t").collect()]
+            self.news = self.news or bool(pending)
             for t in pending:
                 ext = extracts.where(F.col("extracted_at") == ntz(t))
                 hist = scd2_apply(hist, ext, key, tracked, attrs, ntz(t))
                 hist = self.store.write(name, hist.repartition(F.col(key)), mark=t)
-            self.written.append(name)
-            self.wh.use(name, hist)
+            if hist is None:  # no extract yet
+                hist = self.store.write(name, self.wh[name])
+            self._keep(name, hist)
 
     def dimensions(self) -> None:
-        for name, sk in (("dim_customers", "customer_sk"), ("dim_drivers", "driver_sk")):
+        for name, sk, history in (("dim_customers", "customer_sk", "snapshot_customers"),
+                                  ("dim_drivers", "driver_sk", "snapshot_drivers")):
             stored = self._stored(name)
-            batch = changed_rows(stored, self.wh[name], [sk])
-            self._save(name, upsert(stored, batch, [sk]))
-        for name in ("dim_campaign", "dim_restaurants"):
-            self._save(name, self.wh[name])
+            if stored is None:
+                self._save(name, self.wh[name])
+            elif self.store.is_current(name, [history]):
+                self._keep(name, stored)
+            else:
+                self._save(name, upsert(stored, changed_rows(stored, self.wh[name], [sk]), [sk]))
+        for name, key in (("dim_campaign", "campaign_id"), ("dim_restaurants", "restaurant_id")):
+            stored, now = self._stored(name), self.wh[name]
+            if stored is None:
+                self._save(name, now)
+                continue
+            changed = changed_rows(stored, now, [key])
+            gone = stored.join(now, key, "left_anti")
+            if changed.isEmpty() and gone.isEmpty():
+                self._keep(name, stored)
+            else:  # rows that stay as they were keep their load time
+                self._save(name, upsert(stored, changed, [key]).join(now.select(key).distinct(), key, "left_semi"))
 
     def facts(self) -> None:
-        dc, dd = self.wh["dim_customers"], self.wh["dim_drivers"]
-        r = self.raw
-        specs = [
-            ("fact_order_transactions", "order_id", "order_datetime", 3,
-             lambda: wh.orders_latest_version(r["order_transactions"]),
-             lambda src: wh.fact_order_transactions(src, dc, dd, self.run_ts), ["order_month"]),
-            ("fact_order_status", "log_id", "status_datetime", 0,
-             lambda: r["order_status_logs"], lambda src: wh.fact_order_status(src, self.run_ts), []),
-            ("fact_ticket_status", "log_id", "status_datetime", 0,
-             lambda: r["support_ticket_status_logs"],
-             lambda src: wh.fact_ticket_status(src, self.run_ts), []),
-            ("fact_campaign_interactions", "interaction_id", "interaction_datetime", 0,
-             lambda: r["campaign_interactions"],
-             lambda src: wh.fact_campaign_interactions(src, dc, self.run_ts), []),
-            ("fact_customer_session", "session_id", "session_start", 0,
-             lambda: r["customer_app_sessions"],
-             lambda src: wh.fact_customer_session(src, dc, self.run_ts), []),
-            ("fact_driver_incentive", "log_id", "applied_date", 0,
-             lambda: r["driver_incentive_logs"],
-             lambda src: wh.fact_driver_incentive(src, dd, self.run_ts), []),
-            ("fact_support_ticket", "ticket_id", "opened_datetime", 3,
-             lambda: wh.tickets_latest_version(r["support_tickets"]),
-             lambda src: wh.fact_support_ticket(src, dc, dd, self.run_ts), []),
-        ]
-        for name, key, ts, lookback, source, build, parts in specs:
-            stored = self._stored(name, parts)
-            batch = build(since_high_water(source(), stored, ts, lookback_days=lookback))
-            changed = changed_rows(stored, batch, [key])
-            if name == "fact_support_ticket" and stored is not None:
-                # Orders that changed tickets belonged to; noted before the fact forgets them.
-                left = stored.join(changed.select(key), key, "left_semi").select("order_id", self.run_ts.alias(LOAD))
-                noted = self.store.read("ticket_order_changes")
-                mark = self.store.mark("mart_order_driver")
-                if noted is not None:
-                    left = left.unionByName(noted.where(F.col(LOAD) > ntz(mark)) if mark else noted)
-                self.store.write("ticket_order_changes", left)
+        dc, dd, r, ts = self.wh["dim_customers"], self.wh["dim_drivers"], self.raw, self.run_ts
+        both = {"customer_id": dc, "driver_id": dd}
+        self._load_fact("fact_order_transactions", r["order_transactions"], "order_id", both,
+                        lambda src: wh.fact_order_transactions(src, dc, dd, ts), wh.orders_latest_version)
+        self._load_fact("fact_order_status", r["order_status_logs"], "log_id", {},
+                        lambda src: wh.fact_order_status(src, ts))
+        self._load_fact("fact_ticket_status", r["support_ticket_status_logs"], "log_id", {},
+                        lambda src: wh.fact_ticket_status(src, ts))
+        self._load_fact("fact_campaign_interactions", r["campaign_interactions"], "interaction_id", {"customer_id": dc},
+                        lambda src: wh.fact_campaign_interactions(src, dc, ts))
+        self._load_fact("fact_customer_session", r["customer_app_sessions"], "session_id", {"customer_id": dc},
+                        lambda src: wh.fact_customer_session(src, dc, ts))
+        self._load_fact("fact_driver_incentive", r["driver_incentive_logs"], "log_id", {"driver_id": dd},
+                        lambda src: wh.fact_driver_incentive(src, dd, ts))
+        self._load_fact("fact_support_ticket", r["support_tickets"], "ticket_id", both,
+                        lambda src: wh.fact_support_ticket(src, dc, dd, ts), wh.tickets_latest_version)
+
+    def _load_fact(self, name: str, landed: DataFrame, key: str, versions: dict[str, DataFrame],
+                   build: Callable[[DataFrame], DataFrame],
+                   latest: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Upsert into a fact what landed since it was last written, however old the event, by ``key``.
+
+        Stored rows of customers and drivers with new or closed versions (``versions``: id column and
+        dimension) are looked up again. The filter on arrival reaches the scan, so a key's latest landing is sought
+        among new rows only. If no row differs from its stored one, nothing is written.
+        """
+        parts = ["order_month"] if name == "fact_order_transactions" else []
+        stored = self._stored(name, parts)
+        newest = landed.agg(F.count("*"), F.max("ingested_at").cast("string")).first()
+        landing = f"{newest[0]}|{newest[1] or ''}"
+        mark = f"{landing}|{self.run_ts_text}"
+        _, arrived, loaded = (self.store.mark(name) or "||").split("|")
+        if stored is not None and self.store.mark(name).startswith(f"{landing}|") and self.store.is_current(
+                name, [f"dim_{column.removesuffix('_id')}s" for column in versions]):
+            self._keep(name, stored)
+            return
+        self.news = True
+        if stored is None:
+            rows = build(latest(landed))
             if parts:
-                self._upsert_months(name, stored, changed, key)
-                continue
-            self._save(name, upsert(stored, changed, [key]))
+                rows = rows.withColumn("order_month", month_start("order_datetime"))
+                self._keep(name, self.store.write_partitions(name, rows, parts, mark), parts)
+            else:
+                self._save(name, rows, mark=mark)
+            return
+        batch = latest(since_high_water(landed, arrived or None, "ingested_at", LATE_DAYS))
+        for column, dimension in versions.items():
+            moved = dimension.where(F.col(LOAD) > ntz(loaded)).select(column).distinct()
+            again = stored.join(moved, column, "left_semi").join(batch.select(key), key, "left_anti")
+            source = [c for c in batch.columns if c in stored.columns]
+            batch = batch.unionByName(again.select(source).distinct(), allowMissingColumns=True)
+        changed = changed_rows(stored, build(batch), [key]).checkpoint()
+        if changed.isEmpty():
+            self._keep(name, stored)
+            return
+        if name == "fact_support_ticket":  # the orders that changed tickets belonged to, before the fact forgets them
+            self._note("ticket_order_changes", stored.join(changed, key, "left_semi").select("order_id"), "mart_order_driver")
+        if parts:
+            self._upsert_months(name, stored, changed, key, mark)
+        else:
+            self._save(name, upsert(stored, changed, [key]), mark=mark)
 
-    def _upsert_months(self, name: str, stored: DataFrame | None, changed: DataFrame,
-                       key: str) -> None:
+    def _upsert_months(self, name: str, stored: DataFrame, changed: DataFrame, key: str, mark: str) -> None:
         """Upsert into a month-partitioned fact, rewriting only the months the batch touches.
 
         Touched months are those of the changed rows and of the stored rows they
@@ -163,11 +241,6 @@ class DailyRun:
         """
         month = month_start("order_datetime").alias("order_month")
         fresh = changed.withColumn("order_month", month_start("order_datetime"))
-        if stored is None:
-            stored_now = self.store.write_partitions(name, fresh, ["order_month"])
-            self.written.append(name)
-            self.wh.use(name, stored_now.drop("order_month"))
-            return
         keys = changed.select(key).distinct()
         months = (stored.join(keys, key, "left_semi").select(month)
                         .unionByName(changed.select(month)).distinct()
@@ -179,76 +252,106 @@ class DailyRun:
         rows = kept.unionByName(fresh)
         left = months.join(rows.select("order_month").distinct(), in_months, "left_anti")
         if not left.isEmpty():  # an overwrite can't empty a month, so the fact is written anew
-            self._save(name, upsert(stored, changed, [key]).withColumn("order_month", month_start("order_datetime")), ["order_month"])
+            rows = upsert(stored, changed, [key]).withColumn("order_month", month_start("order_datetime"))
+            self._save(name, rows, ["order_month"], mark)
             return
-        stored_now = self.store.write_partitions(name, rows, ["order_month"]).drop("order_month")
-        self.written.append(name)
-        self.wh.use(name, stored_now)
+        self._keep(name, self.store.write_partitions(name, rows, ["order_month"], mark), ["order_month"])
 
     def marts(self) -> None:
-        w = self.wh
-        # customers with a changed order, interaction or profile
-        fot = w["fact_order_transactions"]
-        old_moc = self._stored("mart_order_campaign")
-        changed_orders = self._changed_since("fact_order_transactions", "mart_order_campaign").select("order_id")
-        inter_orders = self._changed_since("fact_campaign_interactions", "mart_order_campaign").select("order_id")
-        profile = self._changed_since("dim_customers", "mart_order_campaign").select("customer_id")
-        touched = changed_orders.unionByName(inter_orders).distinct()
-        customers = fot.join(touched, "order_id", "left_semi").select("customer_id").unionByName(profile)
-        if old_moc is not None:  # customers that a changed order belonged to before
-            customers = customers.unionByName(old_moc.join(touched, "order_id", "left_semi").select("customer_id"))
-        customers = customers.distinct()
-        fresh = marts.mart_order_campaign(fot.join(customers, "customer_id", "left_semi"),
-                                          w["dim_customers"], w["fact_campaign_interactions"],
-                                          w["dim_restaurants"])
-        moc = self._save("mart_order_campaign", fresh if old_moc is None else
-                         old_moc.join(customers, "customer_id", "left_anti").unionByName(fresh),
-                         mark=self.run_ts_text)
-        # months touched by the recomputed customers, before and after
-        months = fresh.select(month_start("interaction_datetime").alias("report_month"))
-        if old_moc is not None:
-            months = months.unionByName(old_moc.join(customers, "customer_id", "left_semi")
-                                        .select(month_start("interaction_datetime")
-                                                .alias("report_month")))
-        months = months.where(F.col("report_month").isNotNull()).distinct()
-        old_monthly = self._stored("mart_campaign_monthly")
-        recomputed = marts.mart_campaign_monthly(
-            moc.join(months, month_start("interaction_datetime") == months["report_month"],
-                     "left_semi"))
-        self._save("mart_campaign_monthly",
-                   refresh_periods(old_monthly, recomputed, months, ["report_month"]))
-        self._save("mart_retargeting_gap", marts.mart_retargeting_gap(moc, w["dim_campaign"]))
-        # orders with a changed order, status, ticket or driver version
-        since = "mart_order_driver"
-        driver_sk = self._changed_since("dim_drivers", since).select("driver_sk")
-        affected = (self._changed_since("fact_order_transactions", since).select("order_id")
-                    .unionByName(self._changed_since("fact_order_status", since).select("order_id"))
-                    .unionByName(self._changed_since("fact_support_ticket", since).select("order_id"))
-                    .unionByName(fot.join(driver_sk, "driver_sk", "left_semi").select("order_id"))
-                    .where(F.col("order_id").isNotNull()).distinct())
-        moved = self.store.read("ticket_order_changes")
-        if moved is not None:
-            affected = affected.unionByName(moved.select("order_id").where("order_id is not null")).distinct()
-        old_mod = self._stored("mart_order_driver")
-        fresh_mod = marts.mart_order_driver(
-            fot.join(affected, "order_id", "left_semi"),
-            w["fact_order_status"].join(affected, "order_id", "left_semi"),
-            w["fact_support_ticket"].join(affected, "order_id", "left_semi"), w["dim_drivers"])
-        self._save("mart_order_driver", fresh_mod if old_mod is None else
-                   old_mod.join(affected, "order_id", "left_anti").unionByName(fresh_mod),
-                   mark=self.run_ts_text)
-        for name in ("mart_zone_hour", "mart_incentive_detail", "mart_ticket_detail",
+        self._mart_order_campaign()
+        self._mart_campaign_monthly()
+        self._mart_order_driver()
+        for name in ("mart_retargeting_gap", "mart_zone_hour", "mart_incentive_detail", "mart_ticket_detail",
                      "mart_restaurant_repeat"):
-            self._save(name, getattr(w, f"_build_{name}")())
+            self._rebuild(name)
+
+    def _rebuild(self, name: str) -> None:
+        """Build a table in full, unless it is newer than everything it is built from."""
+        if self._is_current(name):
+            self._keep(name, self._stored(name))
+        else:
+            self._save(name, getattr(self.wh, f"_build_{name}")())
+
+    def _mart_order_campaign(self) -> None:
+        """Recompute the customers with a changed order, interaction, profile or restaurant."""
+        name, w = "mart_order_campaign", self.wh
+        old = self._stored(name)
+        if old is None:
+            self._save(name, w._build_mart_order_campaign(), mark=self.run_ts_text)
+            return
+        if self._is_current(name):
+            self._keep(name, old)
+            return
+        orders = w["fact_order_transactions"]
+        touched = self._changed_since("fact_order_transactions", name).select("order_id").unionByName(
+            self._changed_since("fact_campaign_interactions", name).select("order_id"))
+        if not self.store.is_current(name, ["dim_restaurants"]):
+            same = w["dim_restaurants"].where(F.col(LOAD) <= ntz(self.store.mark(name)))
+            touched = touched.unionByName(orders.where(F.col("restaurant_id").isNotNull())
+                                          .join(same, "restaurant_id", "left_anti").select("order_id"))
+        touched = touched.distinct()
+        customers = (orders.join(touched, "order_id", "left_semi").select("customer_id")
+                     .unionByName(old.join(touched, "order_id", "left_semi").select("customer_id"))  # who had them before
+                     .unionByName(self._changed_since("dim_customers", name).select("customer_id")).distinct().checkpoint())
+        fresh = marts.mart_order_campaign(orders.join(customers, "customer_id", "left_semi"), w["dim_customers"],
+                                          w["fact_campaign_interactions"], w["dim_restaurants"])
+        path = self.store.stage(name, old.join(customers, "customer_id", "left_anti").unionByName(fresh))
+        new = self.spark.read.parquet(path)
+        months = new.unionByName(old).join(customers, "customer_id", "left_semi").select(
+            month_start("interaction_datetime").alias("report_month")).distinct()
+        self._note("campaign_month_changes", months, "mart_campaign_monthly")
+        self.store.commit(name, path, self.run_ts_text)
+        self._keep(name, new)
+
+    def _mart_campaign_monthly(self) -> None:
+        """Recompute the months in which an attributed order was added, changed or removed."""
+        name, rows = "mart_campaign_monthly", self.wh["mart_order_campaign"]
+        old = self._stored(name)
+        months = None if old is None else self._noted("campaign_month_changes", name, "report_month")
+        if old is not None and self._is_current(name):
+            self._keep(name, old)
+        elif months is None:
+            self._save(name, marts.mart_campaign_monthly(rows), mark=self.run_ts_text)
+        else:
+            months = months.distinct()
+            recomputed = marts.mart_campaign_monthly(rows.join(
+                months, month_start("interaction_datetime") == months["report_month"], "left_semi"))
+            self._save(name, refresh_periods(old, recomputed, months, ["report_month"]), mark=self.run_ts_text)
+
+    def _mart_order_driver(self) -> None:
+        """Recompute the orders whose order, status, ticket or driver rows changed."""
+        name, w = "mart_order_driver", self.wh
+        old = self._stored(name)
+        if old is None:
+            self._save(name, w._build_mart_order_driver(), mark=self.run_ts_text)
+            return
+        if self._is_current(name):
+            self._keep(name, old)
+            return
+        orders = w["fact_order_transactions"]
+        affected = orders.join(self._changed_since("dim_drivers", name), "driver_sk", "left_semi").select("order_id")
+        for fact in ("fact_order_transactions", "fact_order_status", "fact_support_ticket"):
+            affected = affected.unionByName(self._changed_since(fact, name).select("order_id"))
+        moved = self._noted("ticket_order_changes", name, "order_id")
+        if moved is not None:
+            affected = affected.unionByName(moved)
+        affected = affected.where(F.col("order_id").isNotNull()).distinct().checkpoint()
+        fresh = marts.mart_order_driver(*[w[fact].join(affected, "order_id", "left_semi") for fact in (
+            "fact_order_transactions", "fact_order_status", "fact_support_ticket")], w["dim_drivers"])
+        self._save(name, old.join(affected, "order_id", "left_anti").unionByName(fresh), mark=self.run_ts_text)
 
     def reports(self) -> None:
         for name in model.REPORTS:
-            self._save(name, getattr(self.wh, f"_build_{name}")())
+            self._rebuild(name)
 
     def tests(self) -> None:
+        """Test the warehouse after each load; without one, the last results still stand."""
+        name = "warehouse_quality_suite"
+        if self.store.is_current(name, list(quality.WAREHOUSE_TESTS)):
+            self._keep(name, self._stored(name))
+            return
         suite = quality.warehouse_quality_suite({t: self.wh[t] for t in quality.WAREHOUSE_TESTS})
-        self._save("warehouse_quality_suite",
-                   suite.withColumn("run_ts", self.run_ts).coalesce(1))
+        self._save(name, suite.withColumn("run_ts", self.run_ts).coalesce(1))
 
     def run(self) -> DataFrame:
         """Run every step; return one row per written table with its row count."""
@@ -258,14 +361,27 @@ class DailyRun:
         self.marts()
         self.reports()
         self.tests()
-        quality.write_quality_logs(self.raw, f"{self.store.root}/_logs",
-                                   self.run_ts_text.replace(" ", "T").replace(":", ""),
-                                   self.run_ts_text)
+        if self.news:
+            quality.write_quality_logs(self.raw, f"{self.store.root}/_logs",
+                                       self.run_ts_text.replace(" ", "T").replace(":", ""),
+                                       self.run_ts_text)
         # One row per written table: run metadata gathered on the driver.
         counts = [(n, self.wh[n].count()) for n in dict.fromkeys(self.written)]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def order_mart_coverage(mart_order_driver: DataFrame, mart_order_campaign: DataFrame) -> DataFrame:
+    """Per order of the order-driver mart: its rows and sums in both order marts, to compare stores or runs."""
+    driver = mart_order_driver.groupBy("order_id").agg(
+        F.count("*").alias("driver_mart_rows"), F.sum("csat_score").alias("csat_total"))
+    campaign = mart_order_campaign.groupBy("order_id").agg(
+        F.count("*").alias("campaign_mart_rows"), F.min("customer_order_sequence").alias("first_sequence"),
+        F.sum("ad_cost").cast("decimal(20,2)").alias("ad_cost_total"))
+    return driver.join(campaign, "order_id", "left").select(
+        "order_id", "driver_mart_rows", "csat_total", F.coalesce("campaign_mart_rows", F.lit(0)).alias("campaign_mart_rows"),
+        "first_sequence", "ad_cost_total")
+
+
 def daily_warehouse_run(spark: SparkSession, landing_dir: str, store_root: str,
                         run_ts: str | None = None) -> DataFrame:
     """Run the whole warehouse once into ``store_root``; returns per-table row counts."""

@@ -39,7 +39,7 @@ class TableStore:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).json(self._log)
             latest = log.groupBy("table_name").agg(
-                F.max_by(F.struct("version", "path", "mark"), "version").alias("h"))
+                F.max_by(F.struct("version", "path", "mark", "committed_at"), "version").alias("h"))
             rows = latest.collect()  # one row per table: commit metadata, not data
         except Exception as exc:  # an empty store has no log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -56,6 +56,11 @@ class TableStore:
     def mark(self, name: str) -> str | None:
         return self._heads.get(name, {}).get("mark")
 
+    def is_current(self, name: str, inputs: Sequence[str]) -> bool:
+        """Whether ``name`` was committed after the latest commit of each of ``inputs``."""
+        own = self._heads.get(name)
+        return own is not None and all(self._heads[i]["committed_at"] < own["committed_at"] for i in inputs)
+
     def read(self, name: str) -> DataFrame | None:
         head = self._heads.get(name)
         if head is None:
@@ -101,7 +106,7 @@ class TableStore:
         self._commit(name, self.version(name) + 1, path, mark)
 
     def _commit(self, name: str, version: int, path: str, mark: str | None) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
+        now = _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="microseconds")
         rec = self.spark.createDataFrame([(name, version, path, mark, now)], _LOG_SCHEMA)
         rec.coalesce(1).write.mode("append").json(self._log)
-        self._heads[name] = {"version": version, "path": path, "mark": mark}
+        self._heads[name] = {"version": version, "path": path, "mark": mark, "committed_at": now}

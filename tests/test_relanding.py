@@ -30,7 +30,7 @@ def test_moved_orders_and_tickets(spark, tiny, tmp_path):
     # Made-up landings for the test: an order changes customer, one moves to the last month, a ticket loses its order.
     orders = spark.read.parquet(f"{tiny}/order_transactions.parquet")
     tickets = spark.read.parquet(f"{tiny}/support_tickets.parquet")
-    late = F.lit("2025-01-01 12:00:00").cast("timestamp_ntz")
+    late = F.lit("2025-04-01 12:00:00").cast("timestamp_ntz")
     newest = orders.where("order_datetime is not null and customer_id is not null").orderBy(F.desc("order_datetime"), "order_id")
     moved = newest.limit(1).withColumn("customer_id", F.col("customer_id") + 1).withColumn("ingested_at", late)
     first = orders.where("order_datetime is not null").orderBy("order_datetime", "order_id").limit(1).withColumn(
