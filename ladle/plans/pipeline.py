@@ -35,7 +35,6 @@ from ladle.sources.raw import RawTables
 from ladle.sources.store import TableStore
 
 LOAD = "dwh_load_dt"
-LATE_DAYS = 3  # how far arrival times may lag behind the newest one already loaded
 
 
 def changed_rows(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -199,10 +198,11 @@ class DailyRun:
         """
         parts = ["order_month"] if name == "fact_order_transactions" else []
         stored = self._stored(name, parts)
-        newest = landed.agg(F.count("*"), F.max("ingested_at").cast("string")).first()
+        known, arrived, loaded = (self.store.mark(name) or "||").split("|")
+        newest = landed.agg(F.count("*"), F.max("ingested_at").cast("string"), F.count(F.when(
+            F.col("ingested_at") <= F.lit(arrived or None).cast("timestamp_ntz"), F.lit(1)))).first()
         landing = f"{newest[0]}|{newest[1] or ''}"
         mark = f"{landing}|{self.run_ts_text}"
-        _, arrived, loaded = (self.store.mark(name) or "||").split("|")
         if stored is not None and self.store.mark(name).startswith(f"{landing}|") and self.store.is_current(
                 name, [f"dim_{column.removesuffix('_id')}s" for column in versions]):
             self._keep(name, stored)
@@ -216,7 +216,8 @@ class DailyRun:
             else:
                 self._save(name, rows, mark=mark)
             return
-        batch = latest(since_high_water(landed, arrived or None, "ingested_at", LATE_DAYS))
+        # Rows that came since with an older arrival time show in the count; then the whole landing is compared.
+        batch = latest(since_high_water(landed, arrived if known == str(newest[2]) else None, "ingested_at"))
         for column, dimension in versions.items():
             moved = dimension.where(F.col(LOAD) > ntz(loaded)).select(column).distinct()
             again = stored.join(moved, column, "left_semi").join(batch.select(key), key, "left_anti")
