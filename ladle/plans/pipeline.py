@@ -217,7 +217,7 @@ class DailyRun:
                 self._save(name, rows, mark=mark)
             return
         # Rows that came since with an older arrival time show in the count; then the whole landing is compared.
-        batch = latest(since_high_water(landed, arrived if known == str(newest[2]) else None, "ingested_at"))
+        batch = latest(since_high_water(landed, (arrived or None) if known == str(newest[2]) else None, "ingested_at"))
         for column, dimension in versions.items():
             moved = dimension.where(F.col(LOAD) > ntz(loaded)).select(column).distinct()
             again = stored.join(moved, column, "left_semi").join(batch.select(key), key, "left_anti")
