@@ -35,8 +35,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has from the texts, and count their characters anew."""
-    return remove_repeated_passages(docs, count="removed sentences").withColumn(
-        "n_chars", F.when(F.col("removed sentences") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
+    return remove_repeated_passages(docs, count="removed words").withColumn(
+        "n_chars", F.when(F.col("removed words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
             docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -136,6 +136,34 @@ def test_repeated_passages_stay_once(spark):
     assert got == {1: rows[0][1], 2: own[1], 3: own[2] + "\n", 4: None, 5: ""}
 
 
+def test_passages_go_from_mid_sentence(spark):
+    rng = random.Random(6)
+    words = lambda n: " ".join(sentence(rng, n)[:-1].lower().split())
+    passage, own = f"{words(20)}. {words(14)}. {words(20)}", [words(30) for _ in range(4)]  # no whole sentence of 25 words
+    rows = [(i, f"{own[i]} {passage} {own[i + 1]}", "") for i in (0, 2)]
+    got = {r.doc_id: (r.text, r.removed_words) for r in remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: (rows[0][1], 0), 2: (f"{own[2]} {own[3]}", 54)}
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng, size = random.Random(7), 6
+    pool = [[rng.choice("abcdefghijklmnop") for _ in range(rng.randint(4, 40))] for _ in range(12)]
+    texts = [[w for _ in range(rng.randint(0, 5)) for w in rng.choice(pool)[rng.randint(0, 3):rng.randint(4, 40)] + [rng.choice("xyz")]]
+             for _ in range(80)] + [["a"] * 50, ["a"] * 30]
+    seen, want = set(), {}
+    for i, t in enumerate(texts):
+        gone = set()
+        for a in range(len(t) - size + 1):
+            window = tuple(t[a:a + size])
+            gone |= set(range(a, a + size)) if window in seen else set()
+            seen.add(window)
+        want[i] = [w for a, w in enumerate(t) if a not in gone], len(gone)
+    docs = spark.createDataFrame([(i, " ".join(t), "") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: (r.text.split(), r.removed_words) for r in remove_repeated_passages(docs, min_words=size).collect()}
+    assert got == want
+    assert 0 < sum(n for _, n in want.values()) < sum(map(len, texts))
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(i, None if i % 50 == 0 else "same text" if i % 3 == 0 else "é" * (i * 37 % 400), "") for i in range(3000)]
     got = shard_by_size(spark.createDataFrame(rows, DOCS)).toPandas()
