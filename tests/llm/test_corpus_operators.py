@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ladle.llm import queries
+from ladle.llm import queries, scoring
 from ladle.llm.components import connected_components
 from ladle.llm.decontamination import find_benchmark_passages
 from ladle.llm.language import identify_language, train_language_trees
@@ -228,6 +228,17 @@ def test_model_scores(spark, data_root):
     assert (got["score"] < 0).all() and (got["n_known"] == got["n_tokens"]).all()
 
 
+def test_model_scores_do_not_depend_on_where_counts_are_kept(spark, data_root, monkeypatch):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    model, training = read_model(tokenizer("piece_bpe_32k.model")), docs.where("doc_id % 3 <> 0")
+    want = language_model_scores(docs, training, model).toPandas().set_index("doc_id").sort_index()
+    monkeypatch.setattr(scoring, "FREQUENT", 50)
+    got = language_model_scores(docs, training, model).toPandas().set_index("doc_id").sort_index()
+    assert (got["n_known"] == want["n_known"]).all() and (got["n_known"] < got["n_tokens"]).any()
+    for name in ("base_score", "score"):
+        assert np.allclose(got[name], want[name], rtol=1e-5)
+
+
 def test_pipeline_keeps_document_columns(spark, data_root):
     import corpus_pipeline
 
