@@ -15,6 +15,7 @@ import numpy as np
 from ladle.llm.batches import ranges
 
 STRIDE, CONTEXT = 32, 16  # a window scores STRIDE tokens and sees at least CONTEXT tokens before them
+BY_CLASS, SHARED = ("query", "key", "value", "last"), ("apart", "out", "bias")  # weights with a row for each class, and the others
 _FAR = np.float32(-1e9)
 
 
@@ -82,7 +83,7 @@ class AttentionModel:
 
 def train_attention(texts: list[np.ndarray], end: int, corpus_counts: np.ndarray, steps: int = 700, width: int = 16,
                     topics: int = 48, batch: int = 96, least: int = 4) -> AttentionModel:
-    """Fit the model to sample texts (arrays of ids) by gradient steps on random windows.
+    """A first fit of the model to some texts (arrays of ids) by gradient steps on random windows.
 
     ``corpus_counts`` holds how often each id occurs in the whole corpus. Ids seen at least ``least`` times in the
     sample get a class of their own.
@@ -104,30 +105,106 @@ def train_attention(texts: list[np.ndarray], end: int, corpus_counts: np.ndarray
     w = {"query": draw(size, half), "key": draw(size, half), "value": draw(size, width, s=0.3), "last": draw(size, width, s=0.3),
          "apart": np.zeros(length, np.float32), "out": draw(width, topics, s=0.5), "bias": np.zeros(topics, np.float32),
          "topics": (start[:, None] + rng.normal(0, 0.5, (size, topics))).astype(np.float32)}
-    mean, square = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    apart = np.arange(length)[:, None] - np.arange(length)
-    later = np.where(apart < 0, _FAR, np.float32(0))
+    steps_of = _Steps(w)
     stream = classes[stream]
     for t in range(1, steps + 1):
         at = rng.integers(0, len(stream) - length, batch)[:, None] + np.arange(length)
-        g = _gradient(w, stream[at], stream[at + 1], apart, later)
-        rate = 0.03 * min(1, t / 20) * (1 - t / (steps + 1)) ** 0.5
-        for k in w:
-            mean[k] += 0.1 * (g[k] - mean[k])
-            square[k] += 0.02 * (g[k] * g[k] - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9 ** t)) / (np.sqrt(square[k] / (1 - 0.98 ** t)) + 1e-6)
+        chances = _softmax(w["topics"], 0)
+        g, drawn = _gradient(w, chances, stream[at], stream[at + 1])
+        steps_of.take(g | {"topics": chances * drawn.sum(axis=0) - drawn}, 0.03 * min(1, t / 20) * (1 - t / (steps + 1)) ** 0.5)
     return AttentionModel(classes, within, w)
 
 
-def _gradient(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, apart: np.ndarray, later: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradient of the mean negative log probability of ``y``, the tokens after ``x``."""
+class _Steps:
+    """Adam steps that change the weights in place."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.t = weights, 0
+        self.mean, self.square = ({k: np.zeros_like(x) for k, x in weights.items()} for _ in range(2))
+
+    def take(self, g: dict[str, np.ndarray], rate: float) -> None:
+        self.t += 1
+        for k, w in self.weights.items():
+            self.mean[k] += 0.1 * (g[k] - self.mean[k])
+            self.square[k] += 0.02 * (g[k] * g[k] - self.square[k])
+            w -= rate * (self.mean[k] / (1 - 0.9 ** self.t)) / (np.sqrt(self.square[k] / (1 - 0.98 ** self.t)) + 1e-6)
+
+
+def with_own_classes(model: AttentionModel, corpus_counts: np.ndarray, least: int = 4) -> AttentionModel:
+    """The same chances, with a class for each id that the whole corpus has at least ``least`` times."""
+    own = np.flatnonzero((corpus_counts >= least) | (model.classes > 0))
+    classes = np.zeros_like(model.classes)
+    classes[own] = np.arange(1, len(own) + 1)
+    before = np.append(0, model.classes[own])
+    rest = classes == 0
+    left = np.log(max(np.exp(model.within[rest].astype(np.float64)).sum(), 1e-12))
+    weights = {k: model.weights[k][before] if k in BY_CLASS else model.weights[k] for k in (*BY_CLASS, *SHARED)}
+    weights["topics"] = (np.log(np.maximum(model.topics, 1e-30))[before] + np.append(left, model.within[own])[:, None]).astype(np.float32)
+    return AttentionModel(classes, np.where(rest, model.within - left, 0).astype(np.float32), weights)
+
+
+class Learner:
+    """Gradient steps over all texts of one task, and sums that let the tasks' results be added up."""
+
+    def __init__(self, model: AttentionModel, batch: int = 256):
+        self.model, self.batch = model, batch
+        self.weights = {k: model.weights[k].copy() for k in (*BY_CLASS, *SHARED)}
+        self.steps = _Steps(self.weights)
+        self.seen = np.zeros(len(model.topics))
+        self.drawn = np.zeros(model.topics.shape)
+
+    def read(self, tokens: np.ndarray) -> None:
+        """Learn from texts that lie end to end, with an end before the first and after each."""
+        stream, length = self.model.classes[tokens], STRIDE + CONTEXT
+        whole = (len(stream) - 1) // length * length
+        for a in range(0, whole, self.batch * length):
+            b = min(whole, a + self.batch * length)
+            self._learn(stream[a:b].reshape(-1, length), stream[a + 1:b + 1].reshape(-1, length))
+        if whole < len(stream) - 1:
+            self._learn(stream[None, whole:-1], stream[None, whole + 1:])
+
+    def _learn(self, x: np.ndarray, y: np.ndarray) -> None:
+        g, drawn = _gradient(self.weights, self.model.topics, x, y)
+        self.steps.take(g, 0.003 * min(1, self.steps.t / 20) * min(1, x.size / (self.batch * STRIDE)))
+        self.seen += np.bincount(x.ravel(), minlength=len(self.seen))
+        self.drawn += drawn * x.size
+
+    def sums(self) -> tuple[np.ndarray, list[bytes]]:
+        """Classes and their sums: times seen, changes of weights by these times, and tokens drawn by topic; -1 has the shared weights."""
+        change = {k: self.weights[k] - self.model.weights[k] for k in self.weights}
+        found = np.flatnonzero((self.seen > 0) | (self.drawn.sum(axis=1) > 0))
+        rows = np.hstack([self.seen[found, None], *(change[k][found] * self.seen[found, None] for k in BY_CLASS), self.drawn[found]])
+        total = self.seen.sum()
+        shared = np.concatenate([[total], *(change[k].ravel() * total for k in SHARED)])
+        return np.append(found, -1), [r.tobytes() for r in rows.astype(np.float32)] + [shared.astype(np.float32).tobytes()]
+
+
+def with_sums(model: AttentionModel, sums: dict[int, np.ndarray]) -> AttentionModel:
+    """The model after the changes of all tasks, each weighed by the tokens that it comes from."""
+    weights = {k: x.copy() for k, x in model.weights.items()}
+    drawn = model.topics.astype(np.float64)
+    for c, row in sums.items():
+        at = 1
+        for k in BY_CLASS if c >= 0 else SHARED:
+            part = weights[k][c] if c >= 0 else weights[k]
+            part += (row[at:at + part.size] / max(row[0], 1)).reshape(part.shape)
+            at += part.size
+        if c >= 0:
+            drawn[c] += row[at:]
+    weights["topics"] = np.log(np.maximum(drawn / drawn.sum(axis=0), 1e-30)).astype(np.float32)
+    return AttentionModel(model.classes, model.within, weights)
+
+
+def _gradient(w: dict[str, np.ndarray], topics: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Gradient of the mean negative log probability of ``y``, the tokens after ``x``, and the share of tokens drawn by class and topic."""
+    apart = np.arange(x.shape[1])[:, None] - np.arange(x.shape[1])
+    later = np.where(apart < 0, _FAR, np.float32(0))
     q, k, v = w["query"][x], w["key"][x], w["value"][x]
     pull = _softmax(q @ k.transpose(0, 2, 1) + w["apart"][np.maximum(apart, 0)] + later, 2)
     state = np.tanh(pull @ v + w["last"][x])
     mix = _softmax(state @ w["out"] + w["bias"], 2)
-    topics = _softmax(w["topics"], 0)
     joint = mix * topics[y]
-    joint /= joint.sum(axis=2, keepdims=True)
+    joint /= np.maximum(joint.sum(axis=2, keepdims=True), 1e-30)
     n = y.size
     d_mix = (mix - joint) / n
     d_state = (d_mix @ w["out"].T) * (1 - state * state)
@@ -147,5 +224,4 @@ def _gradient(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, apart: np.
     return {"query": onto(x, d_pull @ k), "key": onto(x, d_pull.transpose(0, 2, 1) @ q), "value": onto(x, pull.transpose(0, 2, 1) @ d_state),
             "last": onto(x, d_state), "out": flat(state).T @ flat(d_mix), "bias": flat(d_mix).sum(axis=0),
             "apart": np.bincount(np.maximum(apart, 0).ravel(), weights=np.where(apart >= 0, d_pull.sum(axis=0), 0).ravel(),
-                                 minlength=len(apart)).astype(np.float32),
-            "topics": topics * flat(joint).sum(axis=0) / n - onto(y, joint / n)}
+                                 minlength=len(w["apart"])).astype(np.float32)}, onto(y, joint / n)

@@ -239,6 +239,20 @@ def test_model_scores_do_not_depend_on_where_counts_are_kept(spark, data_root, m
         assert np.allclose(got[name], want[name], rtol=1e-5)
 
 
+def test_model_learns_from_texts_outside_its_first_fit(spark):
+    rng = random.Random(8)
+    line = sentence(rng, 40).split()
+    short = [(i, sentence(rng, 30)) for i in range(20)]
+    scores = []
+    for mix in (False, True):  # the same words in order or not, in texts too long for the first fit
+        long = [rng.sample(line * 350, 350 * len(line)) if mix else line * 350 for _ in range(20)]
+        assert len(" ".join(long[0])) > scoring.LONGEST
+        training = spark.createDataFrame(short + [(100 + i, " ".join(t)) for i, t in enumerate(long)], "doc_id long, text string")
+        asked = spark.createDataFrame([(1, " ".join(line))], "doc_id long, text string")
+        scores.append(language_model_scores(asked, training, read_model(tokenizer("piece_bpe_32k.model"))).first().score)
+    assert scores[0] > scores[1] + 0.01
+
+
 def test_pipeline_keeps_document_columns(spark, data_root):
     import corpus_pipeline
 
