@@ -27,15 +27,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return score_quality(docs, model, name="quality score").where(F.col("quality score") >= LEAST_QUALITY).drop("quality score")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row key``, which only equal rows share: the document's id, or a number above all ids made from id and text.
+
+    Rows without an id get such a number, and so do all but one of the different texts under one id.
+    """
+    mark = F.xxhash64(F.coalesce("text", F.lit("")))
+    several = stored(docs.groupBy("doc_id").agg(F.min(mark).alias("first text"), F.max(mark).alias("last text")).where(
+        F.col("first text") != F.col("last text")).select("doc_id", "first text"), "repeated-ids")
+    made = F.lit(2 ** 62) + F.pmod(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))), F.lit(2 ** 62))
+    other = F.col("doc_id").isNull() | F.coalesce(mark != F.col("first text"), F.lit(False))
+    return docs.join(several, "doc_id", "left").select(*docs.columns, F.when(other, made).otherwise(F.col("doc_id")).alias("row key"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = stored(near_duplicate_groups(docs).where("doc_id <> group_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest row key."""
+    keyed = with_row_key(docs)
+    others = stored(near_duplicate_groups(keyed, "row key").where("`row key` <> group_id").select("row key"), "near-duplicates")
+    return keyed.join(others, "row key", "left_anti").dropDuplicates(["row key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has from the texts, and count their characters anew."""
-    return remove_repeated_passages(docs, count="removed words").withColumn(
+    return remove_repeated_passages(with_row_key(docs), "row key", count="removed words").withColumn(
         "n_chars", F.when(F.col("removed words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
             docs.schema["n_chars"].dataType)).select(docs.columns)
 

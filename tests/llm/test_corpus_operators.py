@@ -253,6 +253,21 @@ def test_model_learns_from_texts_outside_its_first_fit(spark):
     assert scores[0] > scores[1] + 0.01
 
 
+def test_pipeline_tells_rows_with_odd_ids_apart(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, b), (2, c), (3, b), (None, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(t for _, t in got) == sorted([a, b, c, d])
+    assert {(1, a), (2, c), (None, d)} < set(got)
+    two = spark.createDataFrame([(5, f"{a} {b}", 0), (5, f"{c} {b}", 0)], docs.schema)
+    assert sum(r.text.count(b) for r in corpus_pipeline.cut_repeated_passages(spark, two, "").collect()) == 1
+
+
 def test_pipeline_keeps_document_columns(spark, data_root):
     import corpus_pipeline
 
