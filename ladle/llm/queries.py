@@ -15,6 +15,7 @@ from ladle.llm.passages import remove_repeated_passages
 from ladle.llm.pieces import encode_and_decode_pieces, read_model
 from ladle.llm.quality import score_quality, train_quality_model
 from ladle.llm.scoring import language_model_scores
+from ladle.llm.secrets import find_secrets, labelled_names, train_secret_model
 from ladle.llm.shards import shard_by_size
 from ladle.llm.tokencounts import count_tokens, read_vocabulary
 
@@ -101,3 +102,18 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scores = language_model_scores(docs, docs.where(_fold(7) != 2), read_model(_tokenizer("piece_bpe_32k.model")))
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each known format, and where all of them lie."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_secret_model(labelled_names(docs)))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str):
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(F.filter("secrets", lambda s: s.kind != "random")), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))

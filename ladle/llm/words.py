@@ -43,19 +43,27 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest runs of marked bytes begin and end; a run never crosses from one text into the next."""
+    inside = np.zeros(len(marked) + 2, bool)
+    inside[1:-1] = marked
+    borders = offsets[np.flatnonzero(np.diff(offsets))]  # where texts with bytes begin
+    opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    opens[borders] = inside[borders + 1]
+    closes[borders[1:] - 1] = inside[borders[1:]]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
 class Words:
-    """Places, owners and hashes of the words of a column; a null text has none."""
+    """Places, owners and hashes of the words of a column; a null text has none.
+
+    ``letters`` gives each byte the value it is compared by, 0 for bytes that part words.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, letters: np.ndarray = _LETTERS):
         data, self.offsets = text_buffers(texts)
-        self.data = _LETTERS[data]
-        inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = self.data != 0
-        borders = self.offsets[np.flatnonzero(np.diff(self.offsets))]  # where texts with bytes begin
-        opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-        opens[borders] = inside[borders + 1]
-        closes[borders[1:] - 1] = inside[borders[1:]]
-        self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        self.data = letters[data]
+        self.starts, self.ends = marked_runs(self.data != 0, self.offsets)
         self.text = np.searchsorted(self.offsets, self.starts, side="right") - 1
         self.counts = np.bincount(self.text, minlength=len(texts))
         self.hashes = range_hashes(self.data, self.starts, self.ends)
