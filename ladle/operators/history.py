@@ -47,37 +47,33 @@ def scd2_history(extracts: DataFrame, key: str, tracked: Sequence[str], attrs: S
                            "valid_from", "valid_to")
 
 
+def scd2_changes(open_versions: DataFrame, extract: DataFrame, key: str, tracked: Sequence[str], attrs: Sequence[str],
+                 run_ts: Column) -> DataFrame:
+    """Versions that one extract closes and opens at ``run_ts``, given the versions still open.
+
+    New keys open a version; a NULL-safe change in a tracked column closes the key's open version and opens a
+    new one. Closed versions never change again, so they need not be read.
+    """
+    ext = extract.dropDuplicates([key]).select(key, *attrs)
+    known = open_versions.select(F.col(key), *[F.col(c).alias(f"_o_{c}") for c in tracked], F.lit(True).alias("_has_open"))
+    changed = _changed([F.col(f"_o_{c}") for c in tracked], [F.col(c) for c in tracked])
+    moved = ext.join(known, key, "left").where(F.col("_has_open").isNull() | changed)
+    opened = moved.select(key, *attrs, run_ts.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    opened = opened.select(version_id(key, "valid_from").alias("scd_id"), *opened.columns)
+    closed = open_versions.join(moved.select(key), key, "left_semi").withColumn("valid_to", run_ts)
+    return closed.select(opened.columns).unionByName(opened)
+
+
 def scd2_apply(history: DataFrame | None, extract: DataFrame, key: str, tracked: Sequence[str],
                attrs: Sequence[str], run_ts: Column) -> DataFrame:
-    """Apply one extract to stored history at ``run_ts`` (one snapshot run).
+    """History after one extract taken at ``run_ts`` (see :func:`scd2_changes`).
 
-    New keys open a version; a NULL-safe change in a tracked column closes the
-    open version and opens a new one, both at ``run_ts``. Applying the same
-    extract again changes nothing.
+    Applying the same extract again changes nothing.
     """
-    cols = ["scd_id", key, *attrs, "valid_from", "valid_to"]
-    ext = extract.dropDuplicates([key]).select(key, *attrs)
     if history is None:
-        return (ext.withColumn("valid_from", run_ts)
-                   .withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-                   .select(version_id(key, "valid_from").alias("scd_id"), key, *attrs,
-                           "valid_from", "valid_to"))
-    open_v = history.where(F.col("valid_to").isNull())
-    o = open_v.select(F.col(key), *[F.col(c).alias(f"_o_{c}") for c in tracked],
-                      F.lit(True).alias("_has_open"))
-    j = ext.join(o, key, "left")
-    changed = _changed([F.col(f"_o_{c}") for c in tracked], [F.col(c) for c in tracked])
-    j = j.withColumn("_new", F.col("_has_open").isNull() | changed)
-    opened = (j.where("_new").select(key, *attrs)
-               .withColumn("valid_from", run_ts)
-               .withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-               .withColumn("scd_id", version_id(key, "valid_from")))
-    to_close = j.where(F.col("_new") & F.col("_has_open").isNotNull()).select(
-        key, F.lit(True).alias("_close"))
-    hist = (history.join(to_close, key, "left")
-                   .withColumn("valid_to", F.when(F.col("_close") & F.col("valid_to").isNull(), run_ts)
-                               .otherwise(F.col("valid_to"))))
-    return hist.select(*cols).unionByName(opened.select(*cols))
+        history = scd2_history(extract.withColumn("extracted_at", run_ts).limit(0), key, tracked, attrs)
+    changes = scd2_changes(history.where(F.col("valid_to").isNull()), extract, key, tracked, attrs, run_ts)
+    return history.join(changes.select("scd_id"), "scd_id", "left_anti").unionByName(changes)
 
 
 def effective_ranges(history: DataFrame, key: str, origin_col: str, sk_name: str) -> DataFrame:

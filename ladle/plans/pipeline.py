@@ -3,14 +3,17 @@
 Every table is written to a :class:`~ladle.sources.store.TableStore` and read
 back, so later steps start from stored data (lineage is cut at each table).
 
-- Snapshots apply each master extract not yet applied, in time order.
+- Snapshots apply each master extract not yet applied, in time order. Only versions still open are
+  read and rewritten; closed ones lie in parts of their own.
 - Facts take every row landed since they were last written, however old its event, and look up
   again the rows of customers and drivers whose versions changed.
-- ``mart_order_campaign`` recomputes every customer with a changed order,
-  interaction, profile or restaurant; ``mart_campaign_monthly`` every month those rows touch;
-  ``mart_order_driver`` every order whose order, status, ticket or driver rows changed. Each takes
-  all changes since it was last written, also those of runs that stopped before it. Other
-  marts and reports are rebuilt if something they are built from was written since.
+- Every change of a dimension, fact or order mart is stored with the rows it took out and put in. Marts read those
+  lists from the last change they have seen, also those of runs that stopped before them:
+  ``mart_order_campaign`` recomputes every customer with a changed order, interaction, profile or restaurant,
+  ``mart_campaign_monthly`` every month in which such a row stood or stands, ``mart_order_driver`` every order whose order,
+  status, ticket or driver rows changed. Other marts and reports are rebuilt if one of their inputs changed.
+- Run times only stamp rows. What is new is told by the store's rising commit numbers, so runs with equal or
+  earlier times lose nothing.
 - A table without changes is not written, so a rerun over unchanged input costs little.
 - The quality suite runs last; failures are recorded, not fatal. Duplicate-key and
   business-rule logs, and the staging / quarantine split of landed orders, are written
@@ -21,33 +24,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import month_start, ntz
-from ladle.operators.history import scd2_apply
-from ladle.operators.incremental import refresh_periods, since_high_water, upsert
+from ladle.operators.history import effective_ranges, scd2_changes, scd2_history
+from ladle.operators.incremental import since_high_water
 from ladle.plans import marts, model, quality
 from ladle.plans import warehouse as wh
 from ladle.plans.model import Warehouse
 from ladle.session import checkpoint_root
 from ladle.sources.raw import RawTables
-from ladle.sources.store import TableStore
-
-LOAD = "dwh_load_dt"
-
-
-def changed_rows(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Batch rows of every key whose row set differs from the stored one (load stamp ignored)."""
-    if stored is None:
-        return batch
-    cols = [c for c in batch.columns if c != LOAD]
-    b = batch.select(*cols)
-    s = stored.select(*cols).join(b.select(*keys).distinct(), list(keys), "left_semi") \
-              .select(*cols)
-    diff_keys = b.subtract(s).select(*keys).unionByName(s.subtract(b).select(*keys)).distinct()
-    return batch.join(diff_keys, list(keys), "left_semi")
-
+from ladle.sources.store import LOAD_TIME, TableStore, key_part
 
 # Tables each mart and report is built from; it is built anew only if one of them was written after it.
 INPUTS = {
@@ -71,6 +59,20 @@ INPUTS = {
 }
 
 
+MASTERS = {
+    "customers": ("customer_id", "signup_date", wh.CUSTOMER_TRACKED, wh.CUSTOMER_ATTRS),
+    "drivers": ("driver_id", "join_date", wh.DRIVER_TRACKED, wh.DRIVER_ATTRS),
+}
+OPEN = "open"
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 class DailyRun:
     """A warehouse run over one landing into one store.
 
@@ -90,256 +92,195 @@ class DailyRun:
         self.news = False  # whether this run found rows that landed since the last one
 
     # storage helpers
-    def _save(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              mark: str | None = None) -> DataFrame:
-        return self._keep(name, self.store.write(name, df, partition_by, mark), partition_by)
-
-    def _keep(self, name: str, stored: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _keep(self, name: str, stored: DataFrame) -> DataFrame:
         """Serve ``name`` from its stored rows and count it as a table of this run."""
         self.written.append(name)
-        return self.wh.use(name, stored.drop(*partition_by))
+        return self.wh.use(name, stored)
 
-    def _stored(self, name: str, partition_by: Sequence[str] = ()) -> DataFrame | None:
-        df = self.store.read(name)
-        return df if df is None else df.drop(*partition_by)
+    def _part(self, *keys: str) -> Column:
+        return key_part(self.spark, keys)
 
-    def _is_current(self, name: str) -> bool:
-        return self.store.is_current(name, INPUTS[name])
+    def _changed(self, consumer: str, wanted: dict[str, str]) -> DataFrame | None:
+        """Distinct values of one column (``wanted``: table and column) in all rows changed since ``consumer`` saw them.
 
-    def _changed_since(self, name: str, mart: str) -> DataFrame:
-        """Rows of ``name`` loaded since ``mart`` was last written, also by runs that stopped before it."""
-        return self.wh[name].where(F.col(LOAD) > ntz(self.store.mark(mart)))
-
-    def _note(self, name: str, rows: DataFrame, mart: str) -> None:
-        """Keep ``rows`` until ``mart`` is next written: what it must redo but can't tell from its inputs' new rows."""
-        rows = rows.withColumn(LOAD, self.run_ts)
-        noted, mark = self.store.read(name), self.store.mark(mart)
-        if noted is not None:
-            rows = rows.unionByName(noted.where(F.col(LOAD) > ntz(mark)) if mark else noted)
-        self.store.write(name, rows)
-
-    def _noted(self, name: str, mart: str, column: str) -> DataFrame | None:
-        noted = self.store.read(name)
-        return noted if noted is None else noted.where(
-            (F.col(LOAD) > ntz(self.store.mark(mart))) & F.col(column).isNotNull()).select(column)
+        None if one of the tables was written in full since.
+        """
+        lists = {name: self.store.changes(name, consumer) for name in wanted}
+        if any(rows is None for rows in lists.values()):
+            return None
+        return _union([lists[name].select(F.col(column).alias("changed")) for name, column in wanted.items()]).distinct()
 
     # steps
     def snapshots(self) -> None:
-        for name, master, key, tracked, attrs in (
-                ("snapshot_customers", "customers_master", "customer_id", wh.CUSTOMER_TRACKED,
-                 wh.CUSTOMER_ATTRS),
-                ("snapshot_drivers", "drivers_master", "driver_id", wh.DRIVER_TRACKED,
-                 wh.DRIVER_ATTRS)):
-            hist = self.store.read(name)
+        for master, (key, _, tracked, attrs) in MASTERS.items():
+            name, extracts = f"snapshot_{master}", self.raw[f"{master}_master"]
             mark = self.store.mark(name)
-            extracts = self.raw[master]
             times = extracts.select(F.col("extracted_at").cast("string").alias("t")).distinct()
             if mark:
                 times = times.where(F.col("t") > F.lit(mark))
             # Extract times are run metadata: a handful of values per year.
             pending = [r.t for r in times.orderBy("t").collect()]
             self.news = self.news or bool(pending)
+            closed = F.concat(F.lit("closed-"), F.date_format("valid_to", "yyyyMMddHHmmssSSSSSS"))
+            part = F.coalesce(closed, F.concat(F.lit(OPEN), self._part(key)))
+            if self.store.read(name) is None:  # all extracts in one pass
+                self.store.write(name, scd2_history(extracts, key, tracked, attrs), (pending or [None])[-1], part=part)
+                pending = []
             for t in pending:
-                ext = extracts.where(F.col("extracted_at") == ntz(t))
-                hist = scd2_apply(hist, ext, key, tracked, attrs, ntz(t))
-                hist = self.store.write(name, hist.repartition(F.col(key)), mark=t)
-            if hist is None:  # no extract yet
-                hist = self.store.write(name, self.wh[name])
-            self._keep(name, hist)
+                still_open = self.store.read(name, lambda p: p.startswith(OPEN))
+                changes = scd2_changes(still_open, extracts.where(F.col("extracted_at") == ntz(t)), key, tracked, attrs, ntz(t))
+                self.store.replace(name, changes, ["scd_id"], part, mark=t,
+                                   old=still_open.join(changes.select("scd_id"), "scd_id", "left_semi"))
+            self._keep(name, self.store.read(name))
 
     def dimensions(self) -> None:
-        for name, sk, history in (("dim_customers", "customer_sk", "snapshot_customers"),
-                                  ("dim_drivers", "driver_sk", "snapshot_drivers")):
-            stored = self._stored(name)
-            if stored is None:
-                self._save(name, self.wh[name])
-            elif self.store.is_current(name, [history]):
-                self._keep(name, stored)
-            else:
-                self._save(name, upsert(stored, changed_rows(stored, self.wh[name], [sk]), [sk]))
-        for name, key in (("dim_campaign", "campaign_id"), ("dim_restaurants", "restaurant_id")):
-            stored, now = self._stored(name), self.wh[name]
-            if stored is None:
-                self._save(name, now)
+        for master, (key, origin, _, _) in MASTERS.items():
+            name, history = f"dim_{master}", f"snapshot_{master}"
+            if self.store.is_current(name, [history]):
+                self._keep(name, self.store.read(name))
                 continue
-            changed = changed_rows(stored, now, [key])
-            gone = stored.join(now, key, "left_anti")
-            if changed.isEmpty() and gone.isEmpty():
-                self._keep(name, stored)
-            else:  # rows that stay as they were keep their load time
-                self._save(name, upsert(stored, changed, [key]).join(now.select(key).distinct(), key, "left_semi"))
+            versions, changed = self.wh[history], self._changed(name, {history: key})
+            if changed is not None:
+                changed = changed.withColumnRenamed("changed", key)
+                versions = versions.join(changed, key, "left_semi")
+            rows = effective_ranges(versions, key, origin, f"{master.removesuffix('s')}_sk").withColumn(LOAD_TIME, self.run_ts)
+            self._keep(name, self.store.replace(name, rows, [key], self._part(key), changed, inputs=[history]))
+        for name, key in (("dim_campaign", "campaign_id"), ("dim_restaurants", "restaurant_id")):
+            now, stored = self.wh[name], self.store.read(name)
+            # Rows that left the master go too.
+            gone = None if stored is None else stored.select(key).unionByName(now.select(key))
+            self._keep(name, self.store.replace(name, now, [key], self._part(key), gone))
 
     def facts(self) -> None:
         dc, dd, r, ts = self.wh["dim_customers"], self.wh["dim_drivers"], self.raw, self.run_ts
-        both = {"customer_id": dc, "driver_id": dd}
+        both = {"customer_id": "dim_customers", "driver_id": "dim_drivers"}
+        customer, driver = {"customer_id": "dim_customers"}, {"driver_id": "dim_drivers"}
         self._load_fact("fact_order_transactions", r["order_transactions"], "order_id", both,
                         lambda src: wh.fact_order_transactions(src, dc, dd, ts), wh.orders_latest_version)
         self._load_fact("fact_order_status", r["order_status_logs"], "log_id", {},
                         lambda src: wh.fact_order_status(src, ts))
         self._load_fact("fact_ticket_status", r["support_ticket_status_logs"], "log_id", {},
                         lambda src: wh.fact_ticket_status(src, ts))
-        self._load_fact("fact_campaign_interactions", r["campaign_interactions"], "interaction_id", {"customer_id": dc},
+        self._load_fact("fact_campaign_interactions", r["campaign_interactions"], "interaction_id", customer,
                         lambda src: wh.fact_campaign_interactions(src, dc, ts))
-        self._load_fact("fact_customer_session", r["customer_app_sessions"], "session_id", {"customer_id": dc},
+        self._load_fact("fact_customer_session", r["customer_app_sessions"], "session_id", customer,
                         lambda src: wh.fact_customer_session(src, dc, ts))
-        self._load_fact("fact_driver_incentive", r["driver_incentive_logs"], "log_id", {"driver_id": dd},
+        self._load_fact("fact_driver_incentive", r["driver_incentive_logs"], "log_id", driver,
                         lambda src: wh.fact_driver_incentive(src, dd, ts))
         self._load_fact("fact_support_ticket", r["support_tickets"], "ticket_id", both,
                         lambda src: wh.fact_support_ticket(src, dc, dd, ts), wh.tickets_latest_version)
 
-    def _load_fact(self, name: str, landed: DataFrame, key: str, versions: dict[str, DataFrame],
+    def _load_fact(self, name: str, landed: DataFrame, key: str, versions: dict[str, str],
                    build: Callable[[DataFrame], DataFrame],
                    latest: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Upsert into a fact what landed since it was last written, however old the event, by ``key``.
 
         Stored rows of customers and drivers with new or closed versions (``versions``: id column and
         dimension) are looked up again. The filter on arrival reaches the scan, so a key's latest landing is sought
-        among new rows only. If no row differs from its stored one, nothing is written.
+        among new rows only. The order fact is split by order month first, then by key.
         """
-        parts = ["order_month"] if name == "fact_order_transactions" else []
-        stored = self._stored(name, parts)
-        known, arrived, loaded = (self.store.mark(name) or "||").split("|")
+        part, inputs = self._part(key), list(versions.values())
+        if name == "fact_order_transactions":
+            month = F.coalesce(F.date_format("order_datetime", "yyyy-MM"), F.lit("none"))
+            part = F.concat_ws("-", month, key_part(self.spark, [key], 2))
+        known, arrived = (self.store.mark(name) or "|").split("|")
         newest = landed.agg(F.count("*"), F.max("ingested_at").cast("string"), F.count(F.when(
             F.col("ingested_at") <= F.lit(arrived or None).cast("timestamp_ntz"), F.lit(1)))).first()
-        landing = f"{newest[0]}|{newest[1] or ''}"
-        mark = f"{landing}|{self.run_ts_text}"
-        if stored is not None and self.store.mark(name).startswith(f"{landing}|") and self.store.is_current(
-                name, [f"dim_{column.removesuffix('_id')}s" for column in versions]):
+        mark = f"{newest[0]}|{newest[1] or ''}"
+        stored = self.store.read(name)
+        if stored is not None and self.store.mark(name) == mark and self.store.is_current(name, inputs):
             self._keep(name, stored)
             return
         self.news = True
-        if stored is None:
+        moved = {column: self._changed(name, {dimension: column}) for column, dimension in versions.items()}
+        if stored is None or None in moved.values():
             rows = build(latest(landed))
-            if parts:
-                rows = rows.withColumn("order_month", month_start("order_datetime"))
-                self._keep(name, self.store.write_partitions(name, rows, parts, mark), parts)
-            else:
-                self._save(name, rows, mark=mark)
+            everything = None if stored is None else stored.select(key).unionByName(rows.select(key))
+            self._keep(name, self.store.replace(name, rows, [key], part, everything, mark=mark, inputs=inputs))
             return
         # Rows that came since with an older arrival time show in the count; then the whole landing is compared.
         batch = latest(since_high_water(landed, (arrived or None) if known == str(newest[2]) else None, "ingested_at"))
-        for column, dimension in versions.items():
-            moved = dimension.where(F.col(LOAD) > ntz(loaded)).select(column).distinct()
-            again = stored.join(moved, column, "left_semi").join(batch.select(key), key, "left_anti")
+        for column, ids in moved.items():
+            again = stored.join(ids, stored[column] == ids["changed"], "left_semi").join(batch.select(key), key, "left_anti")
             source = [c for c in batch.columns if c in stored.columns]
             batch = batch.unionByName(again.select(source).distinct(), allowMissingColumns=True)
-        changed = changed_rows(stored, build(batch), [key]).checkpoint()
-        if changed.isEmpty():
-            self._keep(name, stored)
-            return
-        if name == "fact_support_ticket":  # the orders that changed tickets belonged to, before the fact forgets them
-            self._note("ticket_order_changes", stored.join(changed, key, "left_semi").select("order_id"), "mart_order_driver")
-        if parts:
-            self._upsert_months(name, stored, changed, key, mark)
-        else:
-            self._save(name, upsert(stored, changed, [key]), mark=mark)
-
-    def _upsert_months(self, name: str, stored: DataFrame, changed: DataFrame, key: str, mark: str) -> None:
-        """Upsert into a month-partitioned fact, rewriting only the months the batch touches.
-
-        Touched months are those of the changed rows and of the stored rows they
-        replace; each is rewritten whole from its kept and changed rows.
-        """
-        month = month_start("order_datetime").alias("order_month")
-        fresh = changed.withColumn("order_month", month_start("order_datetime"))
-        keys = changed.select(key).distinct()
-        months = (stored.join(keys, key, "left_semi").select(month)
-                        .unionByName(changed.select(month)).distinct()
-                        .withColumnRenamed("order_month", "_m"))
-        in_months = F.col("order_month").eqNullSafe(F.col("_m"))
-        kept = (stored.withColumn("order_month", month_start("order_datetime"))
-                      .join(months, in_months, "left_semi")
-                      .join(keys, key, "left_anti"))
-        rows = kept.unionByName(fresh)
-        left = months.join(rows.select("order_month").distinct(), in_months, "left_anti")
-        if not left.isEmpty():  # an overwrite can't empty a month, so the fact is written anew
-            rows = upsert(stored, changed, [key]).withColumn("order_month", month_start("order_datetime"))
-            self._save(name, rows, ["order_month"], mark)
-            return
-        self._keep(name, self.store.write_partitions(name, rows, ["order_month"], mark), ["order_month"])
+        self._keep(name, self.store.replace(name, build(batch), [key], part, mark=mark, inputs=inputs))
 
     def marts(self) -> None:
-        self._mart_order_campaign()
-        self._mart_campaign_monthly()
-        self._mart_order_driver()
+        self.mart_order_campaign()
+        self.mart_campaign_monthly()
+        self.mart_order_driver()
         for name in ("mart_retargeting_gap", "mart_zone_hour", "mart_incentive_detail", "mart_ticket_detail",
                      "mart_restaurant_repeat"):
             self._rebuild(name)
 
     def _rebuild(self, name: str) -> None:
-        """Build a table in full, unless it is newer than everything it is built from."""
-        if self._is_current(name):
-            self._keep(name, self._stored(name))
-        else:
-            self._save(name, getattr(self.wh, f"_build_{name}")())
+        """Build a table in full, unless it has seen every change of what it is built from."""
+        if not self.store.is_current(name, INPUTS[name]):
+            self.store.write(name, getattr(self.wh, f"_build_{name}")(), inputs=INPUTS[name])
+        self._keep(name, self.store.read(name))
+
+    def _refresh(self, name: str, key: str, changed: Callable[[], DataFrame | None],
+                 build: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Replace the mart's rows of every ``key`` that its inputs' changes touch; build it in full the first time.
 
-    def _mart_order_campaign(self) -> None:
+        ``changed`` lists those keys, None for all; ``build`` computes the mart's rows of the keys it is given.
+        """
+        if not self.store.is_current(name, INPUTS[name]):
+            keys = changed() if self.store.read(name) is not None else None
+            if keys is None:
+                self.store.write(name, build(None), inputs=INPUTS[name], part=self._part(key))
+            else:
+                keys = keys.checkpoint()
+                self.store.replace(name, build(keys), [key], self._part(key), keys, inputs=INPUTS[name])
+        self._keep(name, self.store.read(name))
+
+    def mart_order_campaign(self) -> None:
         """Recompute the customers with a changed order, interaction, profile or restaurant."""
         name, w = "mart_order_campaign", self.wh
-        old = self._stored(name)
-        if old is None:
-            self._save(name, w._build_mart_order_campaign(), mark=self.run_ts_text)
-            return
-        if self._is_current(name):
-            self._keep(name, old)
-            return
         orders = w["fact_order_transactions"]
-        touched = self._changed_since("fact_order_transactions", name).select("order_id").unionByName(
-            self._changed_since("fact_campaign_interactions", name).select("order_id"))
-        if not self.store.is_current(name, ["dim_restaurants"]):
-            same = w["dim_restaurants"].where(F.col(LOAD) <= ntz(self.store.mark(name)))
-            touched = touched.unionByName(orders.where(F.col("restaurant_id").isNotNull())
-                                          .join(same, "restaurant_id", "left_anti").select("order_id"))
-        touched = touched.distinct()
-        customers = (orders.join(touched, "order_id", "left_semi").select("customer_id")
-                     .unionByName(old.join(touched, "order_id", "left_semi").select("customer_id"))  # who had them before
-                     .unionByName(self._changed_since("dim_customers", name).select("customer_id")).distinct().checkpoint())
-        fresh = marts.mart_order_campaign(orders.join(customers, "customer_id", "left_semi"), w["dim_customers"],
-                                          w["fact_campaign_interactions"], w["dim_restaurants"])
-        path = self.store.stage(name, old.join(customers, "customer_id", "left_anti").unionByName(fresh))
-        new = self.spark.read.parquet(path)
-        months = new.unionByName(old).join(customers, "customer_id", "left_semi").select(
-            month_start("interaction_datetime").alias("report_month")).distinct()
-        self._note("campaign_month_changes", months, "mart_campaign_monthly")
-        self.store.commit(name, path, self.run_ts_text)
-        self._keep(name, new)
-
-    def _mart_campaign_monthly(self) -> None:
+
+        def customers() -> DataFrame | None:
+            own = self._changed(name, {"fact_order_transactions": "customer_id", "dim_customers": "customer_id"})
+            ordered = self._changed(name, {"fact_campaign_interactions": "order_id"})
+            places = self._changed(name, {"dim_restaurants": "restaurant_id"})
+            if own is None or ordered is None or places is None:
+                return None
+            met = [orders.join(rows, orders[column] == rows["changed"], "left_semi").select("customer_id")
+                   for column, rows in (("order_id", ordered), ("restaurant_id", places))]
+            return _union([own.withColumnRenamed("changed", "customer_id"), *met]).distinct()
+
+        self._refresh(name, "customer_id", customers, lambda some: marts.mart_order_campaign(
+            orders if some is None else orders.join(some, "customer_id", "left_semi"), w["dim_customers"],
+            w["fact_campaign_interactions"], w["dim_restaurants"]))
+
+    def mart_campaign_monthly(self) -> None:
         """Recompute the months in which an attributed order was added, changed or removed."""
         name, rows = "mart_campaign_monthly", self.wh["mart_order_campaign"]
-        old = self._stored(name)
-        months = None if old is None else self._noted("campaign_month_changes", name, "report_month")
-        if old is not None and self._is_current(name):
-            self._keep(name, old)
-        elif months is None:
-            self._save(name, marts.mart_campaign_monthly(rows), mark=self.run_ts_text)
-        else:
-            months = months.distinct()
-            recomputed = marts.mart_campaign_monthly(rows.join(
-                months, month_start("interaction_datetime") == months["report_month"], "left_semi"))
-            self._save(name, refresh_periods(old, recomputed, months, ["report_month"]), mark=self.run_ts_text)
-
-    def _mart_order_driver(self) -> None:
+        month = month_start("interaction_datetime")
+
+        def months() -> DataFrame | None:
+            changed = self.store.changes("mart_order_campaign", name)
+            return changed if changed is None else changed.where("campaign_id is not null").select(month.alias("report_month")).distinct()
+
+        self._refresh(name, "report_month", months, lambda some: marts.mart_campaign_monthly(
+            rows if some is None else rows.join(some, month.eqNullSafe(some["report_month"]), "left_semi")))
+
+    def mart_order_driver(self) -> None:
         """Recompute the orders whose order, status, ticket or driver rows changed."""
         name, w = "mart_order_driver", self.wh
-        old = self._stored(name)
-        if old is None:
-            self._save(name, w._build_mart_order_driver(), mark=self.run_ts_text)
-            return
-        if self._is_current(name):
-            self._keep(name, old)
-            return
-        orders = w["fact_order_transactions"]
-        affected = orders.join(self._changed_since("dim_drivers", name), "driver_sk", "left_semi").select("order_id")
-        for fact in ("fact_order_transactions", "fact_order_status", "fact_support_ticket"):
-            affected = affected.unionByName(self._changed_since(fact, name).select("order_id"))
-        moved = self._noted("ticket_order_changes", name, "order_id")
-        if moved is not None:
-            affected = affected.unionByName(moved)
-        affected = affected.where(F.col("order_id").isNotNull()).distinct().checkpoint()
-        fresh = marts.mart_order_driver(*[w[fact].join(affected, "order_id", "left_semi") for fact in (
-            "fact_order_transactions", "fact_order_status", "fact_support_ticket")], w["dim_drivers"])
-        self._save(name, old.join(affected, "order_id", "left_anti").unionByName(fresh), mark=self.run_ts_text)
+        facts = ("fact_order_transactions", "fact_order_status", "fact_support_ticket")
+
+        def orders() -> DataFrame | None:
+            own = self._changed(name, {fact: "order_id" for fact in facts})
+            drivers = self._changed(name, {"dim_drivers": "driver_sk"})
+            if own is None or drivers is None:
+                return None
+            driven = w[facts[0]].join(drivers, F.col("driver_sk") == F.col("changed"), "left_semi").select("order_id")
+            return own.withColumnRenamed("changed", "order_id").unionByName(driven).where("order_id is not null").distinct()
+
+        self._refresh(name, "order_id", orders, lambda some: marts.mart_order_driver(
+            *[w[fact] if some is None else w[fact].join(some, "order_id", "left_semi") for fact in facts], w["dim_drivers"]))
 
     def reports(self) -> None:
         for name in model.REPORTS:
@@ -347,12 +288,11 @@ class DailyRun:
 
     def tests(self) -> None:
         """Test the warehouse after each load; without one, the last results still stand."""
-        name = "warehouse_quality_suite"
-        if self.store.is_current(name, list(quality.WAREHOUSE_TESTS)):
-            self._keep(name, self._stored(name))
-            return
-        suite = quality.warehouse_quality_suite({t: self.wh[t] for t in quality.WAREHOUSE_TESTS})
-        self._save(name, suite.withColumn("run_ts", self.run_ts).coalesce(1))
+        name, tested = "warehouse_quality_suite", list(quality.WAREHOUSE_TESTS)
+        if not self.store.is_current(name, tested):
+            suite = quality.warehouse_quality_suite({t: self.wh[t] for t in tested})
+            self.store.write(name, suite.withColumn("run_ts", self.run_ts).coalesce(1), inputs=tested)
+        self._keep(name, self.store.read(name))
 
     def run(self) -> DataFrame:
         """Run every step; return one row per written table with its row count."""

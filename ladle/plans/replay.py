@@ -177,9 +177,9 @@ def run_daily_loads(spark: SparkSession, store: TableStore, order_transactions:
                 new = _one_load(chunk.where(F.col(LOAD_DAY) == F.lit(d)), new, mark, lookback_days)
                 mark = _max_time(new) if len(chunk_days) > 1 else mark
         path = store.stage(TARGET, new.repartition(F.col("order_id")))
-        written = spark.read.parquet(path)
+        written = spark.read.parquet(f"{store.root}/{path}")
         mark = _max_time(written)
-        store.commit(TARGET, path, f"{chunk_days[-1]}|{mark or ''}")
+        store.commit(TARGET, path, new.schema, f"{chunk_days[-1]}|{mark or ''}")
         stored = written
     return stored
 

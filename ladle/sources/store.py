@@ -1,112 +1,240 @@
-"""A folder of warehouse tables with atomic, versioned commits.
+"""A folder of warehouse tables with atomic, numbered commits and lists of what each one changed.
 
-Each write goes to a new folder; a table version becomes visible only when a
-commit record is appended to the store's commit log after the data is fully
-written. A job that stops mid-write leaves an unreferenced folder and no commit,
-so readers and restarts only ever see whole loads. Commit records may carry a
-load mark (a high-water value or the last applied load) that survives restarts.
+A table is a set of folders, its parts. A write adds new folders and then one record to the commit log, which
+names the folders that make up the table from then on. Folders in use are never written to, so readers see whole loads
+only, and a job that stops midway leaves folders that no record names.
+
+Commits carry one rising number over all tables of a store. It, not a clock, tells what is new: a table built from others
+keeps the number of each input's last change that it has seen, and asks for the rows changed since. One job at a
+time writes to a store.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LOAD_TIME = "dwh_load_dt"
+CHANGE = "change"
+PART = "part"
+PARTS_CONF = "spark.ladle.tableParts"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One record of the log: the table's state from ``number`` on.
+
+    ``changed`` is the last commit that changed rows; ``parts`` maps part names to folders, ``inputs`` input tables to the
+    ``changed`` number seen of each; ``changes`` is the folder with the changed rows, None after a full write.
+    """
+    table_name: str
+    number: int
+    changed: int
+    schema: str
+    parts: dict[str, str] = field(default_factory=dict)
+    changes: str | None = None
+    mark: str | None = None
+    inputs: dict[str, int] = field(default_factory=dict)
+
+
+_NAMES = T.MapType(T.StringType(), T.StringType())
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
+    T.StructField("number", T.LongType()),
+    T.StructField("changed", T.LongType()),
+    T.StructField("schema", T.StringType()),
+    T.StructField("parts", _NAMES),
+    T.StructField("changes", T.StringType()),
     T.StructField("mark", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
+    T.StructField("inputs", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
+def key_part(spark: SparkSession, keys: Sequence[str], parts: int | None = None) -> Column:
+    """The part a row belongs to by its key: one of ``spark.ladle.tableParts`` (8 unless set).
+
+    A change rewrites the parts it lies in, so large tables want parts of a few gigabytes.
+    """
+    return F.pmod(F.xxhash64(*keys), F.lit(parts or int(spark.conf.get(PARTS_CONF, "8")))).cast("string")
+
+
+def _same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys``, NULLs equal."""
+    named = right.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    on = F.lit(True)
+    for k in keys:
+        on = on & left[k].eqNullSafe(named[f"_{k}"])
+    return left.join(named, on, how)
+
+
 class TableStore:
-    """Versioned Parquet tables under ``root`` (a shared folder on a cluster)."""
+    """Numbered Parquet tables under ``root`` (a shared folder on a cluster)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_commits"
-        self._heads = self._read_heads()
+        self._heads: dict[str, Commit] = {}
+        self._changes: dict[str, list[tuple[int, str | None]]] = {}
+        self._read_log()
 
-    def _read_heads(self) -> dict[str, dict]:
+    def _read_log(self) -> None:
+        state = F.struct(*[f.name for f in _LOG_SCHEMA.fields])
+        change = F.when(F.col("changed") == F.col("number"), F.struct("number", "changes"))
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log)
-            latest = log.groupBy("table_name").agg(
-                F.max_by(F.struct("version", "path", "mark", "committed_at"), "version").alias("h"))
-            rows = latest.collect()  # one row per table: commit metadata, not data
+            # One row per table: commit metadata, not data.
+            rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log).groupBy("table_name").agg(
+                F.max_by(state, "number").alias("head"), F.array_sort(F.collect_list(change)).alias("changes")).collect()
         except Exception as exc:  # an empty store has no log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
+                return
             raise
-        return {r.table_name: r.h.asDict() for r in rows}
+        for row in rows:
+            head = row["head"].asDict()
+            self._heads[row.table_name] = Commit(**head | {"parts": head["parts"] or {}, "inputs": head["inputs"] or {}})
+            self._changes[row.table_name] = [tuple(c) for c in row.changes]
 
     def tables(self) -> list[str]:
         return sorted(self._heads)
 
     def version(self, name: str) -> int:
-        return self._heads.get(name, {}).get("version", 0)
+        """Number of the table's latest commit, 0 without one."""
+        return self._heads[name].number if name in self._heads else 0
+
+    def last_change(self, name: str) -> int:
+        """Number of the latest commit that changed rows of the table."""
+        return self._heads[name].changed if name in self._heads else 0
 
     def mark(self, name: str) -> str | None:
-        return self._heads.get(name, {}).get("mark")
+        return self._heads[name].mark if name in self._heads else None
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The folders that make up the table now, by part."""
+        return dict(self._heads[name].parts) if name in self._heads else {}
 
     def is_current(self, name: str, inputs: Sequence[str]) -> bool:
-        """Whether ``name`` was committed after the latest commit of each of ``inputs``."""
+        """Whether ``name`` has seen the last change of each of ``inputs``."""
         own = self._heads.get(name)
-        return own is not None and all(self._heads[i]["committed_at"] < own["committed_at"] for i in inputs)
+        return own is not None and all(own.inputs.get(i) == self.last_change(i) for i in inputs)
 
-    def read(self, name: str) -> DataFrame | None:
+    def read(self, name: str, parts: Callable[[str], bool] = lambda part: True) -> DataFrame | None:
+        """The table's rows, or those of the parts that ``parts`` picks by name; None if it was never written."""
         head = self._heads.get(name)
         if head is None:
             return None
-        return self.spark.read.parquet(head["path"])
+        schema = T.StructType.fromJson(json.loads(head.schema))
+        return self._rows(schema, [path for part, path in sorted(head.parts.items()) if parts(part)])
+
+    def _rows(self, schema: T.StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in paths])
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              mark: str | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and commit it; return the stored table."""
-        path = self.stage(name, df, partition_by)
-        self.commit(name, path, mark)
-        return self.spark.read.parquet(path)
+    def changes(self, name: str, consumer: str) -> DataFrame | None:
+        """Rows that changes of ``name`` took out (``change`` -1) or put in (1) since ``consumer`` last saw it.
 
-    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        None if that can't be told: the consumer never saw the table, or it was written in full since.
+        """
+        seen = self._heads[consumer].inputs.get(name) if consumer in self._heads else None
+        if seen is None:
+            return None
+        later = [path for number, path in self._changes[name] if number > seen]
+        if None in later:
+            return None
+        schema = T.StructType.fromJson(json.loads(self._heads[name].schema)).add(CHANGE, T.IntegerType())
+        return self._rows(schema, later)
+
+    # writing
+    def write(self, name: str, df: DataFrame, mark: str | None = None, inputs: Sequence[str] = (),
+              part: Column | None = None) -> DataFrame:
+        """Write ``df`` as the whole of ``name`` and commit it; return the stored table.
+
+        ``part`` gives the part of each row, for tables that :meth:`replace` will change.
+        """
+        if part is None:
+            self.commit(name, self.stage(name, df), df.schema, mark, inputs)
+        else:
+            self._commit(name, df.schema, self._write_parts(name, df, part), None, mark, self._seen(inputs))
+        return self.read(name)
+
+    def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder for ``name`` without publishing it; return the folder."""
-        version = self.version(name) + 1
-        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = self._new_folder(name)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{path}")
         return path
 
-    def write_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
-                         mark: str | None = None) -> DataFrame:
-        """Replace only the partitions present in ``df`` of a partitioned table.
+    def commit(self, name: str, path: str, schema: T.StructType, mark: str | None = None, inputs: Sequence[str] = ()) -> None:
+        """Publish a staged folder as the whole of ``name``."""
+        self._commit(name, schema, {"all": path}, None, mark, self._seen(inputs))
+
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str], part: Column, replaced: DataFrame | None = None,
+                old: DataFrame | None = None, mark: str | None = None, inputs: Sequence[str] = ()) -> DataFrame:
+        """Replace the stored rows of some keys by ``rows``, rewriting only parts in which a row differs.
 
-        The rows are first staged to their own folder (so the table is never
-        read and overwritten by one job), then copied over the table's
-        partitions with dynamic partition overwrite, and the load is committed.
-        A run stopped midway is repaired by applying the same load again.
+        ``replaced`` names the keys whose rows go (those of ``rows`` by default), ``old`` their stored rows if the caller has
+        them. Keys whose rows stay the same but for the load time are left as they are. The rows taken out and put in
+        are kept as the commit's list of changes. ``part`` must follow from a row's columns alone.
         """
-        path = self._heads.get(name, {}).get("path") or f"{self.root}/{name}/current"
-        staged = self.stage(f"{name}__batch", df, partition_by)
-        (self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-             .parquet(path))
-        self.commit(name, path, mark)
-        return self.spark.read.parquet(path)
-
-    def commit(self, name: str, path: str, mark: str | None = None) -> None:
-        """Publish a staged folder as the next version of ``name``, with an optional load mark."""
-        self._commit(name, self.version(name) + 1, path, mark)
-
-    def _commit(self, name: str, version: int, path: str, mark: str | None) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="microseconds")
-        rec = self.spark.createDataFrame([(name, version, path, mark, now)], _LOG_SCHEMA)
-        rec.coalesce(1).write.mode("append").json(self._log)
-        self._heads[name] = {"version": version, "path": path, "mark": mark, "committed_at": now}
+        seen = self._seen(inputs)
+        stored = self.read(name)
+        if stored is None:
+            return self.write(name, rows, mark, inputs, part)
+        if old is None:
+            old = _same(stored, rows if replaced is None else replaced, keys, "left_semi")
+        both = old.select(stored.columns).withColumn(CHANGE, F.lit(-1)).unionByName(
+            rows.select(stored.columns).withColumn(CHANGE, F.lit(1)))
+        both = self._kept(f"{name}/compared", both)
+        values = [c for c in stored.columns if c != LOAD_TIME]
+        differing = both.groupBy(*values).agg(F.sum(CHANGE).alias("more")).where("more <> 0")
+        path = self._new_folder(f"{name}/changes")
+        _same(both, differing, keys, "left_semi").write.parquet(f"{self.root}/{path}")
+        changes = self._rows(both.schema, [path])
+        touched = {r.part for r in changes.select(part.alias(PART)).distinct().collect()}  # names of parts
+        head = self._heads[name]
+        if not touched:
+            self._commit(name, stored.schema, head.parts, None, mark, seen, changed=head.changed)
+            return self.read(name)
+        rest = _same(self.read(name, touched.__contains__), changes, keys, "left_anti")
+        fresh = rest.unionByName(changes.where(F.col(CHANGE) == 1).drop(CHANGE))
+        parts = {p: at for p, at in head.parts.items() if p not in touched} | self._write_parts(name, fresh, part)
+        self._commit(name, stored.schema, parts, path, mark, seen)
+        return self.read(name)
+
+    def confirm(self, name: str, mark: str | None = None, inputs: Sequence[str] = ()) -> None:
+        """Note that ``name`` needs no change for its inputs as they are now."""
+        head = self._heads[name]
+        self._commit(name, T.StructType.fromJson(json.loads(head.schema)), head.parts, None, mark, self._seen(inputs), changed=head.changed)
+
+    def _seen(self, inputs: Sequence[str]) -> dict[str, int]:
+        return {i: self.last_change(i) for i in inputs}
+
+    def _new_folder(self, label: str) -> str:
+        return f"{label}/{uuid.uuid4().hex[:12]}"
+
+    def _kept(self, label: str, df: DataFrame) -> DataFrame:
+        path = self._new_folder(label)
+        df.write.parquet(f"{self.root}/{path}")
+        return self._rows(df.schema, [path])
+
+    def _write_parts(self, name: str, df: DataFrame, part: Column) -> dict[str, str]:
+        """Write rows to one folder for each part; return the folders by part."""
+        path = self._new_folder(name)
+        # Rebalancing gathers a part's rows and splits parts that are too large for one task.
+        df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{path}")
+        written = self.spark.read.schema(T.StructType([T.StructField(PART, T.StringType())])).parquet(f"{self.root}/{path}")
+        return {r.part: f"{path}/{PART}={r.part}" for r in written.distinct().collect()}
+
+    def _commit(self, name: str, schema: T.StructType, parts: dict[str, str], changes: str | None, mark: str | None,
+                inputs: dict[str, int], changed: int | None = None) -> None:
+        number = 1 + max((c.number for c in self._heads.values()), default=0)
+        record = Commit(name, number, changed or number, schema.json(), parts, changes, mark, inputs)
+        self.spark.createDataFrame([asdict(record)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        self._heads[name] = record
+        if record.changed == number:
+            self._changes.setdefault(name, []).append((number, changes))

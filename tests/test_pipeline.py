@@ -43,39 +43,49 @@ def test_published_views_answer_sql(spark, tiny):
     assert total == spark.sql("SELECT sum(order_count) AS n FROM mart_zone_hour").first().n
 
 
-def test_rerun_rewrites_only_touched_months(spark, tiny, tmp_path):
+def test_a_changed_row_rewrites_one_part(spark, tiny, tmp_path):
     import datetime as dt
-    import os
 
-    from ladle.sources.raw import RAW_TABLES, RawTables
+    from ladle.sources.raw import RawTables
 
-    raw = RawTables(spark, tiny)
-    landing = tmp_path / "landing"
-    for t in RAW_TABLES:
-        raw[t].write.parquet(str(landing / f"{t}.parquet"))
-    root = fresh_dir(spark, "months-test")
-    DailyRun(spark, str(landing), root, run_ts="2025-02-01 00:00:00").run()
-    fact_dir = os.path.join(root, "fact_order_transactions", "current")
-
-    def snapshot():
-        return {d: sorted(os.listdir(os.path.join(fact_dir, d)))
-                for d in os.listdir(fact_dir) if d.startswith("order_month=")}
-    before = snapshot()
+    root = fresh_dir(spark, "parts-test")
+    first = DailyRun(spark, tiny, root, run_ts="2025-02-01 00:00:00")
+    first.snapshots()
+    first.dimensions()
+    first.facts()
+    before = first.store.parts("fact_order_transactions")
     # A made-up re-landing of the newest order with a corrected price, one day later.
-    latest = jobs.orders_latest_version(spark, str(landing)).orderBy(
-        F.col("order_datetime").desc_nulls_last()).limit(1)
+    raw = RawTables(spark, tiny)
+    latest = jobs.orders_latest_version(spark, tiny).orderBy(F.col("order_datetime").desc_nulls_last()).limit(1)
     row = latest.first()
     relanded = latest.withColumn("total_amount", (F.col("total_amount") + 1).cast("decimal(10,2)")).withColumn(
-        "ingested_at", F.lit((row.ingested_at + dt.timedelta(days=1)).isoformat(sep=" "))
-        .cast("timestamp_ntz"))
-    relanded.select(*raw["order_transactions"].columns).write.mode("append").parquet(
-        str(landing / "order_transactions.parquet"))
-    second = DailyRun(spark, str(landing), root, run_ts="2025-02-02 00:00:00")
-    second.run()
-    after = snapshot()
-    month = f"order_month={row.order_datetime.date().replace(day=1)}"
-    assert {d for d in before if before[d] != after.get(d)} == {month}
+        "ingested_at", F.lit((row.ingested_at + dt.timedelta(days=1)).isoformat(sep=" ")).cast("timestamp_ntz"))
+    landed = raw["order_transactions"]
+    raw.override("order_transactions", landed.unionByName(relanded.select(landed.columns)))
+    second = DailyRun(spark, tiny, root, run_ts="2025-02-02 00:00:00", raw=raw)
+    second.snapshots()
+    second.dimensions()
+    second.facts()
+    after = second.store.parts("fact_order_transactions")
+    assert [p[:7] for p in after if after[p] != before.get(p)] == [str(row.order_datetime)[:7]]
     stored = second.wh["fact_order_transactions"].where(F.col("order_id") == row.order_id)
     assert {r.total_amount for r in stored.collect()} == {row.total_amount + 1}
-    assert second.wh["fact_order_transactions"].count() == \
-        jobs.fact_order_transactions(spark, str(landing)).count()
+    assert stored.sparkSession.read.parquet(f"{root}/{before[next(iter(before))]}").count() > 0  # earlier readers keep their files
+
+
+def test_runs_with_equal_or_earlier_times_lose_nothing(spark, tiny):
+    """Three runs over a growing landing, the second at the time of the first and the third before it."""
+    from ladle.plans.model import DIMENSIONS, FACTS, Warehouse
+    from ladle.plans.recovery import landed_before
+
+    root = fresh_dir(spark, "equal-times-test")
+    for cut, when in (("2024-06-01", "2025-01-01"), ("2024-10-01", "2025-01-01"), ("2030-01-01", "2020-01-01")):
+        run = DailyRun(spark, tiny, root, f"{when} 00:00:00", landed_before(spark, tiny, f"{cut} 00:00:00"))
+        run.snapshots()
+        run.dimensions()
+        run.facts()
+        run.marts()
+    full = Warehouse.from_landing(spark, tiny)
+    for name in DIMENSIONS + FACTS + ["mart_order_campaign", "mart_campaign_monthly", "mart_order_driver"]:
+        want = full[name].drop("dwh_load_dt")
+        assert rows(run.wh[name].select(want.columns)) == rows(want), name
