@@ -396,15 +396,15 @@ def conversion_propensity_model(spark: SparkSession, landing_dir: str) -> DataFr
 
 
 def mart_order_driver_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Order-driver mart as maintained through daily incremental warehouse runs."""
-    from ladle.plans import replay
-    return replay.mart_order_driver_after_daily_runs(_wh(spark, landing_dir))
+    """Order-driver mart as incremental warehouse runs keep it, equal to a full build."""
+    from ladle.plans import upkeep
+    return upkeep.mart_order_driver_incremental(spark, landing_dir)
 
 
 def campaign_monthly_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Monthly campaign mart as maintained through daily incremental warehouse runs."""
-    from ladle.plans import replay
-    return replay.campaign_monthly_after_daily_runs(_wh(spark, landing_dir))
+    """Monthly campaign mart as incremental warehouse runs keep it, equal to a full build."""
+    from ladle.plans import upkeep
+    return upkeep.campaign_monthly_incremental(spark, landing_dir)
 
 
 def driver_utilization_daily(spark: SparkSession, landing_dir: str) -> DataFrame:

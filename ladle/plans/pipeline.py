@@ -151,24 +151,27 @@ class DailyRun:
             gone = None if stored is None else stored.select(key).unionByName(now.select(key))
             self._keep(name, self.store.replace(name, now, [key], self._part(key), gone))
 
-    def facts(self) -> None:
-        dc, dd, r, ts = self.wh["dim_customers"], self.wh["dim_drivers"], self.raw, self.run_ts
+    def facts(self, names: Sequence[str] = tuple(model.FACTS)) -> None:
+        """Load the named facts (all by default)."""
+        dc, dd, ts = self.wh["dim_customers"], self.wh["dim_drivers"], self.run_ts
         both = {"customer_id": "dim_customers", "driver_id": "dim_drivers"}
         customer, driver = {"customer_id": "dim_customers"}, {"driver_id": "dim_drivers"}
-        self._load_fact("fact_order_transactions", r["order_transactions"], "order_id", both,
-                        lambda src: wh.fact_order_transactions(src, dc, dd, ts), wh.orders_latest_version)
-        self._load_fact("fact_order_status", r["order_status_logs"], "log_id", {},
-                        lambda src: wh.fact_order_status(src, ts))
-        self._load_fact("fact_ticket_status", r["support_ticket_status_logs"], "log_id", {},
-                        lambda src: wh.fact_ticket_status(src, ts))
-        self._load_fact("fact_campaign_interactions", r["campaign_interactions"], "interaction_id", customer,
-                        lambda src: wh.fact_campaign_interactions(src, dc, ts))
-        self._load_fact("fact_customer_session", r["customer_app_sessions"], "session_id", customer,
-                        lambda src: wh.fact_customer_session(src, dc, ts))
-        self._load_fact("fact_driver_incentive", r["driver_incentive_logs"], "log_id", driver,
-                        lambda src: wh.fact_driver_incentive(src, dd, ts))
-        self._load_fact("fact_support_ticket", r["support_tickets"], "ticket_id", both,
-                        lambda src: wh.fact_support_ticket(src, dc, dd, ts), wh.tickets_latest_version)
+        steps = {
+            "fact_order_transactions": ("order_transactions", "order_id", both,
+                                        lambda src: wh.fact_order_transactions(src, dc, dd, ts), wh.orders_latest_version),
+            "fact_order_status": ("order_status_logs", "log_id", {}, lambda src: wh.fact_order_status(src, ts)),
+            "fact_ticket_status": ("support_ticket_status_logs", "log_id", {}, lambda src: wh.fact_ticket_status(src, ts)),
+            "fact_campaign_interactions": ("campaign_interactions", "interaction_id", customer,
+                                           lambda src: wh.fact_campaign_interactions(src, dc, ts)),
+            "fact_customer_session": ("customer_app_sessions", "session_id", customer,
+                                      lambda src: wh.fact_customer_session(src, dc, ts)),
+            "fact_driver_incentive": ("driver_incentive_logs", "log_id", driver, lambda src: wh.fact_driver_incentive(src, dd, ts)),
+            "fact_support_ticket": ("support_tickets", "ticket_id", both,
+                                    lambda src: wh.fact_support_ticket(src, dc, dd, ts), wh.tickets_latest_version),
+        }
+        for name in names:
+            landing, *how = steps[name]
+            self._load_fact(name, self.raw[landing], *how)
 
     def _load_fact(self, name: str, landed: DataFrame, key: str, versions: dict[str, str],
                    build: Callable[[DataFrame], DataFrame],

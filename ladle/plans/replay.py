@@ -5,25 +5,25 @@ each later load keeps rows whose ``order_datetime`` is at or after the table's
 high-water mark ``M`` minus the lookback, then upserts them by ``order_id``
 (latest ``ingested_at`` wins).
 
-Because a stored order is only replaced by a row kept in a later load, ``M``
-after a load is ``max(M, newest order time of the load)`` whenever no landing of
-an order carries an earlier (or missing) order time than one before it. Under
-that condition a whole run of loads is one bulk plan: a running max over a small
-per-day table, one broadcast join of it to the rows, and a latest-row window.
-The condition is checked on the data; when it fails the loads run one by one.
+``M`` may also fall, when an order lands again with an earlier time and replaces the newest row. So the marks of all
+loads are computed together: marks decide which rows are kept, and the kept rows give the marks. A mark depends on
+earlier loads only, so repeating this from any first guess settles the marks from the first load on, and marks that no
+longer change are those of load after load. Two or three rounds do, whatever the number of loads.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladle.operators.keys import latest_per_key
-from ladle.session import checkpoint_root
 from ladle.sources.store import TableStore
 
 REPLAY_COLUMNS = ["order_id", "order_datetime", "order_status", "total_amount", "ingested_at"]
 LOAD_DAY = "load_day"
+MARKS = "load_day date, mark timestamp_ntz, first boolean"
 
 
 def landed_by_day(order_transactions: DataFrame) -> DataFrame:
@@ -31,76 +31,71 @@ def landed_by_day(order_transactions: DataFrame) -> DataFrame:
     return order_transactions.distinct().withColumn(LOAD_DAY, F.to_date("ingested_at"))
 
 
-def _relanding_lowers_time(rows: DataFrame, stored: DataFrame | None, key: str = "order_id",
-                           ts: str = "order_datetime") -> DataFrame:
-    """Landings that could lower the stored maximum time when they replace a key's row.
+def _kept(rows: DataFrame, marks: list[tuple], lookback_days: int, ts: str) -> DataFrame:
+    """Rows that the loads keep under these marks (one for each load day, so safe to broadcast)."""
+    days = F.broadcast(rows.sparkSession.createDataFrame(marks, MARKS))
+    late = F.col(ts) < F.col("mark") - F.make_interval(days=F.lit(lookback_days))
+    return rows.join(days, LOAD_DAY).where(F.col("first") | (F.col(ts).isNotNull() & ~F.coalesce(late, F.lit(False)))).drop("mark", "first")
+
+
+def _marks_given(kept: DataFrame, days: list[dt.date], key: str, ts: str) -> dict[dt.date, dt.datetime]:
+    """The greatest stored time before each load, if ``kept`` are the rows that the loads store.
+
+    A row counts from the day after its load to the day when the key's next row replaces it. Rows are first summed up by
+    those two days, so what is spread over the days is bounded by the calendar.
+    """
+    stored = kept.groupBy(key, LOAD_DAY).agg(F.max(F.struct("ingested_at", ts)).alias("row"))
+    until = F.lead(LOAD_DAY).over(Window.partitionBy(key).orderBy(LOAD_DAY))
+    spans = stored.select(LOAD_DAY, until.alias("until"), F.col(f"row.{ts}").alias("time")).groupBy(LOAD_DAY, "until").agg(
+        F.max("time").alias("time"))
+    last = F.coalesce("until", F.lit(days[-1]))
+    standing = spans.where(F.col(LOAD_DAY) < last).select(
+        F.explode(F.sequence(F.date_add(LOAD_DAY, 1), last)).alias("day"), "time").groupBy("day").agg(F.max("time").alias("time"))
+    return {r.day: r.time for r in standing.collect()}  # one row for each calendar day
+
 
-    A landing with an earlier time than a previous landing of the same key can;
-    one with no time can only inside the first load, since later loads drop rows
-    without a time.
+def daily_marks(rows: DataFrame, lookback_days: int, key: str = "order_id", ts: str = "order_datetime",
+                stored: DataFrame | None = None) -> list[tuple]:
+    """Each load day with the high-water mark before it, and whether it is the first load.
+
+    ``stored`` is the table that earlier loads left, whose rows all count.
     """
-    r = rows.select(key, ts, "ingested_at", LOAD_DAY)
+    rows = rows.select(key, ts, "ingested_at", LOAD_DAY)
+    newest = {r[0]: r[1] for r in rows.groupBy(LOAD_DAY).agg(F.max(ts)).collect()}  # one row for each load day
+    days = sorted(newest)
+    if not days:
+        return []
+    before = None
     if stored is not None:
-        r = r.unionByName(stored.select(key, ts, "ingested_at")
-                                .withColumn(LOAD_DAY, F.lit(None).cast("date")))
-    w = Window.partitionBy(key).orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.col("_prev")
-    first_day = F.lit(None).cast("date") if stored is not None else \
-        rows.select(F.min(LOAD_DAY)).scalar()
-    lowers = (F.col(ts) < prev) | (F.col(ts).isNull() & (F.col(LOAD_DAY) == first_day))
-    return r.withColumn("_prev", F.max(ts).over(w)).where(prev.isNotNull() & lowers)
-
-
-def _bulk_loads(rows: DataFrame, stored: DataFrame | None, mark, lookback_days: int,
-                key: str = "order_id", ts: str = "order_datetime",
-                columns=REPLAY_COLUMNS) -> DataFrame:
-    """Apply every load in ``rows`` at once (exact when re-landings never lower a key's time)."""
-    per_day = rows.groupBy(LOAD_DAY).agg(F.max(ts).alias("_day_max"))
-    earlier = Window.orderBy(LOAD_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    m = F.max("_day_max").over(earlier)
-    if mark is not None:
-        m = F.greatest(m, F.lit(mark).cast("timestamp_ntz"))
-    first_load = F.lit(stored is None) & (F.row_number().over(Window.orderBy(LOAD_DAY)) == 1)
-    # One row per calendar day of the run: a bounded table, safe to broadcast.
-    days = per_day.select(LOAD_DAY, m.alias("_m"), first_load.alias("_first"))
-    lo = F.col("_m") - F.make_interval(days=F.lit(lookback_days))
-    kept = (rows.join(F.broadcast(days), LOAD_DAY)
-                .where(F.col("_first") | (F.col(ts) >= lo)
-                       | (F.col("_m").isNull() & F.col(ts).isNotNull())))
-    batch = kept.select(*columns)
+        before = stored.select(key, ts, "ingested_at").withColumn(LOAD_DAY, F.lit(days[0] - dt.timedelta(days=1)))
+    marks, top = {}, None
+    for day in days:  # first guess: times never fall
+        marks[day] = top
+        top = max(filter(None, (top, newest[day])), default=None)
+    while True:
+        listed = [(day, marks.get(day), stored is None and day == days[0]) for day in days]
+        kept = _kept(rows, listed, lookback_days, ts)
+        found = _marks_given(kept if before is None else kept.unionByName(before), days, key, ts)
+        if all(found.get(day) == marks.get(day) for day in days):
+            return listed
+        marks = found
+
+
+def apply_loads(rows: DataFrame, lookback_days: int, key: str = "order_id", ts: str = "order_datetime", columns=REPLAY_COLUMNS,
+                stored: DataFrame | None = None) -> DataFrame:
+    """The table that the loads in ``rows`` leave, on top of ``stored``."""
+    batch = _kept(rows, daily_marks(rows, lookback_days, key, ts, stored), lookback_days, ts).select(*columns)
     if stored is not None:
         batch = stored.select(*columns).unionByName(batch)
     return latest_per_key(batch, [key], ["ingested_at"]).select(*columns)
 
 
-def _one_load(day_rows: DataFrame, stored: DataFrame | None, mark, lookback_days: int,
-              key: str = "order_id", ts: str = "order_datetime",
-              columns=REPLAY_COLUMNS) -> DataFrame:
-    if stored is None:
-        batch = day_rows
-    elif mark is None:
-        batch = day_rows.where(F.col(ts).isNotNull())
-    else:
-        lo = F.lit(mark).cast("timestamp_ntz") - F.make_interval(days=F.lit(lookback_days))
-        batch = day_rows.where(F.col(ts) >= lo)
-    batch = latest_per_key(batch.select(*columns), [key], ["ingested_at"])
-    if stored is None:
-        return batch
-    return stored.join(batch.select(key), key, "left_anti").unionByName(batch)
-
-
-def _max_time(df: DataFrame, ts: str = "order_datetime"):
-    return df.agg(F.max(ts).cast("string").alias("m")).first().m
-
-
 def replay(order_transactions: DataFrame, lookback_days: int = 3) -> DataFrame:
-    """The order table that daily incremental loads leave, computed in one plan when exact."""
-    return after_daily_loads(order_transactions, "order_id", "order_datetime", lookback_days,
-                             REPLAY_COLUMNS)
+    """The order table that daily incremental loads leave."""
+    return after_daily_loads(order_transactions, "order_id", "order_datetime", lookback_days, REPLAY_COLUMNS)
 
 
-def after_daily_loads(landed: DataFrame, key: str, ts: str, lookback_days: int,
-                      columns=None) -> DataFrame:
+def after_daily_loads(landed: DataFrame, key: str, ts: str, lookback_days: int, columns=None) -> DataFrame:
     """The table that daily high-water loads of ``landed`` leave, upserted by ``key``.
 
     Loads are the calendar days of ``ingested_at``; each later load keeps rows
@@ -108,26 +103,7 @@ def after_daily_loads(landed: DataFrame, key: str, ts: str, lookback_days: int,
     latest landing of a key wins. ``columns`` (default: all) must include
     ``key``, ``ts`` and ``ingested_at``.
     """
-    columns = list(columns or landed.columns)
-    rows = landed_by_day(landed)
-    if _relanding_lowers_time(rows, None, key, ts).isEmpty():
-        return _bulk_loads(rows, None, None, lookback_days, key, ts, columns)
-    return _sequential(rows, lookback_days, key, ts, columns)
-
-
-def _sequential(rows: DataFrame, lookback_days: int, key: str = "order_id",
-                ts: str = "order_datetime", columns=REPLAY_COLUMNS) -> DataFrame:
-    """Load-by-load replay; lineage is cut with ``checkpoint()`` every few loads."""
-    checkpoint_root(rows.sparkSession)
-    days = [r[0] for r in rows.select(LOAD_DAY).distinct().orderBy(LOAD_DAY).collect()]
-    stored, mark = None, None
-    for i, d in enumerate(days):
-        stored = _one_load(rows.where(F.col(LOAD_DAY) == F.lit(d)), stored, mark, lookback_days,
-                           key, ts, columns)
-        if i % 10 == 9:
-            stored = stored.checkpoint()
-        mark = _max_time(stored, ts)
-    return stored
+    return apply_loads(landed_by_day(landed), lookback_days, key, ts, list(columns or landed.columns))
 
 
 def lookback_loss_audit(order_transactions: DataFrame, truth: DataFrame) -> DataFrame:
@@ -155,33 +131,23 @@ def run_daily_loads(spark: SparkSession, store: TableStore, order_transactions:
     water mark, so a restart resumes after the last committed load and a load
     already committed is never applied twice. A stop before a commit leaves the
     previous version in place. Pending loads are committed in groups of
-    ``loads_per_commit`` (all at once by default, one plan when exact);
+    ``loads_per_commit`` (all at once by default);
     ``max_loads`` stops after that many loads, as a scheduler's stop would.
     """
     rows = landed_by_day(order_transactions)
-    stored = store.read(TARGET)
-    last_day, mark = _parse_mark(store.mark(TARGET))
+    last_day, _ = _parse_mark(store.mark(TARGET))
     pending = rows if last_day is None else rows.where(F.col(LOAD_DAY) > F.lit(last_day).cast("date"))
     days = [r[0] for r in pending.select(LOAD_DAY).distinct().orderBy(LOAD_DAY).collect()]
     if max_loads is not None:
         days = days[:max_loads]
     step = loads_per_commit or max(len(days), 1)
     for i in range(0, len(days), step):
-        chunk_days = days[i:i + step]
-        chunk = pending.where(F.col(LOAD_DAY).isin(chunk_days))
-        if len(chunk_days) > 1 and _relanding_lowers_time(chunk, stored).isEmpty():
-            new = _bulk_loads(chunk, stored, mark, lookback_days)
-        else:
-            new = stored
-            for d in chunk_days:
-                new = _one_load(chunk.where(F.col(LOAD_DAY) == F.lit(d)), new, mark, lookback_days)
-                mark = _max_time(new) if len(chunk_days) > 1 else mark
-        path = store.stage(TARGET, new.repartition(F.col("order_id")))
-        written = spark.read.parquet(f"{store.root}/{path}")
-        mark = _max_time(written)
-        store.commit(TARGET, path, new.schema, f"{chunk_days[-1]}|{mark or ''}")
-        stored = written
-    return stored
+        chunk = pending.where(F.col(LOAD_DAY).between(days[i], days[min(i + step, len(days)) - 1]))
+        new = apply_loads(chunk, lookback_days, stored=store.read(TARGET))
+        path = store.stage(TARGET, new)
+        newest = spark.read.parquet(f"{store.root}/{path}").agg(F.max("order_datetime").cast("string")).first()[0]
+        store.commit(TARGET, path, new.schema, f"{days[min(i + step, len(days)) - 1]}|{newest or ''}")
+    return store.read(TARGET)
 
 
 def _parse_mark(text: str | None):
@@ -189,47 +155,3 @@ def _parse_mark(text: str | None):
         return None, None
     day, _, m = text.partition("|")
     return day, (m or None)
-
-
-def daily_loaded_facts(w) -> dict[str, DataFrame]:
-    """Order, status, ticket and interaction facts as a year of daily runs leaves them.
-
-    Each fact follows its own load rule (high-water column, lookback, upsert
-    key) over rows landed day by day; dimensions come from all master extracts.
-    Every fact is one bulk plan when exact, else replayed load by load.
-    """
-    from ladle.plans import warehouse as wh
-    raw, dc, dd = w.raw, w["dim_customers"], w["dim_drivers"]
-    orders = after_daily_loads(raw["order_transactions"], "order_id", "order_datetime", 3)
-    status = after_daily_loads(raw["order_status_logs"], "log_id", "status_datetime", 0)
-    tickets = after_daily_loads(raw["support_tickets"], "ticket_id", "opened_datetime", 3)
-    inter = after_daily_loads(raw["campaign_interactions"], "interaction_id",
-                              "interaction_datetime", 0)
-    return {
-        "fact_order_transactions": wh.fact_order_transactions(orders, dc, dd, w.run_ts),
-        "fact_order_status": wh.fact_order_status(status, w.run_ts),
-        "fact_support_ticket": wh.fact_support_ticket(tickets, dc, dd, w.run_ts),
-        "fact_campaign_interactions": wh.fact_campaign_interactions(inter, dc, w.run_ts),
-    }
-
-
-def mart_order_driver_after_daily_runs(w) -> DataFrame:
-    """The order-driver mart kept current through daily runs: the full mart over the loaded facts.
-
-    Refreshing the rows of every order whose inputs changed after each run
-    leaves exactly the full mart over the final facts, which is computed here
-    in one plan.
-    """
-    from ladle.plans import marts
-    f = daily_loaded_facts(w)
-    return marts.mart_order_driver(f["fact_order_transactions"], f["fact_order_status"],
-                                   f["fact_support_ticket"], w["dim_drivers"])
-
-
-def campaign_monthly_after_daily_runs(w) -> DataFrame:
-    """The monthly campaign mart kept current through daily runs, over the loaded facts."""
-    from ladle.plans import marts
-    f = daily_loaded_facts(w)
-    moc = marts.mart_order_campaign(f["fact_order_transactions"], w["dim_customers"],
-                                    f["fact_campaign_interactions"], w["dim_restaurants"])
-    return marts.mart_campaign_monthly(moc)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -11,6 +12,8 @@ from ladle.session import fresh_dir
 from ladle.sources.raw import RawTables
 from ladle.sources.store import TableStore
 
+from conftest import rows as in_order
+
 
 def brute_replay(rows, lookback_days):
     """Plain-Python daily loads: high-water mark, lookback, latest landing wins."""
@@ -41,10 +44,9 @@ def test_bulk_replay_matches_load_by_load(spark, odd, lookback):
     assert got == brute_replay(rows, lookback)
 
 
-def test_sequential_fallback_matches(spark):
+def test_marks_may_fall(spark):
     t = dt.datetime
-    # Made-up landings over five days; order 2 re-lands with an earlier order time,
-    # which forces the load-by-load path.
+    # Made-up landings over five days; order 2 lands again with an earlier order time.
     rows = [
         (1, t(2024, 1, 1, 10), "completed", None, t(2024, 1, 1, 12)),
         (2, t(2024, 1, 1, 11), None, None, t(2024, 1, 1, 13)),
@@ -59,13 +61,30 @@ def test_sequential_fallback_matches(spark):
     df = spark.createDataFrame(rows, "order_id bigint, order_datetime timestamp_ntz, "
                                "order_status string, total_amount decimal(10,2), "
                                "ingested_at timestamp_ntz")
-    assert not replay._relanding_lowers_time(replay.landed_by_day(df), None).isEmpty()
     for lookback in (0, 3):
         got = replay.replay(df, lookback)
         assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[0]) == \
             brute_replay(rows, lookback)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_any_landings_match_load_by_load(spark, seed):
+    """Invented orders that land again and again, with times that jump back and forth and sometimes lack."""
+    rng, start = random.Random(seed), dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        landed = start + dt.timedelta(days=rng.randrange(40), seconds=i)
+        time = None if rng.random() < 0.05 else landed + dt.timedelta(days=rng.choice([0, 0, -1, -2, -5, -20, 3]))
+        rows.append((rng.randrange(60), time, rng.choice(["completed", None]), None, landed))
+    df = spark.createDataFrame(rows, "order_id bigint, order_datetime timestamp_ntz, order_status string, total_amount decimal(10,2), "
+                                     "ingested_at timestamp_ntz")
+    want = brute_replay(rows, 3)
+    assert sorted((tuple(r) for r in replay.replay(df, 3).collect()), key=lambda r: r[0]) == want
+    store = TableStore(spark, fresh_dir(spark, "landings-test"))
+    in_steps = replay.run_daily_loads(spark, store, df, loads_per_commit=15)
+    assert sorted((tuple(r) for r in in_steps.collect()), key=lambda r: r[0]) == want
+
+
 def test_restart_resumes_and_skips_committed_loads(spark, tiny):
     df, rows = order_rows(spark, tiny)
     expected = brute_replay(rows, 3)
@@ -125,14 +144,13 @@ def test_daily_loads_of_other_facts(spark, odd, table, key, ts, lookback):
     assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[cols.index(key)]) == want
 
 
-def test_incremental_marts_run(spark, tiny):
+def test_marts_kept_current_equal_full_builds(spark, tiny):
     from ladle import jobs
-    mod = jobs.mart_order_driver_incremental(spark, tiny)
-    full = jobs.mart_order_driver(spark, tiny)
-    assert mod.columns == full.columns
-    assert 0 < mod.count() <= full.count()
-    monthly = jobs.campaign_monthly_incremental(spark, tiny)
-    assert monthly.columns == jobs.mart_campaign_monthly(spark, tiny).columns
+    for name in ("mart_order_driver", "mart_campaign_monthly"):
+        full = getattr(jobs, name)(spark, tiny)
+        kept = getattr(jobs, "mart_order_driver_incremental" if name == "mart_order_driver" else "campaign_monthly_incremental")(spark, tiny)
+        assert kept.columns == full.columns
+        assert in_order(kept) == in_order(full)
 
 
 def test_lookback_audit_matches_brute_force(spark, odd):
