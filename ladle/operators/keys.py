@@ -51,6 +51,38 @@ def _join_offsets(rows: DataFrame, offsets: DataFrame, key: str, bucketed: bool)
     return rows.join(offsets, (F.col("_slice") == F.col("_o_slice")) & same_key)
 
 
+HEAVY_ROWS = 1_000_000
+
+
+def heavy_keys(df: DataFrame, key: str, rows: int = HEAVY_ROWS) -> DataFrame | None:
+    """Keys with ``rows`` rows or more, too many to sort in one task; None if there are none.
+
+    There is at most one such key for every ``rows`` rows, so the list is small enough to broadcast.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= rows).select(key)
+    found = counts.collect()
+    return df.sparkSession.createDataFrame(found, counts.schema) if found else None
+
+
+def number_keys(df: DataFrame, key: str, order_by: Sequence[str], seq_col: str, heavy: DataFrame | None,
+                prev: dict[str, str] | None = None, bucket: Column | None = None) -> DataFrame:
+    """``row_number()`` per ``key`` in ``order_by`` order, where only ``heavy`` keys are cut into slices.
+
+    All other keys take a plain window: one shuffle, no table of offsets. ``heavy`` comes from :func:`heavy_keys`, possibly over a
+    cheaper table with the same keys. ``prev`` and ``bucket`` are those of :func:`number_within_key`.
+    """
+    window = Window.partitionBy(key).orderBy(*order_by)
+
+    def plain(rows: DataFrame) -> DataFrame:
+        before = {dst: F.lag(src).over(window) for src, dst in (prev or {}).items()}
+        return rows.withColumns({seq_col: F.row_number().over(window).cast("bigint"), **before})
+
+    if heavy is None:
+        return plain(df)
+    cut = number_within_key(df.join(F.broadcast(heavy), key, "left_semi"), key, order_by, seq_col, prev, bucket)
+    return plain(df.join(F.broadcast(heavy), key, "left_anti")).unionByName(cut)
+
+
 def number_within_key(df: DataFrame, key: str, order_by: Sequence[str], seq_col: str,
                       prev: dict[str, str] | None = None, bucket: Column | None = None) -> DataFrame:
     """``row_number()`` per ``key`` in ``order_by`` order, without one task per key.

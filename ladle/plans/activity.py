@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import hour_bucket, norm, round_to, whole_seconds
-from ladle.operators.keys import number_within_key, one_per_key
+from ladle.operators.keys import heavy_keys, number_keys, one_per_key
 from ladle.plans.marts import ORDER_STATUSES
 
 
@@ -32,8 +32,8 @@ def customer_order_sequence(orders: DataFrame) -> DataFrame:
     """Each customer's orders numbered in time with the day gap since the previous one."""
     o = orders.where(F.col("customer_id").isNotNull() & F.col("order_datetime").isNotNull()) \
               .select("order_id", "customer_id", "order_datetime")
-    seq = number_within_key(o, "customer_id", ["order_datetime", "order_id"], "order_seq",
-                            prev={"order_datetime": "_prev"}, bucket=hour_bucket("order_datetime"))
+    seq = number_keys(o, "customer_id", ["order_datetime", "order_id"], "order_seq", heavy_keys(o, "customer_id"),
+                      prev={"order_datetime": "_prev"}, bucket=hour_bucket("order_datetime"))
     return seq.select("order_id", "customer_id", "order_datetime", "order_seq",
                       (F.col("order_seq") == 1).alias("is_first_order"),
                       F.datediff(F.to_date("order_datetime"), F.to_date("_prev"))

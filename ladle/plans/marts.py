@@ -9,7 +9,7 @@ from ladle.functions.expressions import (
     MONEY_TOTAL, calendar_days, count_when, hour_slot, hours_crossed, mean_d2,
     hour_bucket, minutes_crossed, month_start, pct,
 )
-from ladle.operators.keys import number_within_key
+from ladle.operators.keys import number_keys
 
 ORDER_STATUSES = ["created", "accepted", "picked_up", "completed", "failed", "canceled"]
 
@@ -23,12 +23,12 @@ MART_ORDER_CAMPAIGN_COLUMNS = [
 
 
 def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interactions: DataFrame,
-                        dim_r: DataFrame, sequences: bool = True) -> DataFrame:
+                        dim_r: DataFrame, sequences: bool = True, heavy: DataFrame | None = None) -> DataFrame:
     """Orders attributed to campaign interactions, with each customer's order sequence.
 
     One row per order, customer version, interaction and restaurant row. The
     validated sequence is numbered over fact rows that are not pre-signup before
-    the joins; the plain sequence after them.
+    the joins; the plain sequence after them. ``heavy`` lists customers with too many orders for one task.
     """
     flag = F.col("customer_pre_signup_order")
     orders = fact_orders.select(
@@ -40,20 +40,19 @@ def mart_order_campaign(fact_orders: DataFrame, dim_c: DataFrame, fact_interacti
         return _attribute(orders.drop("customer_effective_start", "driver_effective_start",
                                       "customer_pre_signup_order"), dim_c, fact_interactions, dim_r) \
             .select(*[c for c in MART_ORDER_CAMPAIGN_COLUMNS if "sequence" not in c])
-    validated = number_within_key(
+    validated = number_keys(
         orders.where(~flag), "customer_id",
         ["order_datetime", "order_id", "customer_effective_start", "driver_effective_start"],
-        seq_name, bucket=hour_bucket("order_datetime"))
+        seq_name, heavy, bucket=hour_bucket("order_datetime"))
     orders = validated.unionByName(orders.where(flag).withColumn(seq_name, F.lit(None).cast("bigint"))) \
                       .drop("customer_effective_start", "driver_effective_start",
                             "customer_pre_signup_order")
     j = _attribute(orders, dim_c, fact_interactions, dim_r)
     tie_cols = [c for c in MART_ORDER_CAMPAIGN_COLUMNS
-                if c not in ("order_datetime", "customer_order_sequence",
-                             "customer_order_sequence_after_validate")]
+                if c not in ("order_datetime", "customer_order_sequence")]
     # ascending order puts NULLs first, as the numbering rule asks
-    j = number_within_key(j, "customer_id", ["order_datetime", *tie_cols], "customer_order_sequence",
-                          bucket=hour_bucket("order_datetime"))
+    j = number_keys(j, "customer_id", ["order_datetime", *tie_cols], "customer_order_sequence", heavy,
+                    bucket=hour_bucket("order_datetime"))
     return j.select(*MART_ORDER_CAMPAIGN_COLUMNS)
 
 

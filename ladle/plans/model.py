@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import ntz
+from ladle.operators.keys import heavy_keys
 from ladle.plans import marts, reports, warehouse as wh
+from ladle.session import checkpoint_root
 from ladle.sources.raw import RawTables
 
 RUN_TS_CONF = "spark.ladle.runTimestamp"
@@ -34,6 +36,8 @@ class Warehouse:
         self.run_ts_text = run_ts
         self.run_ts = ntz(run_ts)
         self._tables: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
+        self._heavy: list[DataFrame | None] = []
 
     @classmethod
     def from_landing(cls, spark: SparkSession, base_dir: str, run_ts: str | None = None):
@@ -42,8 +46,22 @@ class Warehouse:
     def use(self, name: str, df: DataFrame) -> DataFrame:
         """Serve ``name`` from ``df`` (e.g. the stored table) from now on."""
         self._tables[name] = df
+        self._stored.add(name)
         return df
 
+    def heavy_customers(self) -> DataFrame | None:
+        """Customers with too many orders to number in one task, counted on the landed rows."""
+        if not self._heavy:
+            self._heavy.append(heavy_keys(self.raw["order_transactions"], "customer_id"))
+        return self._heavy[0]
+
+    def settled(self, name: str) -> DataFrame:
+        """A table that one result needs several times: the stored one, or computed once and checkpointed."""
+        if name not in self._stored:
+            checkpoint_root(self.spark)
+            self.use(name, self[name].checkpoint())
+        return self[name]
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = getattr(self, f"_build_{name}")()
@@ -121,7 +139,7 @@ class Warehouse:
     def _build_mart_order_campaign(self):
         return marts.mart_order_campaign(self["fact_order_transactions"], self["dim_customers"],
                                          self["fact_campaign_interactions"],
-                                         self["dim_restaurants"])
+                                         self["dim_restaurants"], heavy=self.heavy_customers())
 
     def _build_order_campaign_rows(self):
         return marts.mart_order_campaign(self["fact_order_transactions"], self["dim_customers"],
@@ -182,8 +200,8 @@ class Warehouse:
                                            else self["mart_zone_hour"])
 
     def _build_report_incentive_impact(self):
-        return reports.report_incentive_impact(self["mart_incentive_detail"],
-                                               self["mart_order_driver"])
+        orders = self.settled("mart_order_driver")  # behind both the program measures and the baselines
+        return reports.report_incentive_impact(self["mart_incentive_detail"], orders)
 
     def _build_report_complaint_summary(self):
         return reports.report_complaint_summary(self["mart_ticket_detail"])

@@ -255,7 +255,7 @@ class DailyRun:
 
         self._refresh(name, "customer_id", customers, lambda some: marts.mart_order_campaign(
             orders if some is None else orders.join(some, "customer_id", "left_semi"), w["dim_customers"],
-            w["fact_campaign_interactions"], w["dim_restaurants"]))
+            w["fact_campaign_interactions"], w["dim_restaurants"], heavy=w.heavy_customers()))
 
     def mart_campaign_monthly(self) -> None:
         """Recompute the months in which an attributed order was added, changed or removed."""

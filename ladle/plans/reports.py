@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import (
@@ -33,41 +33,51 @@ def report_campaign_effectiveness(monthly: DataFrame, dim_camp: DataFrame) -> Da
 
 def report_customer_acquisition(moc: DataFrame, fact_sessions: DataFrame,
                                 dim_camp: DataFrame) -> DataFrame:
-    """New customers, order value, activity span and acquisition cost per campaign and platform."""
-    orders_span = moc.groupBy("customer_id").agg(
-        F.to_date(F.min("order_datetime")).alias("_first_order"),
-        F.to_date(F.max("order_datetime")).alias("_last_order"))
-    session_span = fact_sessions.groupBy("customer_id").agg(
-        F.to_date(F.min("session_start")).alias("_first_session"),
-        F.to_date(F.max("session_start")).alias("_last_session"))
-    rows = (moc.where(F.col("campaign_id").isNotNull())
-               .join(dim_camp.select("campaign_id", "channel"), "campaign_id", "left")
-               .join(orders_span, "customer_id", "left")
-               .join(session_span, "customer_id", "left"))
-    active = calendar_days("_first_order", F.greatest("_last_order", "_last_session"))
-    lead = calendar_days(F.least("_first_order", "_first_session"), "_first_order")
+    """New customers, order value, activity span and acquisition cost per campaign and platform.
+
+    Attributed orders are read once and summed up per customer, campaign and platform. Everything else follows from those
+    sums: a customer's first and last order over all campaigns, and on how many rows of a campaign the customer stands.
+    An order has one customer, so its distinct count adds up.
+    """
+    sums = moc.groupBy("customer_id", "campaign_id", "platform").agg(
+        F.count("*").alias("n"), F.min("order_datetime").alias("first"), F.max("order_datetime").alias("last"),
+        count_when(F.col("customer_order_sequence") == 1).alias("new"),
+        count_when(F.col("customer_order_sequence_after_validate") == 1).alias("new_valid"),
+        F.sum("total_amount").alias("amount"), F.count("total_amount").alias("priced"),
+        F.count_distinct("order_id").alias("orders"), F.sum("ad_cost").alias("cost"))
+    customer, campaign = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "campaign_id")
+    known = F.col("customer_id").isNotNull()
+    again = known & (F.sum("n").over(campaign) > 1) & (F.row_number().over(campaign.orderBy("platform")) == 1)
+    sums = sums.withColumns({
+        "first_order": F.when(known, F.to_date(F.min("first").over(customer))),
+        "last_order": F.when(known, F.to_date(F.max("last").over(customer))),
+        "repeats": again}).where(F.col("campaign_id").isNotNull())
+    sessions = fact_sessions.groupBy("customer_id").agg(
+        F.to_date(F.min("session_start")).alias("first_session"), F.to_date(F.max("session_start")).alias("last_session"))
+    rows = (sums.join(sessions, "customer_id", "left")
+                .join(dim_camp.select("campaign_id", "channel"), "campaign_id", "left")
+                .withColumn("active", calendar_days("first_order", F.greatest("last_order", "last_session")))
+                .withColumn("lead", calendar_days(F.least("first_order", "first_session"), "first_order")))
+
+    def mean_over_rows(days: str):
+        return ratio_d2(F.sum(F.col(days) * F.col("n")), F.sum(F.when(F.col(days).isNotNull(), F.col("n"))))
+
     g = rows.groupBy("campaign_id", "channel", "platform").agg(
-        count_when(F.col("customer_order_sequence") == 1).alias("new_customer_count"),
-        count_when(F.col("customer_order_sequence_after_validate") == 1)
-        .alias("first_orders_from_validate_customers_count"),
-        mean_d2("total_amount").alias("avg_order_value"),
-        F.count_distinct("order_id").alias("transaction_count"),
-        mean_d2(active).alias("avg_days_active_after_first_purchase"),
-        mean_d2(lead).alias("avg_days_from_first_interaction_to_purchase"),
-        F.sum("ad_cost").cast(MONEY_TOTAL).alias("ad_cost"))
-    repeaters = (moc.where(F.col("campaign_id").isNotNull())
-                    .groupBy("campaign_id", "customer_id").agg(F.count("*").alias("n"))
-                    .groupBy("campaign_id")
-                    .agg(F.nullif(count_when(F.col("customer_id").isNotNull() & (F.col("n") > 1)),
-                                  F.lit(0)).alias("repeat_customer_count")))
-    return (g.join(repeaters, "campaign_id", "left")
-             .withColumn("cost_of_customer_acquisition",
-                         ratio_d2("ad_cost", "new_customer_count"))
-             .select("campaign_id", "channel", "platform", "new_customer_count",
-                     "first_orders_from_validate_customers_count", "avg_order_value",
-                     "transaction_count", "avg_days_active_after_first_purchase",
-                     "avg_days_from_first_interaction_to_purchase", "ad_cost",
-                     "repeat_customer_count", "cost_of_customer_acquisition"))
+        F.sum("new").alias("new_customer_count"),
+        F.sum("new_valid").alias("first_orders_from_validate_customers_count"),
+        ratio_d2(F.sum("amount"), F.sum("priced")).alias("avg_order_value"),
+        F.sum("orders").alias("transaction_count"),
+        mean_over_rows("active").alias("avg_days_active_after_first_purchase"),
+        mean_over_rows("lead").alias("avg_days_from_first_interaction_to_purchase"),
+        F.sum("cost").cast(MONEY_TOTAL).alias("ad_cost"),
+        count_when(F.col("repeats")).alias("repeaters"))
+    repeaters = F.sum("repeaters").over(Window.partitionBy("campaign_id"))
+    return g.select("campaign_id", "channel", "platform", "new_customer_count",
+                    "first_orders_from_validate_customers_count", "avg_order_value",
+                    "transaction_count", "avg_days_active_after_first_purchase",
+                    "avg_days_from_first_interaction_to_purchase", "ad_cost",
+                    F.nullif(repeaters, F.lit(0)).alias("repeat_customer_count"),
+                    ratio_d2("ad_cost", "new_customer_count").alias("cost_of_customer_acquisition"))
 
 
 def report_retargeting_performance(moc: DataFrame, gap: DataFrame, dim_camp: DataFrame,
@@ -154,23 +164,23 @@ def report_zone_heatmap(zone_hour: DataFrame) -> DataFrame:
 def report_incentive_impact(incentive: DataFrame, mod: DataFrame) -> DataFrame:
     """Each incentive program beside the same measures over all orders.
 
-    The all-orders baseline is one global aggregate, used as a scalar subquery
-    (computed once, no join); the per-driver-day completion mean is a second
-    small aggregate folded into the same one-row result.
+    Orders are summed up once per driver and day; the baselines over all orders and over driver days both come from those sums, as one
+    row that a scalar subquery adds. An order has one driver and one time, so its distinct count adds up.
     """
-    n_orders = F.count_distinct("order_id")
-    per_driver_day = (mod.groupBy("driver_id", F.to_date("order_datetime").alias("d"))
-                         .agg(count_when(_lstatus("completed")).alias("n_done"))
-                         .agg(mean_d2("n_done").alias("v")))
-    base = mod.agg(
-        mean_d2("total_amount").alias("avg_total_amount"),
-        mean_d2("delivery_minute").alias("avg_delivery_minute"),
-        pct(count_when(_lstatus("completed")), n_orders).alias("percent_complete_rate"),
-        pct(count_when(_lstatus("canceled")), n_orders).alias("percent_canceled_rate"),
-        pct(count_when(F.col("is_late_delivery")), n_orders).alias("percent_late_order_count"),
-        F.count_distinct("driver_id").alias("drivers"))
+    days = mod.groupBy("driver_id", F.to_date("order_datetime").alias("day")).agg(
+        F.sum("total_amount").alias("amount"), F.count("total_amount").alias("priced"),
+        F.sum("delivery_minute").alias("minutes"), F.count("delivery_minute").alias("timed"),
+        count_when(_lstatus("completed")).alias("done"), count_when(_lstatus("canceled")).alias("canceled"),
+        count_when(F.col("is_late_delivery")).alias("late"), F.count_distinct("order_id").alias("orders"))
+    base = days.agg(
+        ratio_d2(F.sum("amount"), F.sum("priced")).alias("avg_total_amount"),
+        ratio_d2(F.sum("minutes"), F.sum("timed")).alias("avg_delivery_minute"),
+        pct(F.sum("done"), F.sum("orders")).alias("percent_complete_rate"),
+        pct(F.sum("canceled"), F.sum("orders")).alias("percent_canceled_rate"),
+        pct(F.sum("late"), F.sum("orders")).alias("percent_late_order_count"),
+        F.count_distinct("driver_id").alias("drivers"),
+        mean_d2("done").alias("per_driver_day"))
     b = base.select(F.struct(*base.columns)).scalar()
-    per_day = per_driver_day.select("v").scalar()
     return incentive.select(
         "incentive_program", "avg_total_amount_incentive_period",
         b.getField("avg_total_amount").alias("avg_total_amount"),
@@ -186,7 +196,7 @@ def report_incentive_impact(incentive: DataFrame, mod: DataFrame) -> DataFrame:
         "percent_late_order_count_incentive_period",
         b.getField("percent_late_order_count").alias("percent_late_order_count"),
         "avg_actual_deliveries_per_driver_incentive_period",
-        per_day.alias("avg_actual_deliveries_per_driver"))
+        b.getField("per_driver_day").alias("avg_actual_deliveries_per_driver"))
 
 
 def report_complaint_summary(tickets: DataFrame) -> DataFrame:

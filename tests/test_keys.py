@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ladle.operators.keys import latest_per_key, number_within_key, running_totals_within_key
+from ladle.operators.keys import heavy_keys, latest_per_key, number_keys, number_within_key, running_totals_within_key
 
 
 def test_number_within_key_matches_window(spark):
@@ -38,6 +38,20 @@ def test_number_within_key_matches_window(spark):
     assert slices > 1
 
 
+def test_only_heavy_keys_are_cut(spark):
+    base = dt.datetime(2024, 1, 1)
+    data = [(1 if i % 3 else i % 50, base + dt.timedelta(minutes=i // 2), i) for i in range(2000)]  # made up: key 1 holds two thirds
+    df = spark.createDataFrame(data, "k bigint, t timestamp_ntz, id bigint")
+    assert heavy_keys(df, "k", 5000) is None
+    heavy = heavy_keys(df, "k", 1000)
+    assert [r.k for r in heavy.collect()] == [1]
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = {r.id: (r.seq, r.before) for r in df.select("id", F.row_number().over(w).alias("seq"), F.lag("t").over(w).alias("before")).collect()}
+    for some in (None, heavy):
+        got = number_keys(df, "k", ["t", "id"], "seq", some, {"t": "before"}, F.floor(F.col("id") / 100))
+        assert {r.id: (r.seq, r.before) for r in got.collect()} == want
+
+
 def test_latest_per_key_takes_whole_row(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (2, 5, "c")], "k int, v int, s string")
     assert sorted(tuple(r) for r in latest_per_key(df, ["k"], ["v"]).collect()) == \
