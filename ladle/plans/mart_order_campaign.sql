@@ -25,7 +25,8 @@ SELECT order_id, order_datetime, order_status, delivery_zone, total_amount, paym
            PARTITION BY customer_id
            ORDER BY order_datetime NULLS FIRST, order_id NULLS FIRST, order_status NULLS FIRST,
                     delivery_zone NULLS FIRST, total_amount NULLS FIRST, payment_method NULLS FIRST,
-                    is_late_delivery NULLS FIRST, customer_id NULLS FIRST, signup_date NULLS FIRST,
+                    is_late_delivery NULLS FIRST, customer_id NULLS FIRST,
+                    seq_validated NULLS FIRST, signup_date NULLS FIRST,
                     referral_source NULLS FIRST, birth_year NULLS FIRST, gender NULLS FIRST,
                     restaurant_category NULLS FIRST, average_rating NULLS FIRST,
                     interaction_id NULLS FIRST, campaign_id NULLS FIRST,

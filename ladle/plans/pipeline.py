@@ -34,7 +34,7 @@ from ladle.plans import marts, model, quality
 from ladle.plans import warehouse as wh
 from ladle.plans.model import Warehouse
 from ladle.session import checkpoint_root
-from ladle.sources.raw import RawTables
+from ladle.sources.raw import RAW_TABLES, RawTables
 from ladle.sources.store import LOAD_TIME, TableStore, key_part
 
 # Tables each mart and report is built from; it is built anew only if one of them was written after it.
@@ -90,6 +90,7 @@ class DailyRun:
         self.wh = Warehouse(spark, self.raw, self.run_ts_text)
         self.written: list[str] = []
         self.news = False  # whether this run found rows that landed since the last one
+        self.since: dict[str, str | None] = {}  # event tables read, and the newest arrival known before (None: none)
 
     # storage helpers
     def _keep(self, name: str, stored: DataFrame) -> DataFrame:
@@ -171,16 +172,25 @@ class DailyRun:
         }
         for name in names:
             landing, *how = steps[name]
-            self._load_fact(name, self.raw[landing], *how)
+            self.since[landing] = self._load_fact(name, self.raw[landing], *how)
+
+    def _landed_now(self) -> RawTables:
+        """The raw tables with only those event rows that came since the last run."""
+        new = RawTables(self.spark, self.raw.base_dir)
+        for table in RAW_TABLES:
+            rows, mark = self.raw[table], self.since.get(table)
+            new.override(table, since_high_water(rows, mark, "ingested_at", strict=True) if mark else rows)
+        return new
 
     def _load_fact(self, name: str, landed: DataFrame, key: str, versions: dict[str, str],
                    build: Callable[[DataFrame], DataFrame],
-                   latest: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+                   latest: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str | None:
         """Upsert into a fact what landed since it was last written, however old the event, by ``key``.
 
         Stored rows of customers and drivers with new or closed versions (``versions``: id column and
         dimension) are looked up again. The filter on arrival reaches the scan, so a key's latest landing is sought
         among new rows only. The order fact is split by order month first, then by key.
+        Returns the arrival time after which all news lies, None if there is no such time.
         """
         part, inputs = self._part(key), list(versions.values())
         if name == "fact_order_transactions":
@@ -190,24 +200,26 @@ class DailyRun:
         newest = landed.agg(F.count("*"), F.max("ingested_at").cast("string"), F.count(F.when(
             F.col("ingested_at") <= F.lit(arrived or None).cast("timestamp_ntz"), F.lit(1)))).first()
         mark = f"{newest[0]}|{newest[1] or ''}"
+        # Rows that came since with an older arrival time show in the count; then the whole landing is compared.
+        since = (arrived or None) if known == str(newest[2]) else None
         stored = self.store.read(name)
         if stored is not None and self.store.mark(name) == mark and self.store.is_current(name, inputs):
             self._keep(name, stored)
-            return
+            return since
         self.news = True
         moved = {column: self._changed(name, {dimension: column}) for column, dimension in versions.items()}
         if stored is None or None in moved.values():
             rows = build(latest(landed))
             everything = None if stored is None else stored.select(key).unionByName(rows.select(key))
             self._keep(name, self.store.replace(name, rows, [key], part, everything, mark=mark, inputs=inputs))
-            return
-        # Rows that came since with an older arrival time show in the count; then the whole landing is compared.
-        batch = latest(since_high_water(landed, (arrived or None) if known == str(newest[2]) else None, "ingested_at"))
+            return since
+        batch = latest(since_high_water(landed, since, "ingested_at"))
         for column, ids in moved.items():
             again = stored.join(ids, stored[column] == ids["changed"], "left_semi").join(batch.select(key), key, "left_anti")
             source = [c for c in batch.columns if c in stored.columns]
             batch = batch.unionByName(again.select(source).distinct(), allowMissingColumns=True)
         self._keep(name, self.store.replace(name, build(batch), [key], part, mark=mark, inputs=inputs))
+        return since
 
     def marts(self) -> None:
         self.mart_order_campaign()
@@ -308,7 +320,7 @@ class DailyRun:
         if self.news:
             quality.write_quality_logs(self.raw, f"{self.store.root}/_logs",
                                        self.run_ts_text.replace(" ", "T").replace(":", ""),
-                                       self.run_ts_text)
+                                       self.run_ts_text, self._landed_now())
         # One row per written table: run metadata gathered on the driver.
         counts = [(n, self.wh[n].count()) for n in dict.fromkeys(self.written)]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladle.functions.expressions import cents, norm
+from ladle.functions.expressions import cents, norm, ntz
 from ladle.operators.keys import one_per_key
 from ladle.operators.quality import null_counts, orphans, repeated_values
 from ladle.sources.raw import EVENT_TIME_COLUMNS, RAW_SCHEMAS, RAW_TABLES, RawTables
@@ -336,23 +336,31 @@ def incentive_qualification_audit(raw: RawTables) -> DataFrame:
         F.coalesce(F.sum(F.when(~rule, amount)), F.lit(0)).cast(money).alias("bonus_to_unqualified"))
 
 
-def write_quality_logs(raw: RawTables, root: str, run_id: str, detected_at: str) -> None:
+def write_quality_logs(raw: RawTables, root: str, run_id: str, detected_at: str, new: RawTables | None = None) -> None:
     """Append this run's duplicate-key and business-rule logs and split the landed orders.
 
     Each log is a table partitioned by ``run_id``; a run writes only its own
     partition folder, so repeating a run replaces its rows instead of adding
     them twice. Clean order rows go to ``staging_orders`` and failing rows,
     one per broken rule, to ``quarantine_orders``.
-    """
-    from ladle.functions.expressions import ntz
 
+    With ``new``, the rows that came since the last run, only those are checked and split; a repeated key is logged
+    if one of its rows is new.
+    """
     def log(df: DataFrame, name: str) -> None:
         (df.withColumn("detected_at", ntz(detected_at))
            .write.mode("overwrite").parquet(f"{root}/{name}/run_id={run_id}"))
 
-    log(duplicate_key_log(raw), "duplicate_key_log")
-    log(business_rule_errors(raw), "business_error_log")
-    flagged = quarantine_rules(raw["order_transactions"], raw["restaurants_master"])
+    repeated = raw
+    if new is not None:
+        repeated = RawTables(raw.spark, raw.base_dir)
+        for table in RAW_TABLES:
+            keys = new[table].select(_key(table)).distinct()
+            repeated.override(table, raw[table].join(keys, _key(table), "left_semi"))
+    new = new or raw
+    log(duplicate_key_log(repeated), "duplicate_key_log")
+    log(business_rule_errors(new), "business_error_log")
+    flagged = quarantine_rules(new["order_transactions"], raw["restaurants_master"])
     log(flagged.where(F.size("broken_rules") == 0).drop("broken_rules"), "staging_orders")
     log(flagged.where(F.size("broken_rules") > 0)
                .select("order_id", "ingested_at", F.explode("broken_rules").alias("rule")),

@@ -91,3 +91,18 @@ def test_quality_logs_are_per_run_and_idempotent(spark, tiny):
     bad = spark.read.parquet(f"{root}/quarantine_orders").where("run_id = 'r1'") \
         .select("order_id", "ingested_at").distinct().count()
     assert staged + bad == raw["order_transactions"].distinct().count()
+
+
+def test_later_logs_hold_new_rows_only(spark, tiny, tmp_path):
+    raw, new = RawTables(spark, tiny), RawTables(spark, tiny)
+    cut = "2024-10-01 00:00:00"
+    landed = raw["order_transactions"]
+    new.override("order_transactions", landed.where(f"ingested_at > timestamp_ntz'{cut}'"))
+    quality.write_quality_logs(raw, str(tmp_path), "later", cut, new)
+    split = [spark.read.parquet(f"{tmp_path}/{log}") for log in ("staging_orders", "quarantine_orders")]
+    found = split[0].select("order_id", "ingested_at").unionByName(split[1].select("order_id", "ingested_at")).distinct()
+    assert found.count() == new["order_transactions"].select("order_id", "ingested_at").distinct().count()
+    assert found.where(f"ingested_at <= timestamp_ntz'{cut}'").isEmpty()
+    repeated = spark.read.parquet(f"{tmp_path}/duplicate_key_log").where("source_table = 'order_transactions'")
+    want = landed.join(new["order_transactions"].select("order_id").distinct(), "order_id", "left_semi").groupBy("order_id").count()
+    assert repeated.count() == want.where("count > 1").count()
