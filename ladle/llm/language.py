@@ -118,7 +118,7 @@ def train_language_trees(docs: DataFrame, text: str = "text", language: str = "l
     """Learn from about ``per_language`` documents of each language, picked by a hash of their ids.
 
     Byte runs are counted in the tasks and summed by Spark; the driver gets one row for each distinct run. Rows
-    with a null text or language are left out.
+    with a null text or language are left out. Without any text, no language is known and every text is ``und``.
     """
     known = docs.select(quoted(text).cast("string").alias("text"), quoted(language).cast("string").alias("lang"),
                         F.xxhash64(quoted(id_column)).alias("pick")).where("text is not null and lang is not null")
@@ -141,7 +141,7 @@ def train_language_trees(docs: DataFrame, text: str = "text", language: str = "l
     counted = picked.select("text", "lang").mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(
         F.sum("times").alias("times")).toPandas()
     if not len(counted):
-        raise ValueError("there is no text with a language to learn from")
+        return LanguageTrees([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     languages = sorted(counted["lang"].unique())
     number = counted["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     return build_trees(counted["gram"].to_numpy(), number, counted["times"].to_numpy(), languages)
@@ -156,6 +156,8 @@ def identify_language(docs: DataFrame, trees: LanguageTrees, name: str = "langua
     kind = T.StructType([T.StructField("name", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def compute(texts: pa.Array) -> pa.Array:
+        if not trees.languages:
+            return pa.StructArray.from_arrays([pa.array([UNDETERMINED] * len(texts)), pa.array(np.zeros(len(texts)))], ["name", "score"])
         lengths = trees.code_lengths(texts)
         best = lengths.argmin(axis=1)
         score = 1 / np.exp(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -700)).sum(axis=1)

@@ -159,8 +159,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
                         label: str = "quality", max_documents: int = 8000) -> LineModel:
     """Learn from at most ``max_documents`` labelled documents, picked by a hash of their ids.
 
-    Only line features travel to the driver. Rows with a null id or label are left out; without both labels among the
-    documents there is nothing to tell apart, which is an error.
+    Only line features travel to the driver. Rows with a null id or label are left out. Without both labels among the
+    documents there is nothing to tell apart, and every text gets the same score: the share of good documents, with one
+    of each label added.
     """
     picked = labels.select(quoted(id_column).alias("id"), quoted(label).cast("int").alias("label")).dropna().orderBy(
         F.xxhash64("id"), "id").limit(max_documents)
@@ -175,7 +176,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     lines = [np.frombuffer(r.lines, np.float32).reshape(-1, 3 * OWN + 1) for r in rows]
     marks = np.array([r.label for r in rows])
     if len(set(marks.tolist())) < 2:
-        raise ValueError("quality needs documents of both labels to learn from")
+        good = int(marks.sum())
+        return LineModel(np.zeros(3 * OWN), np.ones(3 * OWN), np.zeros(3 * OWN + 1), np.zeros((2, 2)),
+                         (0.0, float(np.log((good + 1) / (len(marks) - good + 1)))))
     flat = np.concatenate(lines).astype(np.float64)
     return fit_lines(flat[:, 1:], flat[:, 0], np.array([len(x) for x in lines]), marks)
 

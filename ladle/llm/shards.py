@@ -31,13 +31,28 @@ def _splitters(keys: DataFrame, weight: Column, total: int, count: int, per_rang
     return {r.part: [int(x) for x in r.at] for r in rows}
 
 
+def _with_whole_groups(dealt: DataFrame, most: float) -> DataFrame:
+    """Put each group of equal checksums that a border cuts into the shard with more of it, unless it has over ``most`` bytes.
+
+    Records lie in the order of their checksums, so only the groups at either end of a shard can be cut: two rows for each shard.
+    """
+    ends = dealt.groupBy("shard").agg(F.min_by("text_crc32", "place").alias("a"), F.max_by("text_crc32", "place").alias("b")).collect()
+    edges = sorted({x for r in ends for x in (r.a, r.b)})
+    cut = dealt.where(F.col("text_crc32").isin(edges)).groupBy("text_crc32").agg(
+        F.min("shard").alias("low"), F.max("shard").alias("high"), F.sum("size").alias("bytes"),
+        F.round(F.sum(F.col("size") * F.col("shard")) / F.sum("size")).cast("int").alias("whole"))
+    moved = cut.where((F.col("low") < F.col("high")) & (F.col("bytes") <= most)).select("text_crc32", "whole")
+    return dealt.join(F.broadcast(moved), "text_crc32", "left").withColumn("shard", F.coalesce("whole", "shard")).drop("whole")
+
+
 def shard_by_size(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text: str = "text",
                   ranges: int = 128, per_range: int = 50) -> DataFrame:
-    """Deal documents into ``shards`` whose bytes differ by no more than about one document.
+    """Deal documents into ``shards`` of near equal bytes.
 
     Returns the id, ``size`` (UTF-8 bytes of the text plus 1; 1 for a null), ``text_crc32`` (0 for a null),
-    ``shard`` and ``slot``, the gapless place in the shard from 0. Equal texts lie next to each other, so copies
-    share a shard unless a border falls among them; a group of copies larger than a shard goes on in the next.
+    ``shard`` and ``slot``, the gapless place in the shard from 0. Equal texts share a shard: a border that falls
+    among copies moves to the nearer edge of their group. Only a group larger than a shard is split. Without such
+    groups at a border, the bytes of two shards differ by no more than about one document.
 
     Records are ordered by a key: the text's checksum, then a hash of the id. Quantiles of a sample weighted by size
     cut the keys into ``ranges``; ranges with many more rows than the others are cut again. Each range is
@@ -65,6 +80,7 @@ def shard_by_size(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", t
     dealt = stored(placed.join(F.broadcast(before), "part").select(
         "id", "size", "text_crc32", F.least(F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int").alias("shard"),
         (F.col("rows_before") + F.row_number().over(inside) - 1).alias("place")), "shards")
+    dealt = _with_whole_groups(dealt, total / shards)
     first = dealt.groupBy("shard").agg(F.min("place").alias("first"))
     return dealt.join(F.broadcast(first), "shard").select(
         F.col("id").alias(id_column), "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot"))

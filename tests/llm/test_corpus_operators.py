@@ -170,7 +170,9 @@ def test_shards_are_even_and_gapless(spark):
     assert sorted(got["doc_id"]) == list(range(3000))
     assert got["size"].sum() == sum(len((t or "").encode()) + 1 for _, t, _ in rows)
     sizes = got.groupby("shard")["size"].sum()
-    assert len(sizes) == 8 and sizes.max() - sizes.min() <= 2 * 801
+    groups = got.groupby("text_crc32").agg({"size": "sum", "shard": "nunique"})
+    assert set(groups["shard"]) == {1}  # so borders lie half a group off at most
+    assert len(sizes) == 8 and sizes.max() - sizes.min() <= groups["size"].max()
     assert all(sorted(g) == list(range(len(g))) for _, g in got.groupby("shard")["slot"])
 
 
