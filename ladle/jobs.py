@@ -312,9 +312,12 @@ def approx_campaign_reach(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # incremental replays
 def incremental_fact_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Orders stored by daily high-water loads with a 3-day lookback."""
+    """Order table left by daily incremental loads with a 3-day lookback, stored with its mark every 120 loads."""
     from ladle.plans import replay
-    return replay.replay(_raw(spark, landing_dir)["order_transactions"], lookback_days=3)
+    from ladle.session import fresh_dir
+    from ladle.sources.store import TableStore
+    store = TableStore(spark, fresh_dir(spark, "order-loads"))
+    return replay.run_daily_loads(spark, store, _raw(spark, landing_dir)["order_transactions"], loads_per_commit=120)
 
 
 def lookback_loss_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
