@@ -1,22 +1,20 @@
-"""A small causal self-attention language model over subword classes, in numpy.
+"""A small causal self-attention language model over subword ids, in numpy.
 
-One attention layer reads the tokens before each place. What it gathers, with the last token itself, weighs a few
-dozen topics, and each topic is a distribution over classes; so the chances of all tokens add up to one without a sum over
-the vocabulary. Frequent subwords are classes of their own, the others share one and divide it by
-their counts in the corpus.
+One attention layer reads the ids before each place. What it gathers, with the last id itself, weighs a few dozen topics,
+and each topic is a distribution over all ids; so the chances of all ids add up to one without a sum over the vocabulary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from ladle.llm.batches import ranges
 
-STRIDE, CONTEXT = 32, 16  # a window scores STRIDE tokens and sees at least CONTEXT tokens before them
-BY_CLASS, SHARED = ("query", "key", "value", "last"), ("apart", "out", "bias")  # weights with a row for each class, and the others
 _FAR = np.float32(-1e9)
+FIRST_FIT = 100  # tokens in each topic that the first fit counts for beside those of the whole corpus
 
 
 def _softmax(x: np.ndarray, axis: int) -> np.ndarray:
@@ -26,187 +24,128 @@ def _softmax(x: np.ndarray, axis: int) -> np.ndarray:
 
 @dataclass
 class AttentionModel:
-    """Class of each token id, what its class's chance is multiplied with, and the weights."""
+    """Weights by id, the topics' distributions over ids, and the shape of windows.
 
-    classes: np.ndarray
-    within: np.ndarray  # natural logarithm of the share of a token in its class
-    weights: dict[str, np.ndarray]
-
-    def __post_init__(self) -> None:
-        self.topics = _softmax(self.weights["topics"], 0)
-        keys = STRIDE + CONTEXT
-        apart = np.arange(CONTEXT, keys)[:, None] - np.arange(keys)
-        self.near = np.where(apart >= 0, self.weights["apart"][np.maximum(apart, 0)], _FAR).astype(np.float32)
+    A window scores ``stride`` tokens and sees at least ``context`` tokens before them.
+    """
 
-    def token_logs(self, ids: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
-        """Natural log probability of every token of all texts, the end of each text included.
+    weights: dict[str, np.ndarray]
+    topics: np.ndarray
+    end: int
+    stride: int
+    context: int
 
-        The ids lie end to end in ``ids``, ``counts`` of them for each text, without the end token.
+    def _windows(self, ids: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places of the tokens that each batch of windows scores, the tokens, and the chances of their topics.
 
-        Every token is scored once. Windows overlap: each repeats the last tokens of the one before it as context.
+        The ids lie end to end, ``counts`` of them for each text; an end follows each text. Every token is scored once.
         """
         starts = np.cumsum(counts + 1) - (counts + 1)
-        tokens = np.full(len(ids) + len(counts), end, np.int64)
+        tokens = np.full(len(ids) + len(counts), self.end, np.int32)
         tokens[ranges(starts, counts)] = ids
-        classes = self.classes[tokens]
-        inputs = np.empty_like(classes)
-        inputs[1:] = classes[:-1]
-        inputs[starts] = self.classes[end]  # a text begins as after an end
-        windows = -(-(counts + 1) // STRIDE)
-        first = np.cumsum(windows) - windows
-        number = np.arange(windows.sum()) - np.repeat(first, windows)
-        begin = np.repeat(starts, windows) + number * STRIDE
-        padded = np.concatenate([np.zeros(CONTEXT, np.int64), inputs, np.zeros(STRIDE, np.int64)])
-        targets = np.concatenate([classes, np.zeros(STRIDE, np.int64)])
-        logs = np.empty(len(tokens), np.float32)
+        inputs = np.full(len(tokens) + self.context + self.stride, self.end, np.int32)
+        inputs[self.context + 1:self.context + len(tokens)] = tokens[:-1]
+        inputs[self.context + starts] = self.end  # a text begins as after an end
+        windows = -(-(counts + 1) // self.stride)
+        number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        begin = np.repeat(starts, windows) + number * self.stride
         ends = np.repeat(starts + counts + 1, windows)
+        apart = np.arange(self.context, self.context + self.stride)[:, None] - np.arange(self.context + self.stride)
+        near = np.where(apart >= 0, self.weights["apart"][np.maximum(apart, 0)], _FAR).astype(np.float32)
         for a in range(0, len(begin), 256):
-            at = begin[a:a + 256]
-            chance = self._chances(padded[at[:, None] + np.arange(STRIDE + CONTEXT)],
-                                   targets[at[:, None] + np.arange(STRIDE)], number[a:a + 256] == 0)
-            place = at[:, None] + np.arange(STRIDE)
+            at = begin[a:a + 256, None]
+            mix = self._mix(inputs[at + np.arange(self.context + self.stride)], near, number[a:a + 256] == 0)
+            place = at + np.arange(self.stride)
             own = place < ends[a:a + 256, None]
-            logs[place[own]] = np.log(chance[own])
-        return logs + self.within[tokens]
+            yield place[own], tokens[place[own]], mix[own]
 
-    def _chances(self, inputs: np.ndarray, targets: np.ndarray, opening: np.ndarray) -> np.ndarray:
-        w, last = self.weights, inputs[:, CONTEXT:]
-        pull = w["query"][last] @ w["key"][inputs].transpose(0, 2, 1) + self.near
-        pull[opening, :, :CONTEXT] = _FAR  # nothing stands before a text
+    def _mix(self, inputs: np.ndarray, near: np.ndarray, opening: np.ndarray) -> np.ndarray:
+        w, last = self.weights, inputs[:, self.context:]
+        pull = w["query"][last] @ w["key"][inputs].transpose(0, 2, 1)
+        pull += near
+        pull[opening, :, :self.context] = _FAR  # nothing stands before a text
         np.exp(np.minimum(pull, 60, out=pull), out=pull)
         seen = pull @ w["value"][inputs]
         seen /= pull.sum(axis=2, keepdims=True)
-        topic = np.tanh(seen + w["last"][last]) @ w["out"] + w["bias"]
+        seen += w["last"][last]
+        topic = np.tanh(seen, out=seen) @ w["out"] + w["bias"]
         np.exp(np.minimum(topic, 60, out=topic), out=topic)
-        return np.maximum((topic * self.topics[targets]).sum(axis=2) / topic.sum(axis=2), 1e-30)
-
-
-def train_attention(texts: list[np.ndarray], end: int, corpus_counts: np.ndarray, steps: int = 700, width: int = 16,
-                    topics: int = 48, batch: int = 96, least: int = 4) -> AttentionModel:
-    """A first fit of the model to some texts (arrays of ids) by gradient steps on random windows.
-
-    ``corpus_counts`` holds how often each id occurs in the whole corpus. Ids seen at least ``least`` times in the
-    sample get a class of their own.
+        topic /= topic.sum(axis=2, keepdims=True)
+        return topic
+
+    def token_logs(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Natural log probability of every token of all texts, the end of each text included."""
+        logs = np.empty(len(ids) + len(counts), np.float32)
+        for place, tokens, mix in self._windows(ids, counts):
+            logs[place] = np.einsum("tk,tk->t", mix, self.topics[tokens])
+        return np.log(np.maximum(logs, 1e-30, out=logs), out=logs)
+
+    def add_topics(self, ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> None:
+        """Add to ``sums`` (ids by topics) from which topics the tokens of all texts come; each token counts for one."""
+        for _, tokens, mix in self._windows(ids, counts):
+            mix *= self.topics[tokens]
+            mix /= np.maximum(mix.sum(axis=1, keepdims=True), 1e-30)
+            order = np.argsort(tokens, kind="stable")
+            tokens = tokens[order]
+            first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+            sums[tokens[first]] += np.add.reduceat(mix[order], first, axis=0)
+
+    def with_topics(self, sums: np.ndarray) -> AttentionModel:
+        """The model whose topics have the tokens of a whole corpus, as ``add_topics`` summed them."""
+        topics = sums + FIRST_FIT * self.topics.astype(np.float64)
+        return AttentionModel(self.weights, (topics / topics.sum(axis=0)).astype(np.float32), self.end, self.stride, self.context)
+
+
+def train_attention(texts: list[np.ndarray], end: int, size: int, stride: int, context: int, steps: int = 500, width: int = 16,
+                    topics: int = 32, batch: int = 96, least: int = 4) -> AttentionModel:
+    """A fit to some texts (arrays of ids below ``size``) by gradient steps on random windows.
+
+    Ids that the texts have fewer than ``least`` times share their weights and their chance.
     """
     rng = np.random.default_rng(11)
-    stream = np.concatenate([np.concatenate([[end], t]) for t in texts] + [np.full(STRIDE + CONTEXT + 1, end)]).astype(np.int64)
-    seen = np.bincount(stream, minlength=len(corpus_counts))
-    own = np.flatnonzero((seen >= least) | (np.arange(len(seen)) == end))
-    classes = np.zeros(len(seen), np.int64)
+    length, half = stride + context, width // 2
+    stream = np.concatenate([np.concatenate([[end], t]) for t in texts] + [np.full(length + 1, end)]).astype(np.int64)
+    seen = np.bincount(stream, minlength=size)
+    own = np.flatnonzero((seen >= least) | (np.arange(size) == end))
+    classes = np.zeros(size, np.int64)
     classes[own] = np.arange(1, len(own) + 1)
-    share = np.where(classes == 0, corpus_counts + 1.0, 0)
-    within = np.where(classes == 0, np.log(np.maximum(share, 1e-9) / max(share.sum(), 1)), 0).astype(np.float32)
-    size, length, half = len(own) + 1, STRIDE + CONTEXT, width // 2
-    start = np.log(np.bincount(classes[stream], minlength=size) + 0.5)
+    stream = classes[stream]
+    start = np.log(np.bincount(stream, minlength=len(own) + 1) + 0.5)
 
     def draw(*shape: int, s: float = 0.1) -> np.ndarray:
         return rng.normal(0, s, shape).astype(np.float32)
 
-    w = {"query": draw(size, half), "key": draw(size, half), "value": draw(size, width, s=0.3), "last": draw(size, width, s=0.3),
+    n = len(own) + 1
+    w = {"query": draw(n, half), "key": draw(n, half), "value": draw(n, width, s=0.3), "last": draw(n, width, s=0.3),
          "apart": np.zeros(length, np.float32), "out": draw(width, topics, s=0.5), "bias": np.zeros(topics, np.float32),
-         "topics": (start[:, None] + rng.normal(0, 0.5, (size, topics))).astype(np.float32)}
-    steps_of = _Steps(w)
-    stream = classes[stream]
+         "topics": (start[:, None] + rng.normal(0, 0.5, (n, topics))).astype(np.float32)}
+    mean, square = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
     for t in range(1, steps + 1):
         at = rng.integers(0, len(stream) - length, batch)[:, None] + np.arange(length)
-        chances = _softmax(w["topics"], 0)
-        g, drawn = _gradient(w, chances, stream[at], stream[at + 1])
-        steps_of.take(g | {"topics": chances * drawn.sum(axis=0) - drawn}, 0.03 * min(1, t / 20) * (1 - t / (steps + 1)) ** 0.5)
-    return AttentionModel(classes, within, w)
-
-
-class _Steps:
-    """Adam steps that change the weights in place."""
-
-    def __init__(self, weights: dict[str, np.ndarray]):
-        self.weights, self.t = weights, 0
-        self.mean, self.square = ({k: np.zeros_like(x) for k, x in weights.items()} for _ in range(2))
-
-    def take(self, g: dict[str, np.ndarray], rate: float) -> None:
-        self.t += 1
-        for k, w in self.weights.items():
-            self.mean[k] += 0.1 * (g[k] - self.mean[k])
-            self.square[k] += 0.02 * (g[k] * g[k] - self.square[k])
-            w -= rate * (self.mean[k] / (1 - 0.9 ** self.t)) / (np.sqrt(self.square[k] / (1 - 0.98 ** self.t)) + 1e-6)
-
-
-def with_own_classes(model: AttentionModel, corpus_counts: np.ndarray, least: int = 4) -> AttentionModel:
-    """The same chances, with a class for each id that the whole corpus has at least ``least`` times."""
-    own = np.flatnonzero((corpus_counts >= least) | (model.classes > 0))
-    classes = np.zeros_like(model.classes)
-    classes[own] = np.arange(1, len(own) + 1)
-    before = np.append(0, model.classes[own])
-    rest = classes == 0
-    left = np.log(max(np.exp(model.within[rest].astype(np.float64)).sum(), 1e-12))
-    weights = {k: model.weights[k][before] if k in BY_CLASS else model.weights[k] for k in (*BY_CLASS, *SHARED)}
-    weights["topics"] = (np.log(np.maximum(model.topics, 1e-30))[before] + np.append(left, model.within[own])[:, None]).astype(np.float32)
-    return AttentionModel(classes, np.where(rest, model.within - left, 0).astype(np.float32), weights)
-
-
-class Learner:
-    """Gradient steps over all texts of one task, and sums that let the tasks' results be added up."""
-
-    def __init__(self, model: AttentionModel, batch: int = 256):
-        self.model, self.batch = model, batch
-        self.weights = {k: model.weights[k].copy() for k in (*BY_CLASS, *SHARED)}
-        self.steps = _Steps(self.weights)
-        self.seen = np.zeros(len(model.topics))
-        self.drawn = np.zeros(model.topics.shape)
-
-    def read(self, tokens: np.ndarray) -> None:
-        """Learn from texts that lie end to end, with an end before the first and after each."""
-        stream, length = self.model.classes[tokens], STRIDE + CONTEXT
-        whole = (len(stream) - 1) // length * length
-        for a in range(0, whole, self.batch * length):
-            b = min(whole, a + self.batch * length)
-            self._learn(stream[a:b].reshape(-1, length), stream[a + 1:b + 1].reshape(-1, length))
-        if whole < len(stream) - 1:
-            self._learn(stream[None, whole:-1], stream[None, whole + 1:])
-
-    def _learn(self, x: np.ndarray, y: np.ndarray) -> None:
-        g, drawn = _gradient(self.weights, self.model.topics, x, y)
-        self.steps.take(g, 0.003 * min(1, self.steps.t / 20) * min(1, x.size / (self.batch * STRIDE)))
-        self.seen += np.bincount(x.ravel(), minlength=len(self.seen))
-        self.drawn += drawn * x.size
-
-    def sums(self) -> tuple[np.ndarray, list[bytes]]:
-        """Classes and their sums: times seen, changes of weights by these times, and tokens drawn by topic; -1 has the shared weights."""
-        change = {k: self.weights[k] - self.model.weights[k] for k in self.weights}
-        found = np.flatnonzero((self.seen > 0) | (self.drawn.sum(axis=1) > 0))
-        rows = np.hstack([self.seen[found, None], *(change[k][found] * self.seen[found, None] for k in BY_CLASS), self.drawn[found]])
-        total = self.seen.sum()
-        shared = np.concatenate([[total], *(change[k].ravel() * total for k in SHARED)])
-        return np.append(found, -1), [r.tobytes() for r in rows.astype(np.float32)] + [shared.astype(np.float32).tobytes()]
-
-
-def with_sums(model: AttentionModel, sums: dict[int, np.ndarray]) -> AttentionModel:
-    """The model after the changes of all tasks, each weighed by the tokens that it comes from."""
-    weights = {k: x.copy() for k, x in model.weights.items()}
-    drawn = model.topics.astype(np.float64)
-    for c, row in sums.items():
-        at = 1
-        for k in BY_CLASS if c >= 0 else SHARED:
-            part = weights[k][c] if c >= 0 else weights[k]
-            part += (row[at:at + part.size] / max(row[0], 1)).reshape(part.shape)
-            at += part.size
-        if c >= 0:
-            drawn[c] += row[at:]
-    weights["topics"] = np.log(np.maximum(drawn / drawn.sum(axis=0), 1e-30)).astype(np.float32)
-    return AttentionModel(model.classes, model.within, weights)
-
-
-def _gradient(w: dict[str, np.ndarray], topics: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Gradient of the mean negative log probability of ``y``, the tokens after ``x``, and the share of tokens drawn by class and topic."""
+        rate = 0.03 * min(1, t / 20) * (1 - t / (steps + 1)) ** 0.5
+        for k, g in _gradient(w, stream[at], stream[at + 1], classes[end]).items():  # Adam
+            mean[k] += 0.1 * (g - mean[k])
+            square[k] += 0.02 * (g * g - square[k])
+            w[k] -= rate * (mean[k] / (1 - 0.9 ** t)) / (np.sqrt(square[k] / (1 - 0.98 ** t)) + 1e-6)
+    chances = _softmax(w.pop("topics"), 0)
+    chances[0] /= max(size - len(own), 1)
+    return AttentionModel({k: x[classes] if k in ("query", "key", "value", "last") else x for k, x in w.items()},
+                          chances[classes], end, stride, context)
+
+
+def _gradient(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, end: int) -> dict[str, np.ndarray]:
+    """Gradient of the mean negative log probability of ``y``, the tokens after ``x``; no token sees past an end before it."""
+    topics = _softmax(w["topics"], 0)
     apart = np.arange(x.shape[1])[:, None] - np.arange(x.shape[1])
-    later = np.where(apart < 0, _FAR, np.float32(0))
+    text = np.cumsum(x == end, axis=1)
+    hidden = (apart < 0) | (text[:, :, None] != text[:, None, :])
     q, k, v = w["query"][x], w["key"][x], w["value"][x]
-    pull = _softmax(q @ k.transpose(0, 2, 1) + w["apart"][np.maximum(apart, 0)] + later, 2)
+    pull = _softmax(np.where(hidden, _FAR, q @ k.transpose(0, 2, 1) + w["apart"][np.maximum(apart, 0)]), 2)
     state = np.tanh(pull @ v + w["last"][x])
     mix = _softmax(state @ w["out"] + w["bias"], 2)
     joint = mix * topics[y]
     joint /= np.maximum(joint.sum(axis=2, keepdims=True), 1e-30)
-    n = y.size
-    d_mix = (mix - joint) / n
+    d_mix = (mix - joint) / y.size
     d_state = (d_mix @ w["out"].T) * (1 - state * state)
     d_pull = d_state @ v.transpose(0, 2, 1)
     d_pull = pull * (d_pull - (pull * d_pull).sum(axis=2, keepdims=True))
@@ -221,7 +160,8 @@ def _gradient(w: dict[str, np.ndarray], topics: np.ndarray, x: np.ndarray, y: np
         out[found] = np.add.reduceat(flat(rows)[order], first, axis=0)
         return out
 
+    drawn = onto(y, joint / y.size)
     return {"query": onto(x, d_pull @ k), "key": onto(x, d_pull.transpose(0, 2, 1) @ q), "value": onto(x, pull.transpose(0, 2, 1) @ d_state),
             "last": onto(x, d_state), "out": flat(state).T @ flat(d_mix), "bias": flat(d_mix).sum(axis=0),
             "apart": np.bincount(np.maximum(apart, 0).ravel(), weights=np.where(apart >= 0, d_pull.sum(axis=0), 0).ravel(),
-                                 minlength=len(w["apart"])).astype(np.float32)}, onto(y, joint / n)
+                                 minlength=len(w["apart"])).astype(np.float32), "topics": topics * drawn.sum(axis=0) - drawn}
