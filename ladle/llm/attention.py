@@ -56,18 +56,19 @@ class AttentionModel:
             at = begin[a:a + 256, None]
             mix = self._mix(inputs[at + np.arange(self.context + self.stride)], near, number[a:a + 256] == 0)
             place = at + np.arange(self.stride)
-            own = place < ends[a:a + 256, None]
-            yield place[own], tokens[place[own]], mix[own]
+            own = np.flatnonzero(place < ends[a:a + 256, None])
+            place = place.ravel()[own]
+            yield place, tokens[place], mix.reshape(-1, mix.shape[2]).take(own, axis=0)
 
     def _mix(self, inputs: np.ndarray, near: np.ndarray, opening: np.ndarray) -> np.ndarray:
         w, last = self.weights, inputs[:, self.context:]
-        pull = w["query"][last] @ w["key"][inputs].transpose(0, 2, 1)
+        pull = w["query"].take(last, axis=0) @ w["key"].take(inputs, axis=0).transpose(0, 2, 1)
         pull += near
         pull[opening, :, :self.context] = _FAR  # nothing stands before a text
         np.exp(np.minimum(pull, 60, out=pull), out=pull)
-        seen = pull @ w["value"][inputs]
+        seen = pull @ w["value"].take(inputs, axis=0)
         seen /= pull.sum(axis=2, keepdims=True)
-        seen += w["last"][last]
+        seen += w["last"].take(last, axis=0)
         topic = np.tanh(seen, out=seen) @ w["out"] + w["bias"]
         np.exp(np.minimum(topic, 60, out=topic), out=topic)
         topic /= topic.sum(axis=2, keepdims=True)
@@ -77,13 +78,13 @@ class AttentionModel:
         """Natural log probability of every token of all texts, the end of each text included."""
         logs = np.empty(len(ids) + len(counts), np.float32)
         for place, tokens, mix in self._windows(ids, counts):
-            logs[place] = np.einsum("tk,tk->t", mix, self.topics[tokens])
+            logs[place] = np.einsum("tk,tk->t", mix, self.topics.take(tokens, axis=0))
         return np.log(np.maximum(logs, 1e-30, out=logs), out=logs)
 
     def add_topics(self, ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> None:
         """Add to ``sums`` (ids by topics) from which topics the tokens of all texts come; each token counts for one."""
         for _, tokens, mix in self._windows(ids, counts):
-            mix *= self.topics[tokens]
+            mix *= self.topics.take(tokens, axis=0)
             mix /= np.maximum(mix.sum(axis=1, keepdims=True), 1e-30)
             order = np.argsort(tokens, kind="stable")
             tokens = tokens[order]
