@@ -22,6 +22,11 @@ def _softmax(x: np.ndarray, axis: int) -> np.ndarray:
     return e / e.sum(axis=axis, keepdims=True)
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which stays; a product with ones is faster than ``sum`` on short rows."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), x.dtype)).reshape(*x.shape[:-1], 1)
+
+
 @dataclass
 class AttentionModel:
     """Weights by id, the topics' distributions over ids, and the shape of windows.
@@ -67,11 +72,12 @@ class AttentionModel:
         pull[opening, :, :self.context] = _FAR  # nothing stands before a text
         np.exp(np.minimum(pull, 60, out=pull), out=pull)
         seen = pull @ w["value"].take(inputs, axis=0)
-        seen /= pull.sum(axis=2, keepdims=True)
+        seen /= _row_sums(pull)
         seen += w["last"].take(last, axis=0)
-        topic = np.tanh(seen, out=seen) @ w["out"] + w["bias"]
+        topic = np.tanh(seen, out=seen) @ w["out"]
+        topic += w["bias"]
         np.exp(np.minimum(topic, 60, out=topic), out=topic)
-        topic /= topic.sum(axis=2, keepdims=True)
+        topic /= _row_sums(topic)
         return topic
 
     def token_logs(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
