@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladle.llm.batches import quoted
+from ladle.llm.samples import hashed_sample
 from ladle.llm.storage import stored
 
 CELL = 4000  # vectors of a leaf, and queries to it, that one task compares
@@ -146,7 +147,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
     id_type = rows.schema["id"].dataType.simpleString()
     kind = f"q {id_type}, id {id_type}, score double"
 
-    picked = kept.orderBy(F.xxhash64("id")).limit(sample).toArrow()
+    picked = hashed_sample(kept, sample, ["id", "v"]).toArrow()
     if not picked.num_rows:
         return rows.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, `{id_column}` {id_type}, score double")
     reach = kept.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()[0]
@@ -155,7 +156,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
     filed = stored(kept.withColumn("leaf", leaf_of("v")), "filed-vectors")
 
     # Exact answers of some queries, from all vectors: each task finds its own nearest, Spark merges them.
-    trial = asked.orderBy(F.xxhash64("q")).limit(trials).toArrow()
+    trial = hashed_sample(asked, trials, ["q", "v"]).toArrow()
     points, names = _matrix(trial["v"]), trial["q"]
 
     def scan(batches):
