@@ -1,17 +1,5 @@
 """Intermediate tables in the shared folder of the session."""
 
-from __future__ import annotations
+from ladle.session import stored
 
-from pyspark.sql import DataFrame
-
-from ladle.session import fresh_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps start from the files, which every executor reaches, so a lost executor costs only its own tasks.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -2,7 +2,8 @@
 
 Both models learn from earlier events whose outcome is known. They score the later
 ones, so quality can be measured on data the model did not see, and every event
-whose outcome is still open, which has a NULL outcome.
+whose outcome is still open, which has a NULL outcome. Learning and scoring read the
+events' features many times, so these are computed once and stored.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.expressions import norm
-from ladle.operators.keys import running_totals_within_key
+from ladle.operators.keys import HEAVY_ROWS, heavy_keys, running_totals
 from ladle.plans.model import Warehouse
+from ladle.session import stored
 
 TRAIN_SHARE = 0.8
 DAY = 86400
@@ -100,7 +102,7 @@ CONVERSION_WINDOW_DAYS = 7
 HISTORY_DAYS = 30
 
 
-def conversion_features(w: Warehouse) -> DataFrame:
+def conversion_features(w: Warehouse, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Impressions and clicks, labelled by whether the customer converts within seven days.
 
     The label is NULL where the data end before those seven days do.
@@ -108,9 +110,9 @@ def conversion_features(w: Warehouse) -> DataFrame:
     Per customer, conversions, app sessions and orders form one time-ordered
     series with running counts. Each interaction adds probe rows 30 days before
     and 7 days after it, so "sessions in the previous 30 days" and "a conversion
-    in the next 7 days" are differences of running counts. The running counts
-    are computed per range slice of the series, so a customer with a large
-    share of all events is spread over many tasks.
+    in the next 7 days" are differences of running counts. The interaction's own
+    row carries its columns through the series, so nothing is joined back. Customers
+    with ``heavy_rows`` events or more are cut into slices and spread over many tasks.
     """
     inter = w["fact_campaign_interactions"].dropDuplicates(["interaction_id"]) \
         .where(F.col("customer_id").isNotNull() & F.col("interaction_datetime").isNotNull())
@@ -121,46 +123,44 @@ def conversion_features(w: Warehouse) -> DataFrame:
                          "customer_segment",
                          F.datediff(F.to_date("interaction_datetime"), "signup_date")
                          .alias("tenure_days")))
-    secs = F.unix_micros(F.col("t").cast("timestamp")) / 1_000_000
-
-    def series(df, t, prio, probe=None, conv=0, sess=0, order=0, shift=0):
-        return df.select("customer_id", F.col(t).alias("t"),
-                         (F.col("interaction_id") if probe else F.lit(None).cast("bigint"))
-                         .alias("interaction_id"),
-                         F.lit(probe).alias("probe"), F.lit(prio).alias("prio"),
-                         F.lit(conv).alias("conv"), F.lit(sess).alias("sess"),
-                         F.lit(order).alias("ord")) \
-                 .withColumn("s", secs + shift)
-
-    scored = base.where(F.col("event") != "conversion")
+    own = [c for c in base.columns if c not in ("customer_id", "interaction_id")]
+
+    def point(t, prio, probe=None, conv=0, sess=0, order=0, shift=0):
+        secs = F.unix_micros(F.col(t).cast("timestamp")) / 1_000_000
+        return F.struct((secs + shift).alias("s"), F.lit(prio).alias("prio"), F.lit(probe).cast("string").alias("probe"),
+                        F.lit(conv).alias("conv"), F.lit(sess).alias("sess"), F.lit(order).alias("ord"))
+
+    # At equal times conversions sort first (counted at a probe), sessions and orders last.
+    t = "interaction_datetime"
+    points = F.when(F.col("event") == "conversion", F.array(point(t, 0, conv=1))).when(
+        F.col("event") != "conversion", F.array(point(t, 1, "now"), point(t, 1, "back", shift=-HISTORY_DAYS * DAY),
+                                                point(t, 1, "ahead", shift=CONVERSION_WINDOW_DAYS * DAY)))
+    asked = base.select("customer_id", "interaction_id", F.struct(*own).alias("row"), F.inline(points)) \
+        .withColumn("row", F.when(F.col("probe") == "now", F.col("row")))
     sessions = w["fact_customer_session"].dropDuplicates(["session_id"]) \
-        .where(F.col("customer_id").isNotNull() & F.col("session_start").isNotNull())
+        .where(F.col("customer_id").isNotNull() & F.col("session_start").isNotNull()) \
+        .select("customer_id", F.inline(F.array(point("session_start", 2, sess=1))))
     orders = w["fact_order_transactions"].dropDuplicates(["order_id"]) \
-        .where(F.col("customer_id").isNotNull() & F.col("order_datetime").isNotNull())
-    # At equal times conversions sort first (counted at a probe), sessions and orders last.
-    events = (series(base.where(F.col("event") == "conversion"), "interaction_datetime", 0, conv=1)
-              .unionByName(series(scored, "interaction_datetime", 1, probe="now"))
-              .unionByName(series(scored, "interaction_datetime", 1, probe="back",
-                                  shift=-HISTORY_DAYS * DAY))
-              .unionByName(series(scored, "interaction_datetime", 1, probe="ahead",
-                                  shift=CONVERSION_WINDOW_DAYS * DAY))
-              .unionByName(series(sessions, "session_start", 2, sess=1))
-              .unionByName(series(orders, "order_datetime", 2, order=1)))
-    run = running_totals_within_key(events, "customer_id", ["s", "prio"],
-                                    {"c_conv": "conv", "c_sess": "sess", "c_ord": "ord"},
-                                    bucket=F.floor(F.col("s") / 3600))
+        .where(F.col("customer_id").isNotNull() & F.col("order_datetime").isNotNull()) \
+        .select("customer_id", F.inline(F.array(point("order_datetime", 2, order=1))))
+    events = asked.unionByName(sessions, allowMissingColumns=True).unionByName(orders, allowMissingColumns=True)
+    landed = [w.raw[name].select("customer_id") for name in ("campaign_interactions", "customer_app_sessions", "order_transactions")]
+    run = running_totals(events, "customer_id", ["s", "prio"], {"c_conv": "conv", "c_sess": "sess", "c_ord": "ord"},
+                         heavy_keys(landed[0].unionByName(landed[1]).unionByName(landed[2]), "customer_id", heavy_rows),
+                         bucket=F.floor(F.col("s") / 3600))
 
     def at(probe, col):
         return F.max(F.when(F.col("probe") == probe, F.col(col)))
-    probes = run.where(F.col("probe").isNotNull()).groupBy("interaction_id").agg(
+    # A customer's probes already lie in one task, so grouping by customer first moves no rows.
+    probes = run.where(F.col("probe").isNotNull()).groupBy("customer_id", "interaction_id").agg(
+        F.first("row", ignorenulls=True).alias("row"),
         (at("ahead", "c_conv") - at("now", "c_conv")).alias("_conv_ahead"),
         (at("now", "c_sess") - at("back", "c_sess")).alias("sessions_30d"),
         (at("now", "c_ord") - at("back", "c_ord")).alias("orders_30d"))
-    end = inter.agg(F.max("interaction_datetime")).first()[0]
+    end = w.raw["campaign_interactions"].where("customer_id is not null").agg(F.max("interaction_datetime")).first()[0]
     finished = F.col("interaction_datetime") <= F.lit(end) - F.expr(f"INTERVAL {CONVERSION_WINDOW_DAYS} DAYS")
-    return (scored.join(probes, "interaction_id", "left")
-                  .withColumn("label", F.when(finished, (F.coalesce(F.col("_conv_ahead"), F.lit(0)) > 0)
-                                              .cast("double")))
+    return (probes.select("customer_id", "interaction_id", "row.*", "sessions_30d", "orders_30d", "_conv_ahead")
+                  .withColumn("label", F.when(finished, (F.col("_conv_ahead") > 0).cast("double")))
                   .drop("_conv_ahead"))
 
 
@@ -170,7 +170,7 @@ CONVERSION_NUMERIC = ["ad_cost", "tenure_days", "sessions_30d", "orders_30d"]
 
 def conversion_propensity_model(w: Warehouse) -> DataFrame:
     """Train a conversion-propensity classifier on earlier interactions; score later ones."""
-    df = _fill(conversion_features(w), CONVERSION_NUMERIC)
+    df = stored(_fill(conversion_features(w), CONVERSION_NUMERIC), "conversion-features")
     numeric = CONVERSION_NUMERIC + [f"{c}_missing" for c in CONVERSION_NUMERIC]
     train, held_out = _time_split(df, "interaction_datetime", CONVERSION_WINDOW_DAYS)
     model = _classifier(CONVERSION_CATEGORICAL, numeric, "label").fit(train)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ladle.operators.keys import heavy_keys, latest_per_key, number_keys, number_within_key, running_totals_within_key
+from ladle.operators.keys import heavy_keys, latest_per_key, number_keys, number_within_key, running_totals, running_totals_within_key
 
 
 def test_number_within_key_matches_window(spark):
@@ -72,3 +72,5 @@ def test_running_totals_match_window(spark):
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = {r.id: r.c for r in df.select("id", F.sum("v").over(w).alias("c")).collect()}
     assert got == want and by_bucket == want
+    for heavy in (None, heavy_keys(df, "k", 1000)):
+        assert {r.id: r.c for r in running_totals(df, "k", ["t", "id"], {"c": "v"}, heavy, F.floor(F.col("t") / 50)).collect()} == want
