@@ -88,7 +88,7 @@ LATE_NUMERIC = ["delivery_distance_km", "total_amount", "prep_time_min", "restau
 
 def late_delivery_risk_model(w: Warehouse) -> DataFrame:
     """Train a late-delivery classifier on earlier orders; score the later ones and those under way."""
-    df = _fill(late_delivery_features(w), LATE_NUMERIC)
+    df = stored(_fill(late_delivery_features(w), LATE_NUMERIC), "late-delivery-features")
     numeric = LATE_NUMERIC + [f"{c}_missing" for c in LATE_NUMERIC]
     train, held_out = _time_split(df, "order_datetime")
     model = _classifier(LATE_CATEGORICAL, numeric, "label").fit(train)

@@ -38,7 +38,7 @@ def test_outcomes_after_the_split_are_not_learned(spark):
 
 
 def test_features_are_computed_once(spark, tiny):
-    for model in (jobs.conversion_propensity_model,):
+    for model in (jobs.late_delivery_risk_model, jobs.conversion_propensity_model):
         files = model(spark, tiny).inputFiles()
         assert files and all("-features-" in f for f in files)  # scores start from stored features, not from the landing
 
