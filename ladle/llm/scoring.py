@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from ladle.llm.attention import AttentionModel, train_attention
+from ladle.llm.attention import AttentionModel, CorpusFit, train_attention
 from ladle.llm.batches import quoted, slices, with_text_result
 from ladle.llm.samples import hashed_sample
 from ladle.llm.storage import stored
 
 FREQUENT = 200_000  # words whose counts go to every task; the rest are joined
-SAMPLE, LONGEST = 800, 50_000  # documents of the attention weights' fit, and their largest size in bytes
+SAMPLE, LONGEST = 800, 50_000  # documents from which the fit to all texts starts, and their largest size in bytes
 WORDS_KEPT = 500_000  # distinct words that a Python worker remembers
 
 SCORED = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
@@ -89,8 +89,8 @@ def _sums_rows(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
                                          ["word", "times", "piece", "sums"])
 
 
-def _added(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The sums of all tasks: one row of topics for each subword of the vocabulary."""
+def _added(rows: DataFrame, fit: CorpusFit) -> np.ndarray:
+    """The totals of all tasks of a fit."""
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
@@ -102,17 +102,17 @@ def _added(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
                                          ["piece", "sums"])
 
     found = rows.where("piece is not null").select("piece", "sums").repartition("piece").mapInArrow(add, "piece int, sums binary").toArrow()
-    sums = np.zeros(shape)
+    sums = np.zeros_like(fit.totals())
     for piece, row in zip(found["piece"].to_pylist(), found["sums"].to_pylist()):
         sums[piece] = np.frombuffer(row)
     return sums
 
 
 def gather(training: DataFrame, text: str, openings: AttentionModel, pieces: bytes) -> DataFrame:
-    """One reading of all texts: how often each word occurs (the end is the empty word), and topic sums of first subwords."""
+    """One reading of all texts: how often each word occurs (the end is the empty word), and a fit to their first subwords."""
 
     def read(batches):
-        subwords, sums, ends = Subwords(pieces), np.zeros(openings.topics.shape), 0
+        subwords, fit, ends = Subwords(pieces), CorpusFit(openings), 0
         known = Numbers()
         first, times = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
@@ -131,28 +131,31 @@ def gather(training: DataFrame, text: str, openings: AttentionModel, pieces: byt
                     times = np.append(times, np.zeros(len(new), np.int64))
                 times += np.bincount(of, minlength=len(times))
                 ends += len(split)
-                openings.add_topics(first[of], sizes, sums)
+                fit.read(first[of], sizes)
                 if len(known) > WORDS_KEPT:
                     yield counted()
                     known.clear()
                     first, times, ends = first[:0], times[:0], 0
         if ends:
             yield counted()
-        yield from _sums_rows(sums)
+        yield from _sums_rows(fit.totals())
 
     return training.select(quoted(text).cast("string").alias("text")).mapInArrow(read, GATHERED)
 
 
 def gather_spellings(words: DataFrame, spelling: AttentionModel, pieces: bytes) -> DataFrame:
-    """Topic sums of the subwords of all ``words``, each word a text of its own."""
+    """A fit to the subwords of all ``words``, each word a text of its own.
+
+    Words are read in the order of their hashes: a fit depends on the order, and a shuffle leaves them in any.
+    """
 
     def read(batches):
-        subwords, sums = Subwords(pieces), np.zeros(spelling.topics.shape)
+        subwords, fit = Subwords(pieces), CorpusFit(spelling)
         for batch in batches:
-            spelling.add_topics(*subwords.cut(batch.column(0).cast(pa.binary()).to_pylist()), sums)
-        yield from _sums_rows(sums)
+            fit.read(*subwords.cut(batch.column(0).cast(pa.binary()).to_pylist()))
+        yield from _sums_rows(fit.totals())
 
-    return words.select("word").mapInArrow(read, GATHERED)
+    return words.select("word").repartition("word").sortWithinPartitions(F.xxhash64("word"), "word").mapInArrow(read, GATHERED)
 
 
 class Scorer:
@@ -227,8 +230,9 @@ def language_model_scores(docs: DataFrame, training: DataFrame, pieces: bytes, i
     Returns the id, ``n_tokens``, ``n_known`` tokens that occur in training, ``train_tokens``, ``base_score`` (log10
     probability by add-one word counts) and ``score`` (log10 probability by the model).
 
-    The attention weights come from a fit to ``SAMPLE`` texts. The distributions over subwords that they choose from, and all
-    counts, come from all training texts. The counts of the most frequent words go to every task; the other words of
+    The attention weights, the distributions over subwords that they choose from, and all counts come from all training texts.
+    ``SAMPLE`` texts only give the weights from which each task starts to learn; so scores depend slightly on how the
+    training texts are spread over tasks. The counts of the most frequent words go to every task; the other words of
     each document meet their counts in a join, which completes both scores.
     """
     subwords = Subwords(pieces)
@@ -246,10 +250,10 @@ def language_model_scores(docs: DataFrame, training: DataFrame, pieces: bytes, i
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     floor = counts.agg(F.percentile_approx("times", F.lit(max(0.0, 1 - FREQUENT / max(distinct, 1))), 10 ** 5)).first()[0] or 0
     frequent = counts.where(((F.col("times") > floor) | (F.col("word") == "")) if distinct > FREQUENT else F.lit(True)).toArrow()
-    opened = _added(gathered, openings.topics.shape)
-    once = _added(gather_spellings(counts.where("times = 1 and word <> ''"), spelling, pieces), spelling.topics.shape)
-    openings, spelling = openings.with_topics(opened), spelling.with_topics(once)
-    opened, once = opened.sum(axis=1), once.sum(axis=1)
+    fit = CorpusFit(openings)
+    openings, opened = fit.result(_added(gathered, fit))
+    fit = CorpusFit(spelling)
+    spelling, once = fit.result(_added(gather_spellings(counts.where("times = 1 and word <> ''"), spelling, pieces), fit))
     key = uuid.uuid4().hex
 
     def compute(texts: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ladle.llm.attention import train_attention
+from ladle.llm.attention import CorpusFit, train_attention
 from ladle.llm.language import ORDER, build_trees, identify_language, train_language_trees
 from ladle.llm.pieces import read_model
 from ladle.llm.quality import line_marginals, score_quality, train_quality_model
@@ -135,6 +135,25 @@ def test_attention_equals_a_plain_loop_and_its_chances_add_up():
     assert np.allclose(model.with_topics(sums).topics.sum(axis=0), 1, atol=1e-4)
 
 
+def test_attention_weights_learn_from_texts_outside_the_first_fit():
+    rng, size, end = np.random.default_rng(5), 12, 2
+    model = train_attention([rng.integers(3, size, 20) for _ in range(20)], end, size, stride=8, context=4, steps=50)
+    # In these texts, made up for the test, each id tells the next one.
+    texts = [(np.arange(60) * 2 + i) % 9 + 3 for i in range(400)]
+    flat, counts = np.concatenate(texts), np.full(len(texts), 60)
+    topics = np.zeros(model.topics.shape)
+    model.add_topics(flat, counts, topics)
+    fits = [CorpusFit(model) for _ in range(3)]  # one for each of three tasks, of which the last has nothing to read
+    for part in range(20):
+        for task, fit in enumerate(fits[:2]):
+            fit.read(np.concatenate(texts[part * 20 + task * 10:][:10]), counts[:10])
+    learned, times = fits[0].result(sum(fit.totals() for fit in fits))
+    assert np.allclose(times, np.bincount(np.append(flat, [end] * len(texts)), minlength=size), atol=1e-2)
+    assert learned.token_logs(flat, counts).mean() > model.with_topics(topics).token_logs(flat, counts).mean() + 0.3
+    unread, _ = fits[2].result(fits[2].totals())
+    assert all((unread.weights[k] == w).all() for k, w in model.weights.items())
+
+
 def test_model_scores_without_anything_to_learn_from(spark):
     pieces = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     none, some = spark.createDataFrame([], DOCS), spark.createDataFrame([(1, None, None), (None, "two words", None)], DOCS)
