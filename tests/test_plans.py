@@ -26,3 +26,11 @@ def test_scans_prune_columns_and_push_filters(spark, tiny):
     assert "resolved_by_agent_id" not in ticket_scan and "channel" not in ticket_scan
     reach = jobs.approx_campaign_reach(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id)]" in reach
+
+
+@pytest.mark.parametrize("name", ["mart_order_campaign"])
+def test_customers_are_not_sent_through_the_driver(spark, tiny, name):
+    """Joins deal out the customer dimension even where it is small enough to broadcast."""
+    plan = getattr(jobs, name)(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [ln for ln in plan.splitlines() if "Join" in ln and ("customer_sk" in ln or ("_pit_key" in ln and "customer_id" in ln))]
+    assert joins and all("strategy=merge" in ln for ln in joins)
