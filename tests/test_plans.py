@@ -28,7 +28,7 @@ def test_scans_prune_columns_and_push_filters(spark, tiny):
     assert "PushedFilters: [IsNotNull(customer_id)]" in reach
 
 
-@pytest.mark.parametrize("name", ["mart_order_campaign"])
+@pytest.mark.parametrize("name", ["mart_order_campaign", "report_customer_acquisition"])
 def test_customers_are_not_sent_through_the_driver(spark, tiny, name):
     """Joins deal out the customer dimension even where it is small enough to broadcast."""
     plan = getattr(jobs, name)(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
