@@ -106,3 +106,21 @@ def test_later_logs_hold_new_rows_only(spark, tiny, tmp_path):
     repeated = spark.read.parquet(f"{tmp_path}/duplicate_key_log").where("source_table = 'order_transactions'")
     want = landed.join(new["order_transactions"].select("order_id").distinct(), "order_id", "left_semi").groupBy("order_id").count()
     assert repeated.count() == want.where("count > 1").count()
+
+
+def test_repeated_keys_shuffle_no_whole_rows(spark, tiny):
+    plan = jobs.duplicate_key_log(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
+    assert shuffles and not any("status_datetime" in ln for ln in shuffles)
+
+
+def test_versions_that_differ_in_a_missing_value_count(spark, tiny):
+    """Made-up landings of one order: the same number stands once as customer and once as restaurant."""
+    raw = RawTables(spark, tiny)
+    landed = raw["order_transactions"].limit(1).withColumn("order_id", F.lit(-1).cast("bigint"))
+    five, none = F.lit(5).cast("bigint"), F.lit(None).cast("bigint")
+    one = landed.withColumns({"customer_id": five, "restaurant_id": none})
+    other = landed.withColumns({"customer_id": none, "restaurant_id": five})
+    raw.override("order_transactions", one.unionByName(other).unionByName(one))
+    found = quality.duplicate_key_log(raw).where("source_table = 'order_transactions'").collect()
+    assert [(r.business_key, r.duplicate_count, r.distinct_versions) for r in found] == [(-1, 3, 2)]
