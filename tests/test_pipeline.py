@@ -89,3 +89,23 @@ def test_runs_with_equal_or_earlier_times_lose_nothing(spark, tiny):
     for name in DIMENSIONS + FACTS + ["mart_order_campaign", "mart_campaign_monthly", "mart_order_driver"]:
         want = full[name].drop("dwh_load_dt")
         assert rows(run.wh[name].select(want.columns)) == rows(want), name
+
+
+def test_only_events_that_may_meet_another_version_are_looked_up_again(spark, tiny):
+    """Made-up versions: customer 1 gets a second one, 2 is new, 3 changes in an attribute only, 4 starts earlier than known."""
+    run = DailyRun(spark, tiny, fresh_dir(spark, "moved-test"))
+    schema = "customer_id bigint, customer_sk string, status string, effective_start string, effective_end string"
+
+    def versions(*rows_):
+        df = spark.createDataFrame(list(rows_), schema)
+        return df.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("effective_start", "effective_end")})
+
+    end, part = "9999-12-31", F.lit("all")
+    run.store.write("dim_customers", versions((1, "a", "x", "2024-01-01", end), (3, "c", "x", "2024-01-01", end),
+                                              (4, "d", "x", "2024-03-01", end)), part=part)
+    run.store.write("fact", spark.range(1), inputs=["dim_customers"])
+    run.store.replace("dim_customers", versions(
+        (1, "a", "x", "2024-01-01", "2024-06-01"), (1, "b", "y", "2024-06-01", end), (2, "e", "x", "2024-05-01", end),
+        (3, "c", "y", "2024-01-01", end), (4, "d", "x", "2024-02-01", end)), ["customer_id"], part)
+    moved = run._moved("fact", "dim_customers", "customer_id").select("changed", F.col("since").cast("date").cast("string"), "always")
+    assert rows(moved) == [(1, "2024-06-01", False), (2, "2024-05-01", True), (4, "2024-02-01", True)]
